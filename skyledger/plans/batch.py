@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.operators import delays, traffic
+from skyledger.operators import delays, traffic, trips
 from skyledger.operators.ranking import top_k_per_group
 
 
@@ -132,6 +132,58 @@ def airport_carrier_summary(spark: SparkSession, base: str) -> DataFrame:
                            "carriers")
 
 
+
+
+# --- two-leg trips ----------------------------------------------------------------
+
+def first_legs(spark: SparkSession, base: str) -> DataFrame:
+    return trips.first_legs(flights(spark, base))
+
+
+def second_legs(spark: SparkSession, base: str) -> DataFrame:
+    return trips.second_legs(flights(spark, base))
+
+
+def trip_options_weekday(spark: SparkSession, base: str) -> DataFrame:
+    return trips.trip_options(flights(spark, base), "weekday")
+
+
+def trip_options_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return trips.trip_options(flights(spark, base), "calendar")
+
+
+def best_legs_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return trips.best_legs_per_day(flights(spark, base))
+
+
+def best_trips_weekday(spark: SparkSession, base: str) -> DataFrame:
+    return trips.best_trips(flights(spark, base), "weekday")
+
+
+def best_trips_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return trips.best_trips(flights(spark, base), "calendar")
+
+
+def best_trip_for_requests_weekday(spark: SparkSession, base: str) -> DataFrame:
+    return trips.best_trip_for_requests(flights(spark, base),
+                                        read_table(spark, base, "trip_requests"), "weekday")
+
+
+def best_trip_for_requests_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return trips.best_trip_for_requests(flights(spark, base),
+                                        read_table(spark, base, "trip_requests"), "calendar")
+
+
+def layover_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    return trips.layover_pair_counts(flights(spark, base))
+
+
+def trip_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
+    legs = trips.best_legs_per_day(flights(spark, base))
+    weekday = trips.least_per_triple(trips.trips_from_best_legs(legs, "weekday"))
+    calendar = trips.least_per_triple(trips.trips_from_best_legs(legs, "calendar"))
+    return trips.compare_rules(weekday, calendar)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "read_table", "delays", "traffic", "top_k_per_group",
+    "DataFrame", "SparkSession", "F", "read_table", "delays", "traffic", "trips", "top_k_per_group",
     "annotations")]
