@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.flights import is_finite
 
 # A plain integer: optional sign, then digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Trailing carriage returns and line feeds of a received line.
 LINE_END = r"[\r\n]+$"
 
