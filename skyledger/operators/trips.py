@@ -138,6 +138,18 @@ def trips_from_best_legs(best_legs: DataFrame, rule: str = "calendar",
                     (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS))
 
 
+def trips_between(first_side: DataFrame, second_side: DataFrame,
+                  gap: int = GAP_DAYS) -> DataFrame:
+    """Calendar-rule candidates pairing first-leg minima of one best-legs table
+    with second-leg minima of another (used to re-evaluate changed legs only)."""
+    a = _best_first(first_side).withColumn("_day", F.date_add(flight_date(), gap))
+    b = (_best_second(second_side).withColumn("_day", flight_date())
+         .drop(*DATE_COLUMNS, "day_of_week"))
+    return (a.join(b, ["via", "_day"], "inner")
+            .select("origin", "via", F.col("_dest").alias("dest"),
+                    (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS))
+
+
 def best_trips(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS) -> DataFrame:
     """Per (origin, via, dest), the trip with the least total arrival delay;
     trips with a missing delay never win; the earliest first-leg date breaks ties."""
