@@ -46,3 +46,10 @@ def assert_same_rows(spark_df, base: str, sql: str, tol: float = 1e-9):
     expected.sort(key=_key)
     for g, e in zip(got, expected):
         assert all(_close(a, b, tol) for a, b in zip(g, e)), (g, e)
+
+
+def same_rows(a, b) -> bool:
+    """Two DataFrames hold the same multiset of rows (columns in the same order)."""
+    from collections import Counter
+    return a.columns == b.columns and \
+        Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
