@@ -53,18 +53,28 @@ def _fields_valid(fields: list[Column]) -> Column:
     return ok
 
 
-def _plain_fields(line: Column) -> tuple[Column, list[Column]]:
-    parts = F.split(line, ",", -1)
-    return F.size(parts), [unquote(F.get(parts, i)) for i in range(N_FIELDS)]
+def _split_once(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Strip the line end and split each line once into ``_line`` and ``_parts``
+    (unquoted fields); later expressions index the array instead of splitting
+    the line again for every field."""
+    stripped = lines.select(*keep, strip_line_end("value").alias("_line"))
+    return stripped.select(*keep, "_line", F.transform(F.split("_line", ",", -1), unquote)
+                           .alias("_parts"))
 
 
-def line_reason(line: Column) -> Column:
-    """Why a line (line end already removed) cannot become a flight; null if it can.
+def _plain_fields() -> tuple[Column, list[Column]]:
+    parts = F.col("_parts")
+    return F.size(parts), [F.get(parts, i) for i in range(N_FIELDS)]
+
+
+def line_reason() -> Column:
+    """Why a split line (``_line``, ``_parts``) cannot become a flight; null if it can.
 
     blank, header, short (< 19 fields), long (> 19), else bad_field (a date part
     is not an integer, or carrier, origin or dest is empty).
     """
-    n, fields = _plain_fields(line)
+    line = F.col("_line")
+    n, fields = _plain_fields()
     first = F.substring_index(line, ",", 1)
     return (F.when(F.trim(F.regexp_replace(line, r"\s", " ")) == "", F.lit("blank"))
             .when(F.lower(first) == HEADER_FIRST_FIELD, F.lit("header"))
@@ -75,10 +85,9 @@ def line_reason(line: Column) -> Column:
 
 def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Kept lines of a ``value`` column as typed flights (no quoting; split on every comma)."""
-    line = strip_line_end("value")
-    n, fields = _plain_fields(line)
+    n, fields = _plain_fields()
     ok = (n == N_FIELDS) & _fields_valid(fields)
-    return lines.where(ok).select(*keep, *_typed(fields))
+    return _split_once(lines, keep).where(ok).select(*keep, *_typed(fields))
 
 
 def parse_flight_lines(feed: DataFrame) -> DataFrame:
@@ -93,8 +102,9 @@ def parse_flight_lines(feed: DataFrame) -> DataFrame:
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Rejected messages with the raw value and the first reason that applies."""
-    reason = line_reason(strip_line_end("value"))
-    return (feed.select("msg_offset", "value", reason.alias("reason"))
+    split = _split_once(feed.select("msg_offset", "value", F.col("value").alias("_raw")),
+                        ("msg_offset", "_raw"))
+    return (split.select("msg_offset", F.col("_raw").alias("value"), line_reason().alias("reason"))
             .where(F.col("reason").isNotNull())
             .dropDuplicates(["msg_offset"]))
 
