@@ -152,8 +152,12 @@ def trips_between(first_side: DataFrame, second_side: DataFrame,
 
 def best_trips(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS) -> DataFrame:
     """Per (origin, via, dest), the trip with the least total arrival delay;
-    trips with a missing delay never win; the earliest first-leg date breaks ties."""
-    return least_per_triple(trips_from_best_legs(best_legs_per_day(flights), rule, gap))
+    trips with a missing delay never win; the earliest first-leg date breaks ties.
+
+    The per-day minima are checkpointed once (routes x days rows) and serve
+    both sides of the join, so the flight table is scanned once."""
+    legs = best_legs_per_day(flights).checkpoint()
+    return least_per_triple(trips_from_best_legs(legs, rule, gap))
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -174,7 +178,7 @@ def best_trip_for_requests(flights: DataFrame, requests: DataFrame, rule: str =
     """
     _check_rule(rule)
     req = normalize_requests(requests)
-    legs = best_legs_per_day(flights)
+    legs = best_legs_per_day(flights).checkpoint()
     a = (_best_first(legs).withColumn("_date", flight_date())
          .select("origin", "via", "_date", "day_of_week", "_a"))
     b = _best_second(legs)
@@ -196,37 +200,53 @@ def best_trip_for_requests(flights: DataFrame, requests: DataFrame, rule: str =
             .select("request_id", "origin", "via", "dest", "trip_date", "total_delay"))
 
 
+def leg_counts_per_day(flights: DataFrame, cutoff: int = NOON) -> DataFrame:
+    """Per (airport, day_of_week, date): first legs arriving and second legs
+    leaving, from one scan and one partially aggregated shuffle.  A noon leg
+    counts on both sides."""
+    dep = F.col("dep_time")
+    ends = (flights.where(is_leg())
+            .select(F.inline(F.array(
+                F.struct(F.col("dest").alias("via"), F.lit(1).alias("_first"),
+                         F.lit(0).alias("_second")),
+                F.struct(F.col("origin").alias("via"), F.lit(0).alias("_first"),
+                         F.lit(1).alias("_second")))),
+                    "day_of_week", flight_date().alias("_date"), dep.alias("_dep"))
+            .where(((F.col("_first") == 1) & (F.col("_dep") <= cutoff))
+                   | ((F.col("_second") == 1) & (F.col("_dep") >= cutoff))))
+    return (ends.groupBy("via", "day_of_week", "_date")
+            .agg(F.sum("_first").cast("long").alias("_na"),
+                 F.sum("_second").cast("long").alias("_nb")))
+
+
 def layover_pair_counts(flights: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
     """Per layover airport, the number of (first leg in, second leg out) pairs in
     all and under each day rule, counted from per-day leg counts without
-    forming the pairs."""
-    date = flight_date()
-    first = (first_legs(flights).groupBy(F.col("dest").alias("via"), "day_of_week",
-                                          date.alias("_date"))
-             .agg(F.count(F.lit(1)).alias("_na")))
-    second = (second_legs(flights).groupBy(F.col("origin").alias("via"), "day_of_week",
-                                            date.alias("_date"))
-              .agg(F.count(F.lit(1)).alias("_nb")))
-    all_pairs = (first.groupBy("via").agg(F.sum("_na").alias("_na"))
-                 .join(second.groupBy("via").agg(F.sum("_nb").alias("_nb")), "via")
-                 .select("via", (F.col("_na") * F.col("_nb")).alias("pairs")))
-    a_dow = first.groupBy("via", "day_of_week").agg(F.sum("_na").alias("_na"))
-    b_dow = second.groupBy("via", "day_of_week").agg(F.sum("_nb").alias("_nb"))
-    weekday = (a_dow.withColumn("_day", F.explode(F.array(F.col("day_of_week") - gap,
-                                                         F.col("day_of_week") + gap)))
+    forming the pairs.  The counts are checkpointed (they grow with airports and
+    days, not flights) so the flight table is scanned once."""
+    counts = leg_counts_per_day(flights).checkpoint()
+    all_pairs = (counts.groupBy("via")
+                 .agg((F.sum("_na") * F.sum("_nb")).alias("pairs")))
+    a_dow = counts.groupBy("via", "day_of_week").agg(F.sum("_na").alias("_na"))
+    b_dow = counts.groupBy("via", "day_of_week").agg(F.sum("_nb").alias("_nb"))
+    weekday = (a_dow.where(F.col("_na") > 0)
+               .withColumn("_day", F.explode(F.array(F.col("day_of_week") - gap,
+                                                     F.col("day_of_week") + gap)))
                .drop("day_of_week")
-               .join(b_dow.withColumnRenamed("day_of_week", "_day"), ["via", "_day"])
+               .join(b_dow.where(F.col("_nb") > 0).withColumnRenamed("day_of_week", "_day"),
+                     ["via", "_day"])
                .groupBy("via").agg(F.sum(F.col("_na") * F.col("_nb")).alias("weekday_pairs")))
-    a_date = (first.where(F.col("_date").isNotNull())
+    dated = counts.where(F.col("_date").isNotNull())
+    a_date = (dated.where(F.col("_na") > 0)
               .groupBy("via", F.date_add("_date", gap).alias("_day"))
               .agg(F.sum("_na").alias("_na")))
-    b_date = (second.where(F.col("_date").isNotNull())
+    b_date = (dated.where(F.col("_nb") > 0)
               .groupBy("via", F.col("_date").alias("_day")).agg(F.sum("_nb").alias("_nb")))
     calendar = (a_date.join(b_date, ["via", "_day"])
                 .groupBy("via").agg(F.sum(F.col("_na") * F.col("_nb")).alias("calendar_pairs")))
     return (all_pairs.where(F.col("pairs") > 0)
             .join(weekday, "via", "left").join(calendar, "via", "left")
-            .select("via", "pairs",
+            .select("via", F.col("pairs").cast("long").alias("pairs"),
                     F.coalesce("weekday_pairs", F.lit(0)).cast("long").alias("weekday_pairs"),
                     F.coalesce("calendar_pairs", F.lit(0)).cast("long").alias("calendar_pairs")))
 

@@ -179,7 +179,7 @@ def layover_pair_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trip_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
-    legs = trips.best_legs_per_day(flights(spark, base))
+    legs = trips.best_legs_per_day(flights(spark, base)).checkpoint()
     weekday = trips.least_per_triple(trips.trips_from_best_legs(legs, "weekday"))
     calendar = trips.least_per_triple(trips.trips_from_best_legs(legs, "calendar"))
     return trips.compare_rules(weekday, calendar)
