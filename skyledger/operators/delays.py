@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.flights import operated, truncated
+from skyledger.functions.flights import finite_or_null, is_finite, operated, truncated
 from skyledger.operators.ranking import top_k, top_k_per_group
 
 
-def delay_stats(flights: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+def delay_stats(flights: DataFrame, keys: Sequence[str], measure: str,
+                truncate: bool = True) -> DataFrame:
     """flights, total_delay and mean_delay of a delay measure per key.
 
-    Operated rows with a finite measure count, each truncated toward zero.
-    Sums stay integral (long) and the mean divides once at the end, so partial
-    results merge exactly.  The aggregate runs partially before the shuffle.
+    Operated rows with a finite measure count, each truncated toward zero
+    (``truncate=False`` keeps fractions and sums doubles).  Sums stay integral
+    (long) and the mean divides once at the end, so partial results merge
+    exactly.  The aggregate runs partially before the shuffle.
     """
+    delay = truncated(measure) if truncate else finite_or_null(measure)
     partial = (flights.where(operated())
-               .select(*keys, truncated(measure).alias("_delay"))
+               .select(*keys, delay.alias("_delay"))
                .where(F.col("_delay").isNotNull())
                .groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("flights"), F.sum("_delay").alias("total_delay")))
@@ -55,3 +58,21 @@ def best_overall(stats: DataFrame, member: str, metric: str = "mean", k: int = 1
     """The k members with the lowest delay overall."""
     return (top_k(stats, score_order(metric, member), k)
             .select("rank", member, "flights", "total_delay", "mean_delay"))
+
+
+def on_time_share(flights: DataFrame, keys: Sequence[str], late_minutes: int = 15) -> DataFrame:
+    """Per key, operated flights with a finite arrival delay, how many arrived
+    less than ``late_minutes`` late, and their share."""
+    counted = (flights.where(operated() & is_finite("arr_delay"))
+               .groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("flights"),
+                    F.count(F.when(F.col("arr_delay") < late_minutes, True)).alias("on_time")))
+    return counted.withColumn("on_time_share", F.col("on_time") / F.col("flights"))
+
+
+def cancellation_rate(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, scheduled flights, cancelled flights (flag 1) and their share."""
+    counted = (flights.groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("scheduled"),
+                    F.count(F.when(F.col("cancelled") == 1, True)).alias("cancelled")))
+    return counted.withColumn("cancellation_rate", F.col("cancelled") / F.col("scheduled"))

@@ -134,6 +134,23 @@ def airport_carrier_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def monthly_airport_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Movements per airport and calendar month, to show seasonality."""
+    return (traffic.airport_traffic(flights(spark, base), extra_keys=("year", "month"))
+            .select("year", "month", "airport", "movements"))
+
+
+def carrier_cancellation_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of scheduled flights each carrier cancelled, per year."""
+    return (delays.cancellation_rate(flights(spark, base), ["year", "carrier"])
+            .select("year", "carrier", "scheduled", "cancelled", "cancellation_rate"))
+
+
+def route_on_time_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per directed route, the share of operated flights arriving under 15 minutes late."""
+    return delays.on_time_share(flights(spark, base), ["origin", "dest"])
+
+
 # --- two-leg trips ----------------------------------------------------------------
 
 def first_legs(spark: SparkSession, base: str) -> DataFrame:

@@ -131,10 +131,24 @@ def parse_flight_csv(feed: DataFrame) -> DataFrame:
     return staged.where(ok).select("msg_offset", *_typed(fields)).dropDuplicates(["msg_offset"])
 
 
-def read_flight_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Flights from a folder of flight text lines (headers and malformed lines dropped)."""
+def strict_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like ``typed_lines`` but a malformed line other than a header or a blank
+    line fails the job, naming the reason and the line."""
+    split = _split_once(lines, keep)
+    reason = line_reason()
+    checked = split.where(~F.coalesce(reason.isin("header", "blank"), F.lit(False))).withColumn(
+        "_check", F.when(reason.isNotNull(),
+                         F.raise_error(F.concat(F.lit("malformed flight line ("), reason,
+                                                F.lit("): "), F.col("_line")))))
+    n, fields = _plain_fields()
+    return checked.where(F.col("_check").isNull()).select(*keep, *_typed(fields))
+
+
+def read_flight_lines(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Flights from a folder of flight text lines.  Headers and malformed lines
+    are dropped, or with ``strict`` a malformed line fails the job."""
     lines = spark.read.schema(LINE_SCHEMA).text(path)
-    return typed_lines(lines, keep=())
+    return strict_lines(lines) if strict else typed_lines(lines, keep=())
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -91,3 +91,18 @@ def test_message_quoting_matches_python_csv(spark):
     parsed = next(csv.reader(io.StringIO(value)))
     assert parsed[8] == "A,B" and parsed[15] == 'say "hi"' and parsed[16] == "C"
     assert parsed[0] == "NA"
+
+
+def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "part.txt").write_text(LINES[0][1] + GOOD + "\n\n")
+    assert feed.read_flight_lines(spark, str(good), strict=True).count() == 1
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part.txt").write_text(GOOD + "\n" + "2008,3,4,2,900\n")
+    assert feed.read_flight_lines(spark, str(bad)).count() == 1
+    with pytest.raises(PySparkException):
+        feed.read_flight_lines(spark, str(bad), strict=True).count()

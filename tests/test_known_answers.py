@@ -89,3 +89,9 @@ def test_best_trips_per_rule(flights):
 def test_rule_guard(flights):
     with pytest.raises(ValueError):
         trips.trip_options(flights, "monthly")
+
+
+def test_untruncated_arithmetic_keeps_fractions(flights):
+    stats = delays.delay_stats(flights, ["carrier"], "arr_delay", truncate=False)
+    got = dict(_rows(stats, "carrier", "total_delay"))
+    assert got["X2"] == pytest.approx(-10.7)
