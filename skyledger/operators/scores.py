@@ -40,8 +40,7 @@ def pack_scores(stats: DataFrame, keys: Sequence[str], member: str, score: str =
     items = F.transform("_items", lambda x: x["i"])
     body = (F.concat(F.array_join(items, separator), F.lit(separator)) if trailing
             else F.array_join(items, separator))
-    first = grouped.select(*keys, "_items", key_text.alias("_key"))
-    return first.select(*keys, F.concat(F.col("_key"), F.lit("\t"), body).alias("line"))
+    return grouped.select(*keys, F.concat(key_text, F.lit("\t"), body).alias("line"))
 
 
 def ranking_summary(ranked: DataFrame, key: str, member: str, out: str) -> DataFrame:

@@ -84,7 +84,9 @@ def test_messages_read_back_as_the_flights(spark, odd):
 
 
 def test_message_quoting_matches_python_csv(spark):
-    flights = spark.createDataFrame([("A,B", 'say "hi"', "C")], "carrier string, origin string, dest string")
+    # made-up codes holding a comma and double quotes
+    flights = spark.createDataFrame([("A,B", 'say "hi"', "C")],
+                                    "carrier string, origin string, dest string")
     full = flights.select(*[F.col(c) if c in ("carrier", "origin", "dest") else F.lit(None).alias(c)
                             for c in FLIGHT_COLUMNS])
     value = messages.flight_csv_line(full).first()["value"]
@@ -102,6 +104,7 @@ def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path):
     assert feed.read_flight_lines(spark, str(good), strict=True).count() == 1
     bad = tmp_path / "bad"
     bad.mkdir()
+    # a made-up line cut short after five fields
     (bad / "part.txt").write_text(GOOD + "\n" + "2008,3,4,2,900\n")
     assert feed.read_flight_lines(spark, str(bad)).count() == 1
     with pytest.raises(PySparkException):
