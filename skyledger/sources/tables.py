@@ -35,6 +35,28 @@ def lookup_key_rows(spark: SparkSession, table_path: str, key_column: str, key:
     return part.orderBy(*order).limit(k)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the
+    partitions it holds (dynamic partition overwrite)."""
+    (df.repartition(*partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame | None:
+    """The rows of the given partition values of a table partitioned by
+    ``column``, reading only those folders; None if none of them exists."""
+    root = path.rstrip("/")
+    wanted = [f"{root}/{column}={v}" for v in values]
+    existing = []
+    for folder in wanted:
+        fs, p = _fs(spark, folder)
+        if fs.exists(p):
+            existing.append(folder)
+    if not existing:
+        return None
+    return spark.read.option("basePath", root).parquet(*existing)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

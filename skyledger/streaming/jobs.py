@@ -15,15 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.flights import flight_date
 from skyledger.operators import delays, scores, traffic, trips
 from skyledger.schema import PARSED_FLIGHT_SCHEMA
 from skyledger.sources import tables
 from skyledger.streaming.runner import await_query, with_trigger
 from skyledger.streaming.source import flights_stream, quarantine_stream, read_feed_stream
 
-LEG_KEYS = ["origin", "dest", "year", "month", "day_of_month", "day_of_week"]
-
-
 def _messages(spark: SparkSession, source: str, fmt: str, options, max_files: int | None):
     return read_feed_stream(spark, source, fmt, options, max_files)
 
@@ -194,12 +192,14 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
                       idle_seconds: float | None = None) -> DataFrame:
     """Running best two-leg trip per (origin, via, dest), second leg two days later.
 
-    State is the per-route, per-day least first-leg and second-leg delay (update
-    mode emits only the days that improved).  Each micro-batch upserts those
-    into the stored best legs and re-evaluates only trips that use a changed
-    leg; per-day minima only ever fall, so the stored best trips merged with
-    these candidates stay exact whatever the arrival order.  A minimum is
-    unchanged by a replayed message, so no de-duplication state is needed.
+    State is the per-route, per-day least first-leg and second-leg delay;
+    update mode emits only the days that improved.  The best legs are stored
+    partitioned by flight date, and each micro-batch reads and replaces only
+    the changed dates, reading their neighbours two days either side to pair
+    changed legs.  Per-day minima only ever fall, so the stored best trips
+    merged with the new candidates stay exact whatever the arrival order, and a
+    replayed micro-batch writes the same minima again.  A minimum is unchanged
+    by a replayed message, so no de-duplication state is needed.
     """
     flights = flights_stream(_messages(spark, source, fmt, options, max_files), dedupe=False)
     legs = trips.best_legs_per_day(flights)
@@ -207,12 +207,17 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
-        previous_legs = tables.latest_snapshot(session, legs_out, before=batch_id)
-        current = (changed if previous_legs is None else
-                   traffic.upsert_by_key(session.read.parquet(previous_legs), changed, LEG_KEYS))
-        legs_now = session.read.parquet(tables.write_snapshot(current, legs_out, batch_id))
-        candidates = trips.trips_between(changed, legs_now).unionByName(
-            trips.trips_between(legs_now, changed))
+        changed = (changed.withColumn(trips.LEG_DATE, flight_date())
+                   .where(F.col(trips.LEG_DATE).isNotNull()))
+        stored = tables.read_partitions(session, legs_out, trips.LEG_DATE,
+                                        trips.changed_leg_dates(changed))
+        if stored is not None:
+            stored = stored.checkpoint()  # these folders are replaced below
+        merged = trips.merge_best_legs(changed, stored).checkpoint()
+        tables.replace_partitions(merged, legs_out, [trips.LEG_DATE])
+        neighbours = merged if stored is None else stored.unionByName(merged)
+        candidates = trips.trips_between(merged, neighbours).unionByName(
+            trips.trips_between(neighbours, merged))
         previous_trips = tables.latest_snapshot(session, trips_out, before=batch_id)
         if previous_trips is not None:
             candidates = candidates.unionByName(session.read.parquet(previous_trips))
