@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import skew_join
 from skyledger.functions.flights import finite_or_null, flight_date, is_first_leg, is_leg, \
     is_second_leg, NOON
 
@@ -59,11 +60,13 @@ def _pair_keys(first: DataFrame, second: DataFrame, rule: str, gap: int):
     return a, b
 
 
-def trip_options(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS) -> DataFrame:
+def trip_options(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS,
+                 split_hot: bool = True) -> DataFrame:
     """Every (first leg, second leg) pair meeting at the layover airport under ``rule``.
 
-    Repeated rows multiply pairs.  The join is an equi-join on (layover, day);
-    adaptive execution splits a skewed hub's partitions across tasks.
+    Repeated rows multiply pairs.  The join is an equi-join on (layover, day).
+    A hub layover day holding a large share of either side is split over many
+    tasks (``skew_join``), since its pairs are the bulk of the output.
     """
     _check_rule(rule)
     if gap <= 0:
@@ -73,9 +76,9 @@ def trip_options(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS
                  *DATE_COLUMNS, "_day")
     b = b.select(F.col("origin").alias("via"), F.col("dest").alias("_dest"),
                  F.col("arr_delay").alias("_b"), "_day")
-    return (a.join(b, ["via", "_day"], "inner")
-            .select("origin", "via", F.col("_dest").alias("dest"),
-                    (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS))
+    pairs = skew_join(a, b, ["via", "_day"]) if split_hot else a.join(b, ["via", "_day"])
+    return pairs.select("origin", "via", F.col("_dest").alias("dest"),
+                        (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS)
 
 
 def best_legs_per_day(flights: DataFrame, cutoff: int = NOON) -> DataFrame:
