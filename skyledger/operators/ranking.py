@@ -41,14 +41,13 @@ def rank_with_running_total(df: DataFrame, order: Sequence[Column], value: str,
     Rows are range-partitioned on the order key, each range is ranked locally,
     and per-range counts and sums (one row per range, a proven small size) are
     turned into offsets with a broadcast join; ``total_col`` carries the sum of
-    ``value`` over all rows.  No step gathers all rows into a
-    single task, unlike an unpartitioned window.
+    ``value`` over all rows.  Without ``partitions`` adaptive execution sizes
+    the ranges (merging neighbours keeps them in order).  No step gathers all
+    rows into a single task, unlike an unpartitioned window.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-                .withColumn("_range", F.spark_partition_id())
-                .checkpoint())
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_range").orderBy(*order)
     local = (ranged
              .withColumn("_local_rank", F.row_number().over(w))

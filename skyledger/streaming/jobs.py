@@ -19,7 +19,7 @@ from skyledger.functions.flights import flight_date
 from skyledger.operators import delays, scores, traffic, trips
 from skyledger.schema import PARSED_FLIGHT_SCHEMA
 from skyledger.sources import tables
-from skyledger.streaming.runner import await_query, with_trigger
+from skyledger.streaming.runner import await_query, state_partitions, with_trigger
 from skyledger.streaming.source import flights_stream, quarantine_stream, read_feed_stream
 
 def _messages(spark: SparkSession, source: str, fmt: str, options, max_files: int | None):
@@ -31,7 +31,9 @@ def _run(stream: DataFrame, checkpoint: str, mode: str,
          timeout: float | None, idle_seconds: float | None) -> None:
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
-    await_query(with_trigger(writer, trigger).start(), timeout, idle_seconds)
+    with state_partitions(stream.sparkSession, None):
+        query = with_trigger(writer, trigger).start()
+    await_query(query, timeout, idle_seconds)
 
 
 def _snapshots(out: str, transform: Callable[[DataFrame], DataFrame]):
@@ -59,7 +61,8 @@ def stream_parsed_flights(spark: SparkSession, source: str, out: str, checkpoint
                          ("quarantine", quarantine_stream(messages))):
         writer = (stream.writeStream.format("parquet").option("path", f"{out}/{name}")
                   .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"))
-        started.append(with_trigger(writer, trigger).start())
+        with state_partitions(spark, None):
+            started.append(with_trigger(writer, trigger).start())
     for query in started:
         await_query(query, timeout, idle_seconds)
     return spark.read.schema(PARSED_FLIGHT_SCHEMA).parquet(f"{out}/flights")

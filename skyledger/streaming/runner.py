@@ -3,9 +3,36 @@
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """Shuffle partitions for a stateful query: the session setting, but no more
+    than the cores the cluster offers."""
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` shuffle (and state store) partitions.
+
+    A streaming query copies the session settings when it starts and keeps its
+    partition count in its checkpoint for every restart, so the session's own
+    setting is restored as soon as the query has started.
+    """
+    wanted = str(partitions or default_state_partitions(spark))
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, wanted)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or ``'available_now'``: process what is there and stop;
