@@ -13,12 +13,15 @@ def publish_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                         sort_by: Sequence[Column]) -> None:
     """Write a lookup table partitioned by its key and sorted by score in each file.
 
-    Rows are shuffled by the partition key so each key lands in one file, and
+    Rows are shuffled by the partition key so each key lands in one file, over
+    as many writer tasks as the cluster has cores (a table of small keys would
+    otherwise be coalesced into one task writing every folder in turn), and
     the write replaces only the partitions present in ``df`` (dynamic partition
     overwrite): reloading a key replaces its rows and never adds to them, while
     other keys stay as they are.
     """
-    (df.repartition(*partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    writers = df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(writers, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -38,7 +41,8 @@ def lookup_key_rows(spark: SparkSession, table_path: str, key_column: str, key:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions it holds (dynamic partition overwrite)."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    writers = df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(writers, *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 

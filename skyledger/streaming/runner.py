@@ -45,7 +45,7 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 def await_query(query: StreamingQuery, timeout: float | None = None,
                 idle_seconds: float | None = None, poll_seconds: float = 1.0) -> StreamingQuery:
     """Wait until the query ends, the deadline passes, or no rows arrived for
-    ``idle_seconds`` (judged from each micro-batch's own input rows)."""
+    ``idle_seconds`` (measured from each micro-batch's own input rows)."""
     started = last_rows = time.monotonic()
     while query.isActive:
         if query.awaitTermination(poll_seconds):
