@@ -61,13 +61,18 @@ def _pair_keys(first: DataFrame, second: DataFrame, rule: str, gap: int):
 
 
 def trip_options(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS,
-                 split_hot: bool = True) -> DataFrame:
+                 split_hot: bool | None = None) -> DataFrame:
     """Every (first leg, second leg) pair meeting at the layover airport under ``rule``.
 
     Repeated rows multiply pairs.  The join is an equi-join on (layover, day).
-    A hub layover day holding a large share of either side is split over many
-    tasks (``skew_join``), since its pairs are the bulk of the output.
+    Under the weekday rule there are only seven days per layover, so a hub's
+    keys hold a large share of both sides; they are split over many tasks
+    (``skew_join``) since their pairs are the bulk of the output.  Calendar
+    keys spread a hub over every date, so by default that join is left to
+    adaptive execution (``split_hot`` overrides either default).
     """
+    if split_hot is None:
+        split_hot = rule == "weekday"
     _check_rule(rule)
     if gap <= 0:
         raise ValueError("gap must be positive")
