@@ -6,9 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import read_table
-from skyledger.llm import simhash
+from skyledger.llm import language, quality, simhash
 
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, at most 4 bits apart."""
     return simhash.near_duplicates(read_table(spark, base, "documents"), shingle_words=4, radius=4)
+
+
+def language_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    return language.identify_languages(read_table(spark, base, "documents"))
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Quality verdicts on all documents; at most 5 % of a language's good
+    documents are rejected by the learned cutoffs, with 95 % confidence."""
+    return quality.quality_verdicts(read_table(spark, base, "documents"), read_table(spark, base, "labels"),
+                                    max_false_rejection=0.05, error=0.05)
