@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import read_table
-from skyledger.llm import language, quality, simhash
+from skyledger.llm import contamination, language, lines, quality, simhash
 
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -24,3 +24,15 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     documents are rejected by the learned cutoffs, with 95 % confidence."""
     return quality.quality_verdicts(read_table(spark, base, "documents"), read_table(spark, base, "labels"),
                                     max_false_rejection=0.05, error=0.05)
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the passages of 25 or more words that repeat earlier text."""
+    return lines.remove_repeats(read_table(spark, base, "documents"), min_words=25, window=2)
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item found in a document, with up to a quarter of the words changed."""
+    return contamination.find_benchmark_passages(read_table(spark, base, "documents"),
+                                                 read_table(spark, base, "benchmark"),
+                                                 overlap_words=13, min_equal=0.75)
