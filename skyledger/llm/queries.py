@@ -3,10 +3,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import read_table
-from skyledger.llm import contamination, language, lines, quality, simhash
+from skyledger.llm import contamination, language, lines, packing, quality, simhash
+
+#: The vocabulary that documents are packed with, in the folder TOKENIZER_DIR.
+PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -36,3 +41,9 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     return contamination.find_benchmark_passages(read_table(spark, base, "documents"),
                                                  read_table(spark, base, "benchmark"),
                                                  overlap_words=13, min_equal=0.75)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens."""
+    return packing.pack_documents(read_table(spark, base, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY), capacity=4096)

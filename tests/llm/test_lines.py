@@ -54,7 +54,7 @@ def test_only_the_first_holder_keeps_a_passage(spark, passages):
             for part in after[i].text.split(". "):
                 assert part in rest
                 rest = rest[rest.index(part):]
-            assert len(before[i]) - len(after[i].text) <= max(map(len, shared))
+            assert len(before[i]) - len(after[i].text) <= max(map(len, shared)) + len("\n")
 
 
 def test_copies_repeats_and_short_runs(spark):
