@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import read_table
-from skyledger.llm import contamination, language, lines, packing, quality, simhash
+from skyledger.llm import contamination, language, lines, packing, quality, simhash, toxicity
 
 #: The vocabulary that documents are packed with, in the folder TOKENIZER_DIR.
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -33,7 +33,7 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the passages of 25 or more words that repeat earlier text."""
-    return lines.remove_repeats(read_table(spark, base, "documents"), min_words=25, window=2)
+    return lines.remove_repeats(read_table(spark, base, "documents"), min_words=25, window=3)
 
 
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
@@ -47,3 +47,10 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens."""
     return packing.pack_documents(read_table(spark, base, "documents"),
                                   os.path.join(os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY), capacity=4096)
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity of every document, learned from at most 20,000 labelled ones."""
+    judged = toxicity.judge_documents(read_table(spark, base, "documents"), read_table(spark, base, "labels"),
+                                      threshold=0.5)
+    return judged.select("doc_id", "p_low_quality", "p_toxic", "is_toxic")
