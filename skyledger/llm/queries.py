@@ -6,12 +6,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.llm import contamination, language, lines, packing, quality, simhash, toxicity
+from skyledger.llm import contamination, language, likelihood, lines, packing, quality, simhash, toxicity
 
 #: The vocabulary that documents are packed with, in the folder TOKENIZER_DIR.
 PACKING_VOCABULARY = "word_bpe_49k.json"
+#: The vocabulary whose pieces documents are scored with, in the same folder.
+SCORING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -54,3 +57,10 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     judged = toxicity.judge_documents(read_table(spark, base, "documents"), read_table(spark, base, "labels"),
                                       threshold=0.5)
     return judged.select("doc_id", "p_low_quality", "p_toxic", "is_toxic")
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """The probability of every document's text, learned from six sevenths of them."""
+    docs = read_table(spark, base, "documents").select(
+        "doc_id", "text", F.coalesce(language.held_out(7, 2), F.lit(False)).alias("held_out"))
+    return likelihood.score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], SCORING_VOCABULARY), rounds=2)
