@@ -8,109 +8,130 @@ a model gives to documents it was not fitted on, as it will in use.
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
-
-NOT_WORD = r"[^\p{L}\p{N}]+"
+WORD = re.compile(r"[^\W_]+")
+#: Words are told apart by a hash of so many values.
+SLOTS = 1 << 20
 FOLDS = 3
-#: Words seen in fewer labelled documents, or beyond this many, are not used.
+#: Words tried by a model: those most unevenly spread over its two classes.
+WORDS_PER_MODEL = 600
 MIN_DOCUMENTS = 3
-MAX_WORDS = 1 << 16
+STEPS = 400
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_words", F.array_distinct(F.array_remove(
-        F.split(F.lower(F.coalesce("text", F.lit(""))), NOT_WORD), "")))
+def word_slots(text: str | None) -> np.ndarray:
+    """The slots of the distinct words of a text, whatever their case."""
+    words = set(WORD.findall((text or "").lower()))
+    return np.unique(np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) % SLOTS for w in words), np.int32, len(words)))
 
 
 @dataclass
-class Link:
-    """One category's model, or its constant probability where the labelled
-    documents all agree."""
-    category: str
-    inputs: list[str]
-    model: object | None
-    constant: float = 0.0
+class LinearModel:
+    """Weights per word slot and per earlier category."""
+    words: np.ndarray
+    earlier: np.ndarray
+    bias: float
+
+    def chance(self, slots: np.ndarray, earlier: list[float]) -> float:
+        logit = self.bias + float(self.words[slots].sum()) + float(np.dot(self.earlier, earlier))
+        return 1 / (1 + float(np.exp(-np.clip(logit, -30, 30))))
 
     @classmethod
-    def fit(cls, rows: DataFrame, category: str, inputs: list[str], regularization: float) -> Link:
-        share = rows.agg(F.avg(category)).first()[0]
-        if share is None or share in (0, 1):
-            return cls(category, inputs, None, float(share or 0))
-        # The penalty on absolute weights leaves a few telling words; thousands
-        # of rare ones would otherwise add up in a long text.
-        learner = LogisticRegression(featuresCol="_inputs", labelCol=category, predictionCol="_prediction",
-                                     rawPredictionCol="_raw", probabilityCol="_probability",
-                                     regParam=regularization, elasticNetParam=1.0, maxIter=60)
-        return cls(category, inputs, learner.fit(_assembled(rows, inputs)))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the probability in the column ``p_<category>``."""
-        name = f"p_{self.category}"
-        if self.model is None:
-            return rows.withColumn(name, F.lit(self.constant))
-        return (self.model.transform(_assembled(rows, self.inputs))
-                .withColumn(name, vector_to_array("_probability")[1])
-                .drop("_inputs", "_raw", "_probability", "_prediction"))
-
-
-def _assembled(rows: DataFrame, inputs: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_features", *inputs], outputCol="_inputs").transform(rows)
+    def fit(cls, texts: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, penalty: float) -> LinearModel:
+        """Logistic regression with a penalty on absolute weights, which leaves a
+        few telling words: thousands of rare ones would add up in a long text."""
+        share = truth.mean() if len(truth) else 0.0
+        constant = cls(np.zeros(SLOTS, np.float32), np.zeros(earlier.shape[1]), -30.0 if share < 0.5 else 30.0)
+        if share in (0.0, 1.0):
+            return constant
+        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        slots = np.concatenate(texts)
+        seen = np.bincount(slots, minlength=SLOTS)
+        uneven = np.abs(np.bincount(slots, truth[owner], SLOTS) - seen * share) / np.sqrt(np.maximum(seen, 1))
+        uneven[seen < MIN_DOCUMENTS] = 0
+        chosen = np.argsort(-uneven, kind="stable")[:WORDS_PER_MODEL]
+        chosen = chosen[uneven[chosen] > 0]
+        column = np.full(SLOTS, -1)
+        column[chosen] = np.arange(len(chosen))
+        used = column[slots] >= 0
+        inputs = np.zeros((len(texts), len(chosen) + earlier.shape[1]), np.float32)
+        inputs[owner[used], column[slots[used]]] = 1
+        inputs[:, len(chosen):] = earlier
+        mean, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1e-6)
+        inputs = (inputs - mean) / spread
+        # Accelerated proximal gradient steps.
+        turn = np.ones(inputs.shape[1], np.float32)
+        for _ in range(20):
+            turn = inputs.T @ (inputs @ (turn / max(float(np.linalg.norm(turn)), 1e-12)))
+        step = 4 * len(texts) / max(1.05 * float(np.linalg.norm(turn)), 1e-6)
+        weights = ahead = np.zeros(inputs.shape[1])
+        bias, speed = float(np.log(share / (1 - share))), 1.0
+        for _ in range(STEPS):
+            off = 1 / (1 + np.exp(-np.clip(inputs @ ahead.astype(np.float32) + bias, -30, 30))) - truth
+            moved = ahead - step * (inputs.T @ off.astype(np.float32)) / len(texts)
+            moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+            bias -= 4 * float(off.mean())
+            faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
+            ahead, weights, speed = moved + (speed - 1) / faster * (moved - weights), moved, faster
+        real = weights / spread
+        constant.words[chosen] = real[:len(chosen)]
+        return cls(constant.words, real[len(chosen):], bias - float(np.dot(real, mean)))
 
 
 @dataclass
 class ToxicityChain:
     categories: list[str]
-    words: CountVectorizerModel | None = None
-    links: list[Link] = field(default_factory=list)
+    models: list[LinearModel] = field(default_factory=list)
+
+    def chances(self, slots: np.ndarray) -> list[float]:
+        found: list[float] = []
+        for model in self.models:
+            found.append(model.chance(slots, found))
+        return found
 
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``p_<category>`` for each category; needs ``text``.  A
-        null text has no words, and columns of these names are replaced."""
-        kept = [F.col(f"`{c}`") for c in docs.columns if c not in {f"p_{name}" for name in self.categories}]
-        if self.words is None:
-            return docs.select(*kept, *[F.lit(0.0).alias(f"p_{name}") for name in self.categories])
-        rows = self.words.transform(_with_words(docs.select(*kept))).drop("_words")
-        return reduce(lambda done, link: link.predict(done), self.links, rows).drop("_features")
+    @classmethod
+    def fit(cls, categories: list[str], texts: list[np.ndarray], truth: np.ndarray, penalty: float) -> ToxicityChain:
+        """``truth`` has a column per category."""
+        chain = cls(categories)
+        earlier = np.zeros((len(texts), 0))
+        folds = np.arange(len(texts)) % FOLDS
+        for number in range(len(categories)):
+            chain.models.append(LinearModel.fit(texts, earlier, truth[:, number], penalty))
+            unseen = np.zeros(len(texts))
+            for fold in range(FOLDS if number + 1 < len(categories) else 0):
+                rest, now = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+                model = LinearModel.fit([texts[i] for i in rest], earlier[rest], truth[rest, number], penalty)
+                unseen[now] = [model.chance(texts[i], list(earlier[i])) for i in now]
+            earlier = np.column_stack([earlier, unseen])
+        return chain
 
 
 def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_labelled: int = 20_000,
-                regularization: float = 0.002) -> ToxicityChain:
+                penalty: float = 0.002) -> ToxicityChain:
     """Fit the chain in the order of ``categories``, columns of ``labels`` that
     are 1 where a document belongs to the category.
 
     At most ``max_labelled`` labelled documents, drawn by a hash of their id,
     are used; rows with a null label are not.  Without any labelled document
-    every probability is 0.
+    every probability is almost 0.
     """
-    drawn = (labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
-             .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    texts = stored(_with_words(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).drop("text"), "labelled")
-    if not texts.where(F.size("_words") > 0).limit(1).count():
-        return ToxicityChain(categories)
-    common = MIN_DOCUMENTS if texts.count() >= 100 * MIN_DOCUMENTS else 1
-    words = CountVectorizer(inputCol="_words", outputCol="_features", minDF=common, vocabSize=MAX_WORDS,
-                            binary=True).fit(texts)
-    rows = stored(words.transform(texts).drop("_words")
-                  .withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))), "features")
-    chain = ToxicityChain(categories, words)
-    inputs: list[str] = []
-    for category in categories:
-        chain.links.append(Link.fit(rows, category, list(inputs), regularization))
-        if category != categories[-1]:
-            folds = [Link.fit(rows.where(F.col("_fold") != fold), category, list(inputs), regularization)
-                     .predict(rows.where(F.col("_fold") == fold)) for fold in range(FOLDS)]
-            rows = stored(reduce(DataFrame.unionByName, folds), "out-of-fold")
-            inputs.append(f"p_{category}")
-    return chain
+    drawn = (labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    slots = F.pandas_udf(lambda texts: texts.map(word_slots), "array<int>")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+            .select("doc_id", slots("text").alias("slots"), *categories).toPandas())
+    rows = rows.sort_values("doc_id", kind="stable")
+    return ToxicityChain.fit(categories, [np.asarray(s, np.int32) for s in rows["slots"]],
+                             rows[categories].to_numpy(float), penalty)
 
 
 #: The labels' two judgements, from the more general to the one that is wanted.
@@ -120,9 +141,18 @@ CATEGORIES = ["low_quality", "toxic"]
 def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` with ``p_low_quality``, ``p_toxic`` and ``is_toxic``.
 
-    Takes ``labels (doc_id, quality, toxic)``.  Every row keeps its columns; a
-    null or empty text is judged as one without any word.
+    Takes ``labels (doc_id, quality, toxic)``.  Every row keeps its other
+    columns; a null or empty text is judged as one without any word.
     """
     marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    judged = learn_chain(docs, marked, CATEGORIES).predict(docs)
-    return judged.withColumn("is_toxic", F.col("p_toxic") >= threshold)
+    chain = docs.sparkSession.sparkContext.broadcast(learn_chain(docs, marked, CATEGORIES))
+    names = [f"p_{category}" for category in CATEGORIES]
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([chain.value.chances(word_slots(t)) for t in texts], columns=names)
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*names, "is_toxic")]
+    return docs.select(*kept, judge("text").alias("_judged")).select(
+        *kept, *[f"_judged.{name}" for name in names], (F.col("_judged.p_toxic") >= threshold).alias("is_toxic"))

@@ -41,5 +41,5 @@ def test_few_or_no_labels(spark):
     nothing = toxicity.judge_documents(docs, spark.createDataFrame([], LABELS)).collect()
     assert [r.is_toxic for r in nothing] == [False] * 3
     alike = toxicity.judge_documents(docs, spark.createDataFrame([(1, 1, 1, ""), (2, 1, 1, "")], LABELS)).collect()
-    assert {(r.p_low_quality, r.p_toxic) for r in alike} == {(0.0, 1.0)}
+    assert {(round(r.p_low_quality, 6), round(r.p_toxic, 6)) for r in alike} == {(0.0, 1.0)}
     assert toxicity.judge_documents(docs.limit(0), spark.createDataFrame([(1, 1, 0, "")], LABELS)).count() == 0
