@@ -10,6 +10,8 @@ both ways, line by line, and later copies of a long run are deleted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,99 +20,115 @@ from skyledger.llm.storage import stored
 LINE_END = r"(?<=\n|[.,;:!?] )"
 EDGES = " \t\r\n"
 #: A fingerprint covers at least so many words; a shorter line is taken together
-#: with the lines after it.
-FINGERPRINT_WORDS = 5
-
-
-def _key() -> Column:
-    """Names a document; rows that repeat both id and text are one document."""
-    return F.xxhash64("doc_id", "text")
+#: with the lines after it.  Phrases of fewer words are shared by chance.
+FINGERPRINT_WORDS = 12
+#: The low bits of a line's hash hold its number of words, up to this many.
+MOST_WORDS = 255
 
 
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), LINE_END)
 
 
+def _words(line: Column) -> Column:
+    return line.bitwiseAND(MOST_WORDS)
+
+
 def line_tables(docs: DataFrame) -> DataFrame:
-    """``(doc, hashes, words)``: the hash and number of words of every line.
-    ``doc`` orders documents by id, so that the first one keeps its text."""
-    lines = docs.select(F.struct("doc_id", _key().alias("key")).alias("doc"),
-                        F.transform(_lines(), lambda x: F.btrim(x, F.lit(EDGES))).alias("lines"))
-    return lines.select("doc", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform(
-        "lines", lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + F.when(x == "", 0).otherwise(1)
-    ).alias("words")).dropDuplicates(["doc"])
-
-
-def fingerprints(tables: DataFrame, window: int) -> DataFrame:
-    """``(hash, doc, at)``: the least hash of every ``window`` neighbouring lines."""
-    def hash_from(i: Column) -> Column:
+    """``(doc, lines)``: the hash of every line of a document, edges trimmed."""
+    def hashed(line: Column) -> Column:
+        spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        words = F.when(line == "", 0).otherwise(F.least(spaces + 1, F.lit(MOST_WORDS)))
+        return F.xxhash64(line).bitwiseAND(~MOST_WORDS).bitwiseOR(words.cast("long"))
+
+    trimmed = docs.where("doc_id is not null").select(
+        F.col("doc_id").alias("doc"), F.transform(_lines(), lambda x: F.btrim(x, F.lit(EDGES))).alias("lines"))
+    return trimmed.select("doc", F.transform("lines", hashed).alias("lines"))
+
+
+def _marks(tables: DataFrame) -> DataFrame:
+    """``(doc, marks, equal)``: for every line the hash of at least
+    ``FINGERPRINT_WORDS`` words from its start on; null near the text's end.
+    ``equal`` holds the marks with their places, in order, if any two are equal."""
+    def mark(i: Column) -> Column:
         taken, words = F.when(F.lit(False), F.lit(0).cast("long")), F.lit(0)
         for n in range(1, FINGERPRINT_WORDS + 1):
-            words = words + F.get("words", i + (n - 1))
-            taken = taken.when(words >= FINGERPRINT_WORDS,
-                               F.xxhash64(*[F.get("hashes", i + k) for k in range(n)]))
+            words = words + _words(F.get("lines", i + (n - 1)))
+            taken = taken.when(words >= FINGERPRINT_WORDS, F.xxhash64(*[F.get("lines", i + k) for k in range(n)]))
         return taken
 
-    hashed = tables.select("doc", F.filter(F.transform("hashes", lambda _, i: F.struct(
-        hash_from(i).alias("hash"), i.alias("at"))), lambda x: x["hash"].isNotNull()).alias("hashed"))
-    minima = F.when(F.size("hashed") > 0, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("hashed") - window, F.lit(0)) + 1),
-        lambda i: F.array_min(F.slice("hashed", i, window)))))
-    return hashed.select("doc", F.inline(minima))
+    marked = tables.select("doc", F.transform("lines", lambda _, i: mark(i)).alias("marks"))
+    return marked.select("doc", "marks", F.when(
+        F.size(F.array_distinct("marks")) < F.size("marks"),
+        F.sort_array(F.transform("marks", lambda m, i: F.struct(m.alias("mark"), i.alias("at"))))).alias("equal"))
 
 
-def matches(found: DataFrame) -> DataFrame:
+def fingerprints(marked: DataFrame, window: int) -> DataFrame:
+    """``(hash, doc, at)``: the least mark of every ``window`` neighbouring
+    lines, at its first place in the document only."""
+    first_places = F.transform(
+        F.filter("equal", lambda x, j: ~F.coalesce(F.get("equal", j - 1)["mark"] == x["mark"], F.lit(False))),
+        lambda x: x["at"])
+    places = marked.select("doc", "marks", F.explode(
+        F.when(F.col("equal").isNull(), F.sequence(F.lit(0), F.size("marks") - 1)).otherwise(first_places)).alias("at"))
+    own = F.get("marks", F.col("at"))
+    least_from = [reduce(Column.__and__, [F.coalesce(own <= F.get("marks", F.col("at") + k), F.lit(True))
+                                          for k in range(start, start + window) if k]) for start in range(1 - window, 1)]
+    return places.where(own.isNotNull() & reduce(Column.__or__, least_from)).select(own.alias("hash"), "doc", "at")
+
+
+def matches(marked: DataFrame, window: int) -> DataFrame:
     """``(doc, other, shift)``: line ``i`` of ``doc`` equals line ``i - shift``
     of ``other``, which comes earlier, for some fingerprint line.
 
-    Within a document a fingerprint is compared with the one before it; only
-    its first place is compared with the first document that has it.  So n
-    copies give n matches, and a text that repeats itself gives few shifts.
+    A fingerprint is compared with the first document that has it; within a
+    document equal marks are compared with the one before.  So n copies give n
+    matches, and a text that repeats itself gives few shifts.
     """
-    places = found.groupBy("hash", "doc").agg(F.sort_array(F.collect_list("at")).alias("at"))
-    first = (places.groupBy("hash").agg(F.min(F.struct("doc", F.col("at")[0].alias("at"))).alias("first"),
-                                        F.count("*").alias("docs")).where("docs > 1"))
-    across = (places.join(first, "hash").where("doc <> first.doc")
-              .select("doc", F.col("first.doc").alias("other"), (F.col("at")[0] - F.col("first.at")).alias("shift")))
-    within = places.where(F.size("at") > 1).select("doc", F.col("doc").alias("other"), F.explode(F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.size("at") - 1), lambda i: F.get("at", i) - F.get("at", i - 1))
-    )).alias("shift"))
+    found = stored(fingerprints(marked, window), "fingerprints")
+    first = (found.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("docs"))
+             .where("docs > 1").select("hash", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at")))
+    across = found.join(first, "hash").where("doc > other").select("doc", "other", (F.col("at") - F.col("other_at")).alias("shift"))
+    steps = F.transform("equal", lambda x, j: F.when(F.get("equal", j - 1)["mark"] == x["mark"],
+                                                     x["at"] - F.get("equal", j - 1)["at"]))
+    within = (marked.where("equal is not null").select("doc", F.col("doc").alias("other"),
+                                                       F.explode(F.array_distinct(steps)).alias("shift"))
+              .where("shift is not null"))
     return across.unionByName(within).distinct()
 
 
 def repeated_runs(tables: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
     """``(doc, start, end)``: runs of lines, ``end`` excluded, that repeat an
     earlier run and have at least ``min_words`` words."""
-    others = tables.select(F.col("doc").alias("other"), F.col("hashes").alias("other_hashes"))
+    others = tables.select(F.col("doc").alias("other"), F.col("lines").alias("other_lines"))
     aligned = pairs.join(tables, "doc").join(others, "other")
-    differs = F.filter(F.sequence(F.lit(-1), F.size("hashes")),
-                       lambda i: F.coalesce(F.get("hashes", i) != F.get("other_hashes", i - F.col("shift")), F.lit(True)))
-    return (aligned.select("doc", "words", differs.alias("breaks"), F.size("hashes").alias("n"))
-            .select("doc", "words", F.inline(F.filter(
-                F.transform("breaks", lambda b, i: F.struct((b + 1).alias("start"),
-                                                            F.coalesce(F.get("breaks", i + 1), "n").alias("end"))),
-                lambda run: run["end"] > run["start"])))
-            .where(F.aggregate(F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")),
-                               F.lit(0), lambda a, n: a + n) >= min_words)
-            .select("doc", "start", "end").distinct())
-
-
-def remove_repeats(docs: DataFrame, min_words: int = 25, window: int = 2) -> DataFrame:
+    differs = F.filter(F.sequence(F.lit(-1), F.size("lines")),
+                       lambda i: F.coalesce(F.get("lines", i) != F.get("other_lines", i - F.col("shift")), F.lit(True)))
+    runs = aligned.select("doc", "lines", differs.alias("breaks")).select("doc", "lines", F.inline(F.filter(
+        F.transform("breaks", lambda b, i: F.struct((b + 1).alias("start"), F.get("breaks", i + 1).alias("end"))),
+        lambda run: run["end"] > run["start"])))
+    words = F.aggregate(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start")),
+                        F.lit(0).cast("long"), lambda n, line: n + _words(line))
+    return runs.where(words >= min_words).select("doc", "start", "end").distinct()
+
+
+def remove_repeats(docs: DataFrame, min_words: int = 25, window: int = 3) -> DataFrame:
     """``docs`` without the passages that repeat an earlier one.
 
     Takes ``doc_id`` and ``text`` and returns every row and column, with
-    ``text`` shortened and ``n_removed`` lines counted.  The first document, by
-    id (null first), keeps a passage; so does the first place within a text.
-    Runs of under ``min_words`` words stay.  A run is found if it holds
-    ``window`` neighbouring fingerprint lines.  A copy of a whole document
-    keeps its row, with an empty text.  Null and empty texts stay as they are.
+    ``text`` shortened and ``n_removed`` lines counted.  The document with the
+    least id keeps a passage; so does the first place within a text.  Runs of
+    under ``min_words`` words stay.  A run is found if it holds ``window``
+    neighbouring lines that begin a fingerprint.  A copy of a whole document
+    keeps its row, with an empty text.  Null and empty texts and rows without
+    an id stay as they are; repeated rows are one document.
     """
     tables = stored(line_tables(docs.select("doc_id", "text")), "lines")
-    runs = repeated_runs(tables, matches(fingerprints(tables, window)), min_words)
-    dropped = runs.groupBy(F.col("doc.key").alias("_key")).agg(F.array_distinct(F.flatten(F.collect_list(
+    runs = repeated_runs(tables, matches(_marks(tables), window), min_words)
+    dropped = runs.groupBy(F.col("doc").alias("_doc")).agg(F.array_distinct(F.flatten(F.collect_list(
         F.sequence(F.col("start"), F.col("end") - 1)))).alias("_dropped"))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_removed")]
-    joined = docs.withColumn("_key", _key()).join(dropped, "_key", "left")
+    joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left")
     split = joined.select(*others, "text", "_dropped", F.when(F.col("_dropped").isNotNull(), _lines()).alias("_lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(

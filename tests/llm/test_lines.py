@@ -65,7 +65,7 @@ def test_copies_repeats_and_short_runs(spark):
     texts = [(5, base), (6, base), (7, short + "tail one"), (8, short + "tail two"), (9, looped * 40),
              (10, None), (11, ""), (12, " \n"), (13, "one line without an end " * 3), (None, base)]
     after = {r.doc_id: r.text for r in cleaned(spark, texts).collect()}
-    assert after[None] == base and after[5] == after[6] == ""
+    assert after[None] == after[5] == base and after[6] == ""
     assert after[7] == short + "tail one" and after[8] == short + "tail two"
     assert after[9] == looped
     assert after[10] is None and after[11] == "" and after[12] == " \n" and after[13] == texts[8][1]
