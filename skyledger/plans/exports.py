@@ -29,16 +29,19 @@ def parse_flight_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_feed(spark: SparkSession, feed_df: DataFrame, out: str) -> DataFrame:
-    """Split a feed into typed flights (``out/flights``) and rejected lines with
-    a reason (``out/quarantine``); returns the count per reason."""
+    """Split a feed into typed flights (``out/flights``), rejected lines with a
+    reason (``out/quarantine``) and the count per reason (``out/reasons``), which
+    is returned."""
     feed.parse_flight_lines(feed_df).write.mode("overwrite").parquet(f"{out}/flights")
     feed.quarantine(feed_df).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").groupBy("reason").count()
+    (spark.read.parquet(f"{out}/quarantine").groupBy("reason").count()
+     .write.mode("overwrite").parquet(f"{out}/reasons"))
+    return spark.read.parquet(f"{out}/reasons")
 
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "feed_validation")
-    validate_feed(spark, read_table(spark, base, "flight_feed"), out).collect()
+    validate_feed(spark, read_table(spark, base, "flight_feed"), out)
     return spark.read.parquet(f"{out}/quarantine").select("msg_offset", "value", "reason")
 
 

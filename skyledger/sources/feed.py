@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from skyledger.functions.text import decimal_value, integer_value, is_plain_integer, \
     strip_line_end, unquote
-from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, FLIGHT_TYPES, LINE_SCHEMA
+from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, LINE_SCHEMA
 
 N_FIELDS = len(FLIGHT_COLUMNS)
+# What names a message of a topic.
+MESSAGE_ID = ("msg_partition", "msg_offset")
 # Positions (0-based) of the fields that must be plain integers: the date parts.
 DATE_FIELDS = (0, 1, 2, 3)
 # Positions of the fields that must be non-empty: carrier, origin and dest.
@@ -58,8 +60,10 @@ def _split_once(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     (unquoted fields); later expressions index the array instead of splitting
     the line again for every field."""
     stripped = lines.select(*keep, strip_line_end("value").alias("_line"))
-    return stripped.select(*keep, "_line", F.transform(F.split("_line", ",", -1), unquote)
-                           .alias("_parts"))
+    # In a generator, the split stays below later filters; a plain projection
+    # would be copied into each of them.
+    return stripped.select(*keep, F.inline(F.array(F.struct(
+        "_line", F.transform(F.split("_line", ",", -1), unquote).alias("_parts")))))
 
 
 def _plain_fields() -> tuple[Column, list[Column]]:
@@ -100,13 +104,14 @@ def parse_flight_lines(feed: DataFrame) -> DataFrame:
     return typed_lines(feed.select("msg_offset", "value")).dropDuplicates(["msg_offset"])
 
 
-def quarantine(feed: DataFrame) -> DataFrame:
-    """Rejected messages with the raw value and the first reason that applies."""
-    split = _split_once(feed.select("msg_offset", "value", F.col("value").alias("_raw")),
-                        ("msg_offset", "_raw"))
-    return (split.select("msg_offset", F.col("_raw").alias("value"), line_reason().alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(["msg_offset"]))
+def quarantine(feed: DataFrame, message_id: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+    """Rejected messages with the raw value and the first reason that applies;
+    one for each distinct ``message_id``."""
+    split = _split_once(feed.select(*message_id, "value", F.col("value").alias("_raw")),
+                        (*message_id, "_raw"))
+    return (split.select(*message_id, F.col("_raw").alias("value"), line_reason().alias("reason"))
+            .where(F.col("reason").isNotNull()).dropDuplicates([*message_id])
+            .select("msg_offset", "value", "reason"))
 
 
 def csv_field_count(line: Column) -> Column:
@@ -152,11 +157,11 @@ def read_flight_lines(spark: SparkSession, path: str, strict: bool = False) -> D
 
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Flights from CSV files with a header, read with the declared typed schema.
+    """Flights from CSV files with a header, typed by the declared schema.
 
-    Quote-aware; ``NA`` is a missing value.
+    Quote-aware; ``NA`` is a missing value.  Every line gives a flight: a number
+    that cannot be read is null and the rest of its line stays.
     """
-    return (spark.read.schema(FLIGHT_SCHEMA)
-            .option("header", True).option("escape", '"').option("nullValue", "NA")
-            .option("mode", "DROPMALFORMED")
-            .csv(path))
+    fields = (spark.read.schema(_STRING_FIELDS).option("header", True).option("enforceSchema", True)
+              .option("escape", '"').option("nullValue", "NA").csv(path))
+    return fields.select(*_typed([F.col(name) for name in fields.columns]))

@@ -9,7 +9,8 @@ import io
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.schema import FEED_SCHEMA, FLIGHT_COLUMNS
+from skyledger.plans.exports import validate_feed
+from skyledger.schema import CSV_HEADER, FEED_SCHEMA, FLIGHT_COLUMNS
 from skyledger.sources import feed, messages
 from tests.compare import same_rows
 
@@ -109,3 +110,25 @@ def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path):
     assert feed.read_flight_lines(spark, str(bad)).count() == 1
     with pytest.raises(PySparkException):
         feed.read_flight_lines(spark, str(bad), strict=True).count()
+
+
+def test_csv_keeps_flights_with_unreadable_numbers(spark, tmp_path):
+    """Made-up flights: each has one odd number, and none may be lost."""
+    plain = {"year": "2008", "month": "1", "day_of_month": "3", "day_of_week": "4", "carrier": "KA",
+             "origin": "AAA", "dest": "BBB", "cancelled": "0", "arr_delay": "5", "distance": "300"}
+    odd = [{}, {"cancelled": "1.00"}, {"arr_delay": "inf"}, {"distance": "300.0"}, {"carrier": '"K, 1"', "arr_delay": "x"}]
+    (tmp_path / "flights.csv").write_text("\n".join(
+        [CSV_HEADER, *(",".join({**plain, **o}.get(c, "NA") for c in FLIGHT_COLUMNS) for o in odd)]) + "\n")
+    flights = feed.read_flights_csv(spark, str(tmp_path))
+    for columns in (["origin"], ["cancelled"], flights.columns):
+        assert len(flights.select(*columns).collect()) == 5
+    rows = flights.collect()
+    assert [r.cancelled for r in rows] == [0, 1, 0, 0, 0] and [r.distance for r in rows] == [300] * 5
+    assert [r.arr_delay for r in rows] == [5, 5, None, 5, None] and rows[4].carrier == "K, 1"
+
+
+def test_rejected_lines_are_counted_by_reason(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "year,x"), (2, "a,b"), (3, "c"), (3, "c"), (4, " ")], "msg_offset long, value string")
+    counts = validate_feed(spark, lines, str(tmp_path / "out"))
+    assert {r["reason"]: r["count"] for r in counts.collect()} == {"header": 1, "short": 2, "blank": 1}
+    assert spark.read.parquet(str(tmp_path / "out/reasons")).count() == 3

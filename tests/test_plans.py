@@ -3,7 +3,9 @@ operators, and no join degenerates into a Cartesian product."""
 
 from __future__ import annotations
 
+from skyledger.config import read_table
 from skyledger.plans import batch
+from skyledger.sources import feed
 
 
 def _plan(df):
@@ -24,7 +26,7 @@ def test_per_group_top_k_limits_each_group(spark, sf001):
     df = batch.top_carriers_by_airport_mean(spark, sf001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    assert "WindowGroupLimit" in plan
 
 
 def test_trip_joins_are_equi_joins(spark, sf001):
@@ -39,3 +41,8 @@ def test_no_python_udf_in_batch_queries(spark, sf001):
                  "layover_pair_counts"):
         plan = _plan(getattr(batch, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_feed_line_is_split_once(spark, sf001):
+    plan = _plan(feed.parse_flight_lines(read_table(spark, sf001, "flight_feed")))
+    assert plan.count("split(") == 1
