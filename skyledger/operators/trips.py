@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import grid_join
 from skyledger.functions.flights import finite_or_null, flight_date, is_first_leg, is_leg, \
     is_second_leg, NOON
 
@@ -61,18 +61,15 @@ def _pair_keys(first: DataFrame, second: DataFrame, rule: str, gap: int):
 
 
 def trip_options(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS,
-                 split_hot: bool | None = None) -> DataFrame:
+                 grid: int = 4) -> DataFrame:
     """Every (first leg, second leg) pair meeting at the layover airport under ``rule``.
 
     Repeated rows multiply pairs.  The join is an equi-join on (layover, day).
-    Under the weekday rule there are only seven days per layover, so a hub's
-    keys hold a large share of both sides; they are split over many tasks
-    (``skew_join``) since their pairs are the bulk of the output.  Calendar
-    keys spread a hub over every date, so by default that join is left to
-    adaptive execution (``split_hot`` overrides either default).
+    Under the weekday rule there are only seven days per layover, with very many
+    pairs each, so every key is spread over ``grid`` x ``grid`` cells.  Calendar
+    keys spread a hub over every date, and adaptive execution splits what is
+    still too large.
     """
-    if split_hot is None:
-        split_hot = rule == "weekday"
     _check_rule(rule)
     if gap <= 0:
         raise ValueError("gap must be positive")
@@ -81,7 +78,7 @@ def trip_options(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS
                  *DATE_COLUMNS, "_day")
     b = b.select(F.col("origin").alias("via"), F.col("dest").alias("_dest"),
                  F.col("arr_delay").alias("_b"), "_day")
-    pairs = skew_join(a, b, ["via", "_day"]) if split_hot else a.join(b, ["via", "_day"])
+    pairs = grid_join(a, b, ["via", "_day"], grid) if rule == "weekday" else a.join(b, ["via", "_day"])
     return pairs.select("origin", "via", F.col("_dest").alias("dest"),
                         (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS)
 
