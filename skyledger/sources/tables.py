@@ -101,8 +101,46 @@ def write_snapshot(df: DataFrame, base: str, version: int) -> str:
     return path
 
 
-def read_latest(spark: SparkSession, base: str, schema) -> DataFrame:
-    path = latest_snapshot(spark, base)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+class SnapshotSeries:
+    """The results of one stream under ``base``: one version per micro-batch.
+
+    A stream with a new ``checkpoint`` starts after the versions that others have
+    left there and never reads them.  The number it starts from is kept beside
+    its checkpoint, so a restart goes on where it stopped.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, checkpoint: str):
+        self.spark, self.base = spark, base
+        self.written: list[int] = []
+        name = base.rstrip("/").rpartition("/")[2]
+        fs, marker = _fs(spark, f"{checkpoint.rstrip('/')}/first-version-{name}")
+        if fs.exists(marker):
+            stream = fs.open(marker)
+            self.first = stream.readLong()
+        else:
+            self.first = max(snapshot_versions(spark, base), default=-1) + 1
+            stream = fs.create(marker)
+            stream.writeLong(self.first)
+        stream.close()
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Store a micro-batch's result.  Of the versions that this run has written,
+        the newest two stay: one may still be read, or be needed for a replay."""
+        path = write_snapshot(df, self.base, self.first + batch_id)
+        if self.first + batch_id not in self.written:
+            self.written.append(self.first + batch_id)
+        while len(self.written) > 2:
+            fs, old = _fs(self.spark, snapshot_path(self.base, self.written.pop(0)))
+            fs.delete(old, True)
+        return path
+
+    def newest(self, before_batch: int | None = None) -> str | None:
+        """Path of this stream's newest version, or of the newest before a micro-batch."""
+        versions = [v for v in snapshot_versions(self.spark, self.base) if v >= self.first
+                    and (before_batch is None or v < self.first + before_batch)]
+        return snapshot_path(self.base, versions[-1]) if versions else None
+
+    def read(self, schema: str) -> DataFrame:
+        """The newest version; an empty table if the stream stopped before any."""
+        path = self.newest()
+        return self.spark.createDataFrame([], schema) if path is None else self.spark.read.parquet(path)

@@ -19,7 +19,7 @@ from skyledger.functions.flights import flight_date
 from skyledger.operators import delays, scores, traffic, trips
 from skyledger.schema import PARSED_FLIGHT_SCHEMA
 from skyledger.sources import tables
-from skyledger.streaming.runner import await_query, state_partitions, with_trigger
+from skyledger.streaming.runner import await_queries, state_partitions, with_trigger
 from skyledger.streaming.source import flights_stream, quarantine_stream, read_feed_stream
 
 def _messages(spark: SparkSession, source: str, fmt: str, options, max_files: int | None):
@@ -28,31 +28,25 @@ def _messages(spark: SparkSession, source: str, fmt: str, options, max_files: in
 
 def _run(stream: DataFrame, checkpoint: str, mode: str,
          on_batch: Callable[[DataFrame, int], None], trigger: str | None,
-         timeout: float | None, idle_seconds: float | None) -> None:
+         timeout: float | None, idle_seconds: float | None, partitions: int | None) -> None:
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
-    with state_partitions(stream.sparkSession, None):
+    with state_partitions(stream.sparkSession, partitions):
         query = with_trigger(writer, trigger).start()
-    await_query(query, timeout, idle_seconds)
+    await_queries([query], timeout, idle_seconds)
 
 
-def _snapshots(out: str, transform: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_snapshot(transform(batch), out, batch_id)
-    return write
-
-
-def _latest(spark: SparkSession, out: str) -> DataFrame:
-    path = tables.latest_snapshot(spark, out)
-    if path is None:
-        raise RuntimeError(f"no complete snapshot under {out}")
-    return spark.read.parquet(path)
+COUNTS = "airport string, movements long"
+LEADERBOARD = "rank int, airport string, movements long"
+TRIPS = ("origin string, via string, dest string, total_delay double, year int, month int, "
+         "day_of_month int")
 
 
 def stream_parsed_flights(spark: SparkSession, source: str, out: str, checkpoint: str,
                           fmt: str = "parquet", options=None, max_files: int | None = None,
                           trigger: str | None = None, timeout: float | None = None,
-                          idle_seconds: float | None = None) -> DataFrame:
+                          idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Typed flights to ``out/flights`` and rejected lines to ``out/quarantine``,
     each message once; file sinks commit each micro-batch exactly once."""
     messages = _messages(spark, source, fmt, options, max_files)
@@ -61,10 +55,9 @@ def stream_parsed_flights(spark: SparkSession, source: str, out: str, checkpoint
                          ("quarantine", quarantine_stream(messages))):
         writer = (stream.writeStream.format("parquet").option("path", f"{out}/{name}")
                   .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"))
-        with state_partitions(spark, None):
+        with state_partitions(spark, partitions):
             started.append(with_trigger(writer, trigger).start())
-    for query in started:
-        await_query(query, timeout, idle_seconds)
+    await_queries(started, timeout, idle_seconds)
     return spark.read.schema(PARSED_FLIGHT_SCHEMA).parquet(f"{out}/flights")
 
 
@@ -75,12 +68,13 @@ def _airport_counts(messages: DataFrame) -> DataFrame:
 def stream_airport_traffic(spark: SparkSession, source: str, out: str, checkpoint: str,
                            fmt: str = "parquet", options=None, max_files: int | None = None,
                            trigger: str | None = None, timeout: float | None = None,
-                           idle_seconds: float | None = None) -> DataFrame:
+                           idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Running movements per airport; the full count table after each micro-batch."""
     counts = _airport_counts(_messages(spark, source, fmt, options, max_files))
-    _run(counts, checkpoint, "complete", _snapshots(out, lambda b: b), trigger, timeout,
-         idle_seconds)
-    return _latest(spark, out).select("airport", "movements")
+    results = tables.SnapshotSeries(spark, out, checkpoint)
+    _run(counts, checkpoint, "complete", results.write, trigger, timeout, idle_seconds, partitions)
+    return results.read(COUNTS).select("airport", "movements")
 
 
 def stream_top_airports_leaderboard(spark: SparkSession, source: str, out: str,
@@ -88,43 +82,45 @@ def stream_top_airports_leaderboard(spark: SparkSession, source: str, out: str,
                                     fmt: str = "parquet", options=None,
                                     max_files: int | None = None, trigger: str | None = None,
                                     timeout: float | None = None,
-                                    idle_seconds: float | None = None) -> DataFrame:
+                                    idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """The k busiest airports after every micro-batch (printed with ``echo``)."""
     counts = _airport_counts(_messages(spark, source, fmt, options, max_files))
 
     def leaderboard(batch: DataFrame, batch_id: int) -> None:
-        board = traffic.top_airports(batch, k)
-        path = tables.write_snapshot(board, out, batch_id)
+        path = results.write(traffic.top_airports(batch, k), batch_id)
         if echo:
             batch.sparkSession.read.parquet(path).orderBy("rank").show(k, truncate=False)
 
-    _run(counts, checkpoint, "complete", leaderboard, trigger, timeout, idle_seconds)
-    return _latest(spark, out).select("rank", "airport", "movements")
+    results = tables.SnapshotSeries(spark, out, checkpoint)
+    _run(counts, checkpoint, "complete", leaderboard, trigger, timeout, idle_seconds, partitions)
+    return results.read(LEADERBOARD).select("rank", "airport", "movements")
 
 
 def stream_airport_traffic_table(spark: SparkSession, source: str, out: str, checkpoint: str,
                                  fmt: str = "parquet", options=None,
                                  max_files: int | None = None, trigger: str | None = None,
                                  timeout: float | None = None,
-                                 idle_seconds: float | None = None) -> DataFrame:
+                                 idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Running totals of the airports changed in each micro-batch (update mode)
     upserted into a stored table; each version reads only older versions."""
     counts = _airport_counts(_messages(spark, source, fmt, options, max_files))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        previous = tables.latest_snapshot(session, out, before=batch_id)
-        table = (changed if previous is None else
-                 traffic.upsert_by_key(session.read.parquet(previous), changed, ["airport"]))
-        tables.write_snapshot(table, out, batch_id)
+        previous = results.newest(before_batch=batch_id)
+        table = (changed if previous is None else traffic.upsert_by_key(
+            changed.sparkSession.read.parquet(previous), changed, ["airport"]))
+        results.write(table, batch_id)
 
-    _run(counts, checkpoint, "update", upsert, trigger, timeout, idle_seconds)
-    return _latest(spark, out).select("airport", "movements")
+    results = tables.SnapshotSeries(spark, out, checkpoint)
+    _run(counts, checkpoint, "update", upsert, trigger, timeout, idle_seconds, partitions)
+    return results.read(COUNTS).select("airport", "movements")
 
 
 def _ranking_job(spark: SparkSession, source: str, out: str, checkpoint: str,
                  keys: list[str], member: str, measure: str, k: int, overall: bool,
-                 fmt, options, max_files, trigger, timeout, idle_seconds,
+                 fmt, options, max_files, trigger, timeout, idle_seconds, partitions,
                  summary: str | None = None) -> DataFrame:
     stats = delays.delay_stats(flights_stream(_messages(spark, source, fmt, options, max_files)),
                                [*keys, member], measure)
@@ -132,38 +128,42 @@ def _ranking_job(spark: SparkSession, source: str, out: str, checkpoint: str,
     def rank(batch: DataFrame, batch_id: int) -> None:
         ranked = (delays.best_overall(batch, member, "mean", k) if overall
                   else delays.best_members(batch, keys, member, "mean", k))
-        tables.write_snapshot(ranked, f"{out}/ranking", batch_id)
+        path = rankings.write(ranked, batch_id)
         if summary:
-            stored = batch.sparkSession.read.parquet(tables.snapshot_path(f"{out}/ranking",
-                                                                          batch_id))
-            tables.write_snapshot(scores.ranking_summary(stored, keys[0], member, summary),
-                                  f"{out}/summary", batch_id)
+            stored = batch.sparkSession.read.parquet(path)
+            summaries.write(scores.ranking_summary(stored, keys[0], member, summary), batch_id)
 
-    _run(stats, checkpoint, "complete", rank, trigger, timeout, idle_seconds)
+    rankings = tables.SnapshotSeries(spark, f"{out}/ranking", checkpoint)
+    summaries = tables.SnapshotSeries(spark, f"{out}/summary", checkpoint)
+    _run(stats, checkpoint, "complete", rank, trigger, timeout, idle_seconds, partitions)
     columns = ([] if overall else keys) + ["rank", member, "flights", "total_delay",
                                            "mean_delay"]
-    return _latest(spark, f"{out}/ranking").select(*columns)
+    schema = "".join(f"{key} string, " for key in [*keys, member]) + \
+        "rank int, flights long, total_delay long, mean_delay double"
+    return rankings.read(schema).select(*columns)
 
 
 def stream_top_carriers(spark: SparkSession, source: str, out: str, checkpoint: str,
                         k: int = 10, fmt: str = "parquet", options=None,
                         max_files: int | None = None, trigger: str | None = None,
                         timeout: float | None = None,
-                        idle_seconds: float | None = None) -> DataFrame:
+                        idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """The k carriers with the least mean arrival delay, re-ranked every micro-batch."""
     return _ranking_job(spark, source, out, checkpoint, [], "carrier", "arr_delay", k, True,
-                        fmt, options, max_files, trigger, timeout, idle_seconds)
+                        fmt, options, max_files, trigger, timeout, idle_seconds, partitions)
 
 
 def stream_top_carriers_by_airport(spark: SparkSession, source: str, out: str,
                                    checkpoint: str, k: int = 10, fmt: str = "parquet",
                                    options=None, max_files: int | None = None,
                                    trigger: str | None = None, timeout: float | None = None,
-                                   idle_seconds: float | None = None) -> DataFrame:
+                                   idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Per origin, the k carriers with the least mean departure delay, plus the
     ``carrier=value`` summary string per origin in ``out/summary``."""
     return _ranking_job(spark, source, out, checkpoint, ["origin"], "carrier", "dep_delay", k,
-                        False, fmt, options, max_files, trigger, timeout, idle_seconds,
+                        False, fmt, options, max_files, trigger, timeout, idle_seconds, partitions,
                         summary="carriers")
 
 
@@ -172,27 +172,30 @@ def stream_top_destinations_by_airport(spark: SparkSession, source: str, out: st
                                        options=None, max_files: int | None = None,
                                        trigger: str | None = None,
                                        timeout: float | None = None,
-                                       idle_seconds: float | None = None) -> DataFrame:
+                                       idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Per origin, the k destinations with the least mean departure delay."""
     return _ranking_job(spark, source, out, checkpoint, ["origin"], "dest", "dep_delay", k,
-                        False, fmt, options, max_files, trigger, timeout, idle_seconds)
+                        False, fmt, options, max_files, trigger, timeout, idle_seconds, partitions)
 
 
 def stream_top_carriers_by_route(spark: SparkSession, source: str, out: str, checkpoint: str,
                                  k: int = 10, fmt: str = "parquet", options=None,
                                  max_files: int | None = None, trigger: str | None = None,
                                  timeout: float | None = None,
-                                 idle_seconds: float | None = None) -> DataFrame:
+                                 idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Per directed route, the k carriers with the least mean arrival delay."""
     return _ranking_job(spark, source, out, checkpoint, ["origin", "dest"], "carrier",
                         "arr_delay", k, False, fmt, options, max_files, trigger, timeout,
-                        idle_seconds)
+                        idle_seconds, partitions)
 
 
 def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: str,
                       fmt: str = "parquet", options=None, max_files: int | None = None,
                       trigger: str | None = None, timeout: float | None = None,
-                      idle_seconds: float | None = None) -> DataFrame:
+                      idle_seconds: float | None = None,
+        partitions: int | None = None) -> DataFrame:
     """Running best two-leg trip per (origin, via, dest), second leg two days later.
 
     State is the per-route, per-day least first-leg and second-leg delay;
@@ -206,7 +209,8 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
     """
     flights = flights_stream(_messages(spark, source, fmt, options, max_files), dedupe=False)
     legs = trips.best_legs_per_day(flights)
-    legs_out, trips_out = f"{out}/best_legs", f"{out}/best_trips"
+    results = tables.SnapshotSeries(spark, f"{out}/best_trips", checkpoint)
+    legs_out = f"{out}/best_legs-{results.first}"
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
@@ -221,11 +225,11 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
         neighbours = merged if stored is None else stored.unionByName(merged)
         candidates = trips.trips_between(merged, neighbours).unionByName(
             trips.trips_between(neighbours, merged))
-        previous_trips = tables.latest_snapshot(session, trips_out, before=batch_id)
+        previous_trips = results.newest(before_batch=batch_id)
         if previous_trips is not None:
             candidates = candidates.unionByName(session.read.parquet(previous_trips))
-        tables.write_snapshot(trips.least_per_triple(candidates), trips_out, batch_id)
+        results.write(trips.least_per_triple(candidates), batch_id)
 
-    _run(legs, checkpoint, "update", merge, trigger, timeout, idle_seconds)
-    return _latest(spark, trips_out).select("origin", "via", "dest", "total_delay", "year",
+    _run(legs, checkpoint, "update", merge, trigger, timeout, idle_seconds, partitions)
+    return results.read(TRIPS).select("origin", "via", "dest", "total_delay", "year",
                                             "month", "day_of_month")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -11,23 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def default_state_partitions(spark: SparkSession) -> int:
-    """Shuffle partitions for a stateful query: the session setting, but no more
-    than the cores the cluster offers."""
-    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a query with ``partitions`` shuffle (and state store) partitions.
+    """Start a query with ``partitions`` shuffle (and state store) partitions; the
+    session's setting if not given.
 
     A streaming query copies the session settings when it starts and keeps its
     partition count in its checkpoint for every restart, so the session's own
     setting is restored as soon as the query has started.
     """
-    wanted = str(partitions or default_state_partitions(spark))
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, wanted)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions or previous))
     try:
         yield
     finally:
@@ -42,23 +37,29 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def await_query(query: StreamingQuery, timeout: float | None = None,
-                idle_seconds: float | None = None, poll_seconds: float = 1.0) -> StreamingQuery:
-    """Wait until the query ends, the deadline passes, or no rows arrived for
-    ``idle_seconds`` (measured from each micro-batch's own input rows)."""
-    started = last_rows = time.monotonic()
-    while query.isActive:
-        if query.awaitTermination(poll_seconds):
-            break
-        progress = query.lastProgress
-        if progress and progress.get("numInputRows", 0) > 0:
-            last_rows = time.monotonic()
+def await_queries(queries: Sequence[StreamingQuery], timeout: float | None = None,
+                  idle_seconds: float | None = None, poll_seconds: float = 0.5) -> None:
+    """Wait until all queries of a job have ended, and stop them once ``timeout``
+    seconds have passed since the call or none has had work for ``idle_seconds``.
+
+    A query that is busy with a micro-batch is never idle, however long the
+    micro-batch takes; the idle time starts when the last one has ended.
+    """
+    started = last_work = time.monotonic()
+    batches: dict[str, int] = {}
+    while running := [query for query in queries if query.isActive]:
+        running[0].awaitTermination(poll_seconds)
         now = time.monotonic()
-        if timeout is not None and now - started > timeout:
-            query.stop()
-        elif idle_seconds is not None and now - last_rows > idle_seconds:
-            query.stop()
-    error = query.exception()
-    if error is not None:
-        raise error
-    return query
+        for query in running:
+            status, progress = query.status, query.lastProgress
+            done = progress["batchId"] if progress and progress["numInputRows"] > 0 else -1
+            if status["isTriggerActive"] and status["isDataAvailable"] or done != batches.get(query.id, -1):
+                last_work = now
+            batches[query.id] = done
+        if (timeout is not None and now - started > timeout
+                or idle_seconds is not None and now - last_work > idle_seconds):
+            for query in running:
+                query.stop()
+    for query in queries:
+        if error := query.exception():
+            raise error

@@ -5,14 +5,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
 from skyledger.operators import traffic, trips
+from skyledger.schema import FEED_SCHEMA, FLIGHT_COLUMNS
 from skyledger.sources import feed
 from skyledger.streaming import jobs
+from skyledger.streaming.runner import await_queries
+from skyledger.streaming.source import reader_options
 from tests.compare import same_rows
 
 
@@ -56,3 +60,64 @@ def test_parsed_stream_keeps_each_message_once(spark, halves):
     expected = feed.parse_flight_lines(halves[0])
     assert result.count() == result.select("msg_offset").distinct().count()
     assert _same(result, expected)
+
+
+def _messages(spark, rows):
+    """Messages (partition, offset) that all hold the same made-up flight."""
+    values = {"year": 2008, "month": 1, "day_of_month": 3, "day_of_week": 4, "carrier": "KA",
+              "origin": "AAA", "dest": "BBB", "cancelled": 0}
+    line = ",".join(str(values.get(c, 100)) for c in FLIGHT_COLUMNS)
+    return spark.createDataFrame([(offset, part, None, line, None) for part, offset in rows], FEED_SCHEMA)
+
+
+def _folders():
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    return tuple(os.path.join(root, p) for p in ("source", "out", "checkpoint"))
+
+
+def test_equal_offsets_of_two_partitions_are_two_messages(spark):
+    source, out, checkpoint = _folders()
+    _messages(spark, [(0, 5), (1, 5), (1, 5), (1, 6)]).write.parquet(source)
+    assert jobs.stream_parsed_flights(spark, source, out, checkpoint).count() == 3
+
+
+def test_limits_of_a_micro_batch():
+    assert reader_options("kafka", {"subscribe": "t"}, 9) == {"subscribe": "t", "maxOffsetsPerTrigger": "9"}
+    assert reader_options("parquet", None, 9) == {"maxFilesPerTrigger": "9"}
+    assert reader_options("kafka", None, None) == {}
+
+
+def test_a_fresh_start_ignores_earlier_results(spark):
+    source, out, checkpoint = _folders()
+    smaller, _, fresh = _folders()
+    _messages(spark, [(0, i) for i in range(30)]).repartition(3).write.parquet(source)
+    _messages(spark, [(0, i) for i in range(4)]).write.parquet(smaller)
+    for job in (jobs.stream_airport_traffic, jobs.stream_airport_traffic_table):
+        where = f"{out}-{job.__name__}"
+        before = job(spark, source, where, f"{checkpoint}-{job.__name__}", max_files=1)
+        assert {r["movements"] for r in before.collect()} == {30}
+        after = job(spark, smaller, where, f"{fresh}-{job.__name__}")
+        assert {r["movements"] for r in after.collect()} == {4}
+
+
+def test_a_long_micro_batch_is_not_idle(spark):
+    source, _, checkpoint = _folders()
+    _messages(spark, [(0, 1)]).write.parquet(source)
+    seen = []
+
+    def slow(batch, batch_id):
+        time.sleep(5)
+        seen.append(batch.count())
+
+    query = (spark.readStream.schema(spark.read.parquet(source).schema).parquet(source).writeStream
+             .option("checkpointLocation", checkpoint).foreachBatch(slow).trigger(processingTime="1 second").start())
+    started = time.monotonic()
+    await_queries([query], idle_seconds=2)
+    assert seen == [1] and not query.isActive and time.monotonic() - started < 40
+
+
+def test_a_deadline_before_any_output_gives_an_empty_table(spark):
+    source, out, checkpoint = _folders()
+    os.makedirs(source)
+    result = jobs.stream_top_carriers(spark, source, out, checkpoint, trigger="1 second", timeout=3)
+    assert result.count() == 0 and "mean_delay" in result.columns
