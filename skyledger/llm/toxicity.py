@@ -53,21 +53,24 @@ class LinearModel:
         constant = cls(np.zeros(SLOTS, np.float32), np.zeros(earlier.shape[1]), -30.0 if share < 0.5 else 30.0)
         if share in (0.0, 1.0):
             return constant
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
         slots = np.concatenate(texts)
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
         seen = np.bincount(slots, minlength=SLOTS)
-        uneven = np.abs(np.bincount(slots, truth[owner], SLOTS) - seen * share) / np.sqrt(np.maximum(seen, 1))
+        uneven = np.abs(np.bincount(slots[truth[owner] == 1], minlength=SLOTS) - seen * share) / np.sqrt(np.maximum(seen, 1))
         uneven[seen < MIN_DOCUMENTS] = 0
         chosen = np.argsort(-uneven, kind="stable")[:WORDS_PER_MODEL]
         chosen = chosen[uneven[chosen] > 0]
-        column = np.full(SLOTS, -1)
+        column = np.full(SLOTS, -1, np.int16)
         column[chosen] = np.arange(len(chosen))
-        used = column[slots] >= 0
+        used = np.flatnonzero(column[slots] >= 0)
         inputs = np.zeros((len(texts), len(chosen) + earlier.shape[1]), np.float32)
         inputs[owner[used], column[slots[used]]] = 1
         inputs[:, len(chosen):] = earlier
-        mean, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1e-6)
-        inputs = (inputs - mean) / spread
+        del slots, owner, used
+        mean = inputs.mean(axis=0, dtype=np.float64)
+        spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", inputs, inputs, dtype=np.float64) / len(texts) - mean ** 2, 1e-12))
+        inputs -= mean.astype(np.float32)
+        inputs /= spread.astype(np.float32)
         # Accelerated proximal gradient steps.
         turn = np.ones(inputs.shape[1], np.float32)
         for _ in range(20):
@@ -128,10 +131,11 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_l
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     slots = F.pandas_udf(lambda texts: texts.map(word_slots), "array<int>")
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-            .select("doc_id", slots("text").alias("slots"), *categories).toPandas())
-    rows = rows.sort_values("doc_id", kind="stable")
-    return ToxicityChain.fit(categories, [np.asarray(s, np.int32) for s in rows["slots"]],
-                             rows[categories].to_numpy(float), penalty)
+            .select("doc_id", slots("text").alias("slots"), *categories).toArrow().sort_by("doc_id"))
+    values = rows["slots"].combine_chunks()
+    texts = np.split(values.flatten().to_numpy(), np.cumsum(values.value_lengths().to_numpy())[:-1]) if len(rows) else []
+    truth = np.array([rows[c].to_numpy() for c in categories], float).T
+    return ToxicityChain.fit(categories, texts, truth, penalty)
 
 
 #: The labels' two judgements, from the more general to the one that is wanted.
