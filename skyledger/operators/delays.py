@@ -33,6 +33,15 @@ def with_mean(stats: DataFrame) -> DataFrame:
     return stats.withColumn("mean_delay", F.col("total_delay") / F.col("flights"))
 
 
+def monthly_trend(flights: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Delay statistics per key and calendar month, with the change of the mean on
+    the same month of the year before; null where that month has no flights."""
+    months = delay_stats(flights, [*keys, "year", "month"], measure)
+    before = months.select(*keys, (F.col("year") + 1).alias("year"), "month", F.col("mean_delay").alias("_before"))
+    return (months.join(before, [*keys, "year", "month"], "left")
+            .select(*months.columns, (F.col("mean_delay") - F.col("_before")).alias("change_on_year")))
+
+
 def merge_delay_stats(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge (flights, total_delay) partials per key, dividing last."""
     merged = (partials.groupBy(*keys)

@@ -12,36 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.flights import operated
-from skyledger.operators.traffic import airport_traffic
 
 DAMPING = 0.85
 
 
-def airports(flights: DataFrame) -> DataFrame:
-    """Every airport that is the origin or destination of an operated flight."""
-    return airport_traffic(flights).select("airport")
+def route_counts(flights: DataFrame) -> DataFrame:
+    """Operated flights per directed route, also from an airport to itself, stored
+    once: everything below starts from it and never reads the flights again."""
+    return (flights.where(operated()).groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("weight")).checkpoint())
 
 
-def route_weights(flights: DataFrame) -> DataFrame:
-    """Operated flights per directed route, self-loops left out."""
-    return (flights.where(operated() & (F.col("origin") != F.col("dest")))
-            .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("weight")))
+def airports(routes: DataFrame) -> DataFrame:
+    """Every airport at either end of a route."""
+    return routes.select(F.explode(F.array("src", "dst")).alias("airport")).distinct()
 
 
-def hop_distances(flights: DataFrame, max_hops: int | None = None) -> DataFrame:
+def between_airports(routes: DataFrame) -> DataFrame:
+    """The routes that lead to another airport."""
+    return routes.where(F.col("src") != F.col("dst"))
+
+
+def hop_distances(flights: DataFrame) -> DataFrame:
     """Least number of flights from each airport to each other reachable airport.
 
     Breadth-first search from all airports at once: the frontier of pairs first
     reached at distance h is joined to the routes leaving its end airport, and
     pairs already reached are removed with an anti-join.
     """
-    edges = route_weights(flights).select("src", "dst").checkpoint()
+    edges = between_airports(route_counts(flights)).select("src", "dst")
     reached = (edges.select(F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
                             F.lit(1).alias("hops")).checkpoint())
     frontier = reached
     hops = 1
-    while max_hops is None or hops < max_hops:
+    while True:
         step = (frontier.join(edges, frontier["to_airport"] == edges["src"])
                 .select("from_airport", F.col("dst").alias("to_airport"))
                 .where(F.col("from_airport") != F.col("to_airport"))
@@ -59,8 +63,9 @@ def hop_distances(flights: DataFrame, max_hops: int | None = None) -> DataFrame:
 def connected_components(flights: DataFrame) -> DataFrame:
     """Each airport labelled with the least airport code of its connected part,
     ignoring direction: labels spread over routes until none changes."""
-    nodes = airports(flights)
-    routes = route_weights(flights).select("src", "dst")
+    counts = route_counts(flights)
+    nodes = airports(counts)
+    routes = between_airports(counts).select("src", "dst")
     undirected = (routes.unionByName(routes.select(F.col("dst").alias("src"),
                                                    F.col("src").alias("dst")))
                   .distinct().checkpoint())
@@ -83,11 +88,13 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
 
     s(v) = (1-d)/n + d * (sum_u s(u) w(u,v)/W(u) + sum over airports without
     outgoing routes of s(u)/n).  Power iteration until the L1 change is below
-    ``tolerance``; the dangling mass is one number per iteration.
+    ``tolerance``; the dangling mass is one number per iteration.  Scores that
+    have not settled after ``max_iterations`` are an error.
     """
-    weights = route_weights(flights)
+    counts = route_counts(flights)
+    weights = between_airports(counts)
     out_weight = weights.groupBy(F.col("src").alias("airport")).agg(F.sum("weight").alias("_W"))
-    nodes = (airports(flights).join(out_weight, "airport", "left")
+    nodes = (airports(counts).join(out_weight, "airport", "left")
              .select("airport", F.col("_W").isNull().alias("dangling")).checkpoint())
     n = nodes.count()
     if n == 0:
@@ -112,5 +119,5 @@ def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e
         scores = updated.drop("_old")
         dangling_mass = stats["mass"] or 0.0
         if stats["change"] < tolerance:
-            break
-    return scores.select("airport", "score")
+            return scores.select("airport", "score")
+    raise RuntimeError(f"PageRank still changes by {stats['change']} after {max_iterations} iterations")

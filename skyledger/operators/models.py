@@ -27,20 +27,20 @@ LATE_MINUTES = 15
 def _features(flights: DataFrame) -> DataFrame:
     """Schedule columns plus the scheduled departure and arrival hour."""
     return flights.select(
-        *SCHEDULE_COLUMNS, "arr_delay",
+        "year", *SCHEDULE_COLUMNS, "arr_delay",
         (F.coalesce("crs_dep_time", F.lit(0)) / 100).cast("int").alias("dep_hour"),
         (F.coalesce("crs_arr_time", F.lit(0)) / 100).cast("int").alias("arr_hour"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_{c}") for c in NUMERIC])
 
 
 def _stages(label: str, estimator) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL]
                                 + [f"_{c}" for c in NUMERIC], outputCol="features")
-    return Pipeline(stages=[*indexers, encoder, assembler, estimator])
+    return Pipeline(stages=[indexer, encoder, assembler, estimator])
 
 
 def scored_rows(flights: DataFrame, year: int) -> DataFrame:
@@ -61,14 +61,14 @@ def late_arrival_classifier(flights: DataFrame, train_year: int = 2007,
                          vector_to_array("probability")[1].alias("late_probability"))
 
 
-def arrival_delay_regression(flights: DataFrame, train_year: int = 2007,
-                             score_year: int = 2008) -> DataFrame:
+def arrival_delay_regression(flights: DataFrame, train_year: int = 2007) -> DataFrame:
     """Linear regression of arrival delay in minutes on the schedule, trained on
-    ``train_year``; every operated ``score_year`` flight gets a prediction."""
+    ``train_year``; every flight gets a prediction, also one whose delay is not
+    known or that was not flown."""
     train = _features(scored_rows(flights, train_year)).withColumn("label", F.col("arr_delay"))
-    model = _stages("label", LinearRegression(maxIter=50, regParam=0.01)).fit(train)
-    scored = model.transform(_features(scored_rows(flights, score_year)))
-    return scored.select(*SCHEDULE_COLUMNS, "arr_delay",
+    model = _stages("label", LinearRegression(maxIter=50, regParam=30.0)).fit(train)
+    scored = model.transform(_features(flights))
+    return scored.select("year", *SCHEDULE_COLUMNS, "arr_delay",
                          F.col("prediction").alias("predicted_arr_delay"))
 
 

@@ -104,11 +104,23 @@ def latest_scores(items: DataFrame) -> DataFrame:
     """
     latest = (items.groupBy("dialect", "key", "member")
               .agg(F.max_by("score", F.struct("line_id", "item_pos")).alias("score")))
+    return _ranked(latest)
+
+
+def _ranked(table: DataFrame) -> DataFrame:
     w = Window.partitionBy("dialect", "key").orderBy(F.col("score").asc(), F.col("member").asc())
-    return latest.withColumn("rank", F.row_number().over(w).cast("int")) \
+    return table.withColumn("rank", F.row_number().over(w).cast("int")) \
         .select("dialect", "key", "member", "score", "rank")
 
 
+def merge_scores(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """``newer`` with the members that only ``stored`` has of the same keys, ranked anew."""
+    names = ["dialect", "key", "member"]
+    others = (stored.join(newer.select("dialect", "key").distinct(), ["dialect", "key"], "left_semi")
+              .join(newer.select(*names), names, "left_anti"))
+    return _ranked(newer.select(*names, "score").unionByName(others.select(*names, "score")))
+
+
 def rank_all(stats: DataFrame, keys: Sequence[str], member: str, score: str) -> DataFrame:
     """Number every member of each key by score ascending, then member."""
     w = Window.partitionBy(*keys).orderBy(F.col(score).asc(), F.col(member).asc())

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,38 +11,17 @@ from skyledger.operators.ranking import top_k
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def heavy_hitters(values: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Misra-Gries frequency summary of ``column``: (item, est) with
-    count - N/(capacity+1) <= est <= count for every item, N being the rows.
+def approx_top_airports(flights: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The k busiest airports from one pass over flight ends.
 
-    Each task keeps at most ``capacity`` counters: a batch's exact counts are
-    added in, and when more than ``capacity`` remain the (capacity+1)-th largest
-    is subtracted from all and the non-positive ones dropped.  Summaries of
-    different tasks add up with the same bound, so the merge is an ordinary
-    partially aggregated sum.
+    Each task keeps a frequent-items sketch of at most ``tracked`` airports, so an
+    estimate is off by at most about 3.5 / ``tracked`` of all movements, and is
+    exact while there are fewer airports than that.
     """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[column].value_counts(dropna=True), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"item": counts.index.astype(str),
-                            "est": counts.to_numpy().astype("int64")})
-
-    summaries = values.select(column).mapInPandas(summarize, "item string, est long")
-    return summaries.groupBy("item").agg(F.sum("est").alias("est"))
-
-
-def approx_top_airports(flights: DataFrame, k: int = 10, epsilon: float = 0.0005) -> DataFrame:
-    """The k busiest airports from one pass over flight ends, each estimate at
-    most ``epsilon`` * (all movements) below the true count."""
-    capacity = int(1 / epsilon)
     ends = (flights.where(operated())
             .select(F.explode(F.array("origin", "dest")).alias("airport")))
-    counts = heavy_hitters(ends, "airport", capacity).select(
-        F.col("item").alias("airport"), F.col("est").alias("est_movements"))
+    found = ends.agg(F.expr(f"approx_top_k(airport, {k}, {tracked})").alias("found")).select(F.inline("found"))
+    counts = found.select(F.col("item").alias("airport"), F.col("count").alias("est_movements"))
     return (top_k(counts, [F.col("est_movements").desc(), F.col("airport").desc()], k)
             .select("rank", "airport", "est_movements"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.operators import delays, traffic, trips
+from skyledger.operators import connections, delays, traffic, trips
 from skyledger.operators.ranking import top_k_per_group
 
 
@@ -50,6 +50,14 @@ def airport_carrier_delay(spark: SparkSession, base: str) -> DataFrame:
     return delays.delay_stats(flights(spark, base), ["origin", "carrier"], "dep_delay")
 
 
+def airport_delay_trend(spark: SparkSession, base: str) -> DataFrame:
+    return delays.monthly_trend(flights(spark, base), ["origin"], "dep_delay")
+
+
+def missed_connections(spark: SparkSession, base: str) -> DataFrame:
+    return connections.missed_connections(flights(spark, base))
+
+
 def airport_destination_delay(spark: SparkSession, base: str) -> DataFrame:
     return delays.delay_stats(flights(spark, base), ["origin", "dest"], "dep_delay")
 
@@ -118,14 +126,6 @@ def top_carriers_at_busiest_airports(spark: SparkSession, base: str) -> DataFram
                     "mean_delay"))
 
 
-def upsert_airport_traffic(spark: SparkSession, base: str) -> DataFrame:
-    """2007 airport counts updated by 2008 counts: each airport keeps its latest value."""
-    all_flights = flights(spark, base)
-    old = traffic.airport_traffic(all_flights.where(F.col("year") == 2007))
-    new = traffic.airport_traffic(all_flights.where(F.col("year") == 2008))
-    return traffic.upsert_by_key(old, new, ["airport"])
-
-
 def airport_carrier_summary(spark: SparkSession, base: str) -> DataFrame:
     from skyledger.operators.scores import ranking_summary
     return ranking_summary(top_carriers_by_airport_mean(spark, base), "origin", "carrier",
@@ -200,7 +200,3 @@ def trip_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
     weekday = trips.least_per_triple(trips.trips_from_best_legs(legs, "weekday"))
     calendar = trips.least_per_triple(trips.trips_from_best_legs(legs, "calendar"))
     return trips.compare_rules(weekday, calendar)
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "read_table", "delays", "traffic", "trips", "top_k_per_group",
-    "annotations")]

@@ -121,8 +121,18 @@ def read_packed_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def load_score_exports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Load packed export lines into one table per dialect under ``out``,
-    partitioned by key and sorted by score; the newest line wins per member."""
-    loaded = scores.latest_scores(scores.read_packed_scores(lines)).checkpoint()
+    partitioned by key and sorted by score; the newest line wins per member.
+
+    A member that is already stored gets its new score; other members of its key
+    stay.  Returns the keys that the lines name, with all their members.
+    """
+    loaded = scores.latest_scores(scores.read_packed_scores(lines))
+    stored = [spark.read.schema("member string, score double, rank int, dialect string, key string")
+              .parquet(f"{out}/{dialect}").withColumn("dialect", F.lit(dialect))
+              for dialect in scores.DIALECT_SEPARATORS if tables.path_exists(spark, f"{out}/{dialect}")]
+    for table in stored:
+        loaded = scores.merge_scores(table, loaded)
+    loaded = loaded.checkpoint()
     for dialect in scores.DIALECT_SEPARATORS:
         tables.publish_partitioned(loaded.where(F.col("dialect") == dialect), f"{out}/{dialect}",
                                    ["key"], [F.col("score").asc(), F.col("member").asc()])

@@ -53,16 +53,4 @@ FEED_SCHEMA = T.StructType([
 # A text folder read line by line.
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
-TRIP_SCHEMA = T.StructType([
-    T.StructField("origin", _STR, True),
-    T.StructField("via", _STR, True),
-    T.StructField("dest", _STR, True),
-    T.StructField("total_delay", _DBL, True),
-    T.StructField("year", _INT, True),
-    T.StructField("month", _INT, True),
-    T.StructField("day_of_month", _INT, True),
-])
-
-INTEGER_FLIGHT_COLUMNS = [c for c in FLIGHT_COLUMNS if FLIGHT_TYPES[c] == _INT]
-DOUBLE_FLIGHT_COLUMNS = [c for c in FLIGHT_COLUMNS if FLIGHT_TYPES[c] == _DBL]
 STRING_FLIGHT_COLUMNS = [c for c in FLIGHT_COLUMNS if FLIGHT_TYPES[c] == _STR]

@@ -10,20 +10,26 @@ SNAPSHOT_PREFIX = "v="
 
 
 def publish_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                        sort_by: Sequence[Column]) -> None:
+                        sort_by: Sequence[Column], fmt: str = "parquet",
+                        options: dict[str, str] | None = None, writers: int | None = None) -> None:
     """Write a lookup table partitioned by its key and sorted by score in each file.
 
     Rows are shuffled by the partition key so each key lands in one file, over
-    as many writer tasks as the cluster has cores (a table of small keys would
-    otherwise be coalesced into one task writing every folder in turn), and
-    the write replaces only the partitions present in ``df`` (dynamic partition
-    overwrite): reloading a key replaces its rows and never adds to them, while
-    other keys stay as they are.
+    ``writers`` tasks, as many as the session has shuffle partitions by default
+    (a table of small keys would otherwise be coalesced into one task writing
+    every folder in turn).  The write replaces only the partitions present in
+    ``df``; other keys stay as they are.  ``fmt`` and ``options`` choose another
+    store than Parquet files.
     """
-    writers = df.sparkSession.sparkContext.defaultParallelism
-    (df.repartition(writers, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    tasks = writers or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+     .write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
+     .options(**(options or {})).partitionBy(*partition_by).save(path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder)
 
 
 def lookup_key_rows(spark: SparkSession, table_path: str, key_column: str, key: str,

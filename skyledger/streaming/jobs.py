@@ -10,11 +10,14 @@ and readers always take the newest complete version.
 
 from __future__ import annotations
 
+import argparse
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.config import build_session
 from skyledger.functions.flights import flight_date
 from skyledger.operators import delays, scores, traffic, trips
 from skyledger.schema import PARSED_FLIGHT_SCHEMA
@@ -233,3 +236,32 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
     _run(legs, checkpoint, "update", merge, trigger, timeout, idle_seconds, partitions)
     return results.read(TRIPS).select("origin", "via", "dest", "total_delay", "year",
                                             "month", "day_of_month")
+
+
+JOBS = {job.__name__: job for job in (
+    stream_parsed_flights, stream_airport_traffic, stream_top_airports_leaderboard,
+    stream_airport_traffic_table, stream_top_carriers, stream_top_carriers_by_airport,
+    stream_top_destinations_by_airport, stream_top_carriers_by_route, stream_best_trips)}
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="python -m skyledger.streaming.jobs")
+    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("--source", default="", help="folder of feed files; not used with kafka")
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--format", default="parquet", help="parquet, or kafka for a topic")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the source")
+    parser.add_argument("--trigger", help="such as '1 second'; without it, stop when all is read")
+    parser.add_argument("--max-per-trigger", type=int)
+    parser.add_argument("--timeout", type=float, help="seconds after which to stop")
+    parser.add_argument("--idle", type=float, help="seconds without work after which to stop")
+    args = parser.parse_args(argv)
+    JOBS[args.job](build_session(args.job), args.source, args.output, args.checkpoint, fmt=args.format,
+                   options=dict(o.split("=", 1) for o in args.option), max_files=args.max_per_trigger,
+                   trigger=args.trigger, timeout=args.timeout, idle_seconds=args.idle).show(20, truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -98,17 +98,6 @@ def test_heavy_hitter_bounds(flights):
     assert not any(a in names for a, c in counts.items() if c < tenth - 0.002 * n)
 
 
-def test_heavy_hitters_with_small_capacity_keep_the_bound(spark):
-    # made-up skewed values: one item holds a third of all rows
-    values = ["hot"] * 3000 + [f"k{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "item string").repartition(4)
-    est = {r["item"]: r["est"] for r in sketches.heavy_hitters(df, "item", 50).collect()}
-    counts = Counter(values)
-    bound = len(values) / 51
-    assert est["hot"] >= counts["hot"] - bound
-    assert all(counts[k] - bound <= v <= counts[k] for k, v in est.items())
-
-
 def test_distinct_destinations_within_five_percent(flights):
     truth = defaultdict(set)
     for o, d in _operated(flights):
@@ -138,3 +127,13 @@ def test_classifier_beats_chance_on_held_out_year(spark, sf01):
     scored = models.late_arrival_classifier(flights)
     assert scored.where((F.col("late_probability") < 0) | (F.col("late_probability") > 1)).count() == 0
     assert models.area_under_roc(scored, "late_probability", F.col("arr_delay") >= 15) >= 0.6
+
+
+def test_regression_predicts_every_flight(spark, sf01):
+    flights = read_table(spark, sf01, "ontime")
+    scored = models.arrival_delay_regression(flights).toPandas()
+    assert len(scored) == flights.count() and scored["predicted_arr_delay"].notna().all()
+    known = scored[np.isfinite(scored["arr_delay"])]
+    before, after = known[known["year"] == 2007], known[known["year"] == 2008]
+    errors = (after["arr_delay"] - after["predicted_arr_delay"]) ** 2
+    assert errors.mean() < ((after["arr_delay"] - before["arr_delay"].mean()) ** 2).mean()

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.plans import batch, jobs
+from skyledger.plans import exports, jobs
+from skyledger.schema import CSV_HEADER, FLIGHT_COLUMNS
 from skyledger.sources import feed, tables
 from tests.compare import same_rows
 
@@ -84,4 +85,33 @@ def test_snapshot_upsert_is_idempotent(spark, sf001, tmp_path):
     result = spark.read.parquet(tables.latest_snapshot(spark, root))
     assert result.count() == result.select("airport").distinct().count()
     assert same_rows(result.select("airport", "movements"),
-                     batch.upsert_airport_traffic(spark, sf001))
+                     exports.upsert_airport_traffic(spark, sf001))
+
+
+def test_route_table_holds_route_carrier_and_mean(spark, feed_text, tmp_path):
+    out = str(tmp_path / "load")
+    ranked = jobs.carrier_scores_by_route_load(spark, feed_text, out)
+    table = spark.read.parquet(f"{out}/table")
+    assert set(table.columns) == {"route", "carrier", "mean_delay"} and table.count() == ranked.count()
+    lines = spark.read.text(f"{out}/ranked_totals")
+    assert lines.where(F.col("value").contains("->")).count() == lines.count() > 0
+
+
+def test_reloading_one_member_keeps_the_others(spark, tmp_path):
+    """Made-up score lines: the second load names one member of a key only."""
+    out, schema = str(tmp_path / "tables"), "line_id long, dialect string, line string"
+    first = [(1, "carrier_by_airport", "AAA\tX1_5,X2_3"), (2, "carrier_by_airport", "BBB\tX1_1")]
+    exports.load_score_exports(spark, spark.createDataFrame(first, schema), out)
+    exports.load_score_exports(spark, spark.createDataFrame([(9, "carrier_by_airport", "AAA\tX1_2")], schema), out)
+    table = spark.read.parquet(f"{out}/carrier_by_airport")
+    assert {(r["key"], r["member"], r["score"], r["rank"]) for r in table.collect()} == {
+        ("AAA", "X1", 2.0, 1), ("AAA", "X2", 3.0, 2), ("BBB", "X1", 1.0, 1)}
+
+
+def test_published_flights_read_back(spark, tmp_path):
+    """A made-up flight whose carrier is missing still has all its fields in place."""
+    values = {"year": "2008", "month": "1", "day_of_month": "3", "day_of_week": "4", "origin": "AAA", "dest": "BBB"}
+    (tmp_path / "in.csv").write_text(CSV_HEADER + "\n" + ",".join(values.get(c, "NA") for c in FLIGHT_COLUMNS) + "\n")
+    [line] = jobs.publish_flights(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).collect()
+    fields = line["value"].split(",")
+    assert len(fields) == len(FLIGHT_COLUMNS) and fields[FLIGHT_COLUMNS.index("origin")] == "AAA"

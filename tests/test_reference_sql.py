@@ -24,8 +24,3 @@ def test_small_scale(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_odd_rows(spark, odd, name):
     assert_same_rows(_query(name)(spark, odd), odd, reference_sql(name))
-
-
-def test_upsert_without_snapshots_matches(spark, sf001):
-    assert_same_rows(batch.upsert_airport_traffic(spark, sf001), sf001,
-                     reference_sql("upsert_airport_traffic"))
