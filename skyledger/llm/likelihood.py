@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.lattice import PieceTable
 from skyledger.llm.storage import stored
 
 HASH_SEED = 42
@@ -29,7 +30,8 @@ HASH_SEED = 42
 WORDS_AT_ONCE = 400_000
 #: What every piece is given beside its expected count.
 PRIOR = 0.01
-END = "end"
+#: Words whose ways are summed up side by side.
+LATTICE_WORDS = 50_000
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -52,31 +54,6 @@ def vocabulary_scores(path: str) -> dict[bytes, float]:
     return {p: math.log(w / total) for p, w in usable.items()}
 
 
-def forward(word: bytes, scores: dict[bytes, float], longest: int) -> list[float]:
-    """``sums[j]``: log probability of all ways to build the first j bytes."""
-    sums = [0.0]
-    for end in range(1, len(word) + 1):
-        ways = [sums[start] + score for start in range(max(0, end - longest), end)
-                if (score := scores.get(word[start:end])) is not None]
-        most = max(ways, default=-math.inf)
-        sums.append(most + math.log(sum([math.exp(way - most) for way in ways])) if most > -math.inf else most)
-    return sums
-
-
-def expected_pieces(word: bytes, scores: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, float]]:
-    """How often each piece is used, on average over all ways to build ``word``."""
-    before = forward(word, scores, longest)
-    after = [-math.inf] * len(word) + [0.0]
-    for start in range(len(word) - 1, -1, -1):
-        ways = [(word[start:end], score + after[end]) for end in range(start + 1, min(len(word), start + longest) + 1)
-                if (score := scores.get(word[start:end])) is not None]
-        most = max((way for _, way in ways), default=-math.inf)
-        if most > -math.inf:
-            after[start] = most + math.log(sum([math.exp(way - most) for _, way in ways]))
-            for piece, way in ways:
-                yield piece, math.exp(before[start] + way - before[-1])
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)``: every word of ``docs (text, held_out)`` and how often it
     comes in documents that are not held out."""
@@ -95,44 +72,54 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def learn_scores(words: DataFrame, n_ends: int, vocabulary: str, rounds: int) -> dict[bytes | str, float]:
-    """Piece scores fitted to all counted words by expectation maximization,
-    from the vocabulary's own scores; the key ``END`` scores a text's end."""
-    spark = words.sparkSession
-    scores: dict = vocabulary_scores(vocabulary)
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words with their leading space and their counts, many at a time."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LATTICE_WORDS:
+            whole, held = pd.concat(held), []
+            yield [b" " + w for w in whole["word"]], whole["n"].to_numpy(float)
+    if held:
+        whole = pd.concat(held)
+        yield [b" " + w for w in whole["word"]], whole["n"].to_numpy(float)
+
+
+def learn_scores(words: DataFrame, n_ends: int, vocabulary: str, rounds: int) -> tuple[dict[bytes, float], float]:
+    """Piece scores fitted to all counted words by expectation maximization, from
+    the vocabulary's own scores; and the score of a text's end."""
+    scores = vocabulary_scores(vocabulary)
+    total = 0.0
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast(scores)
+        shared = words.sparkSession.sparkContext.broadcast(scores)
 
         def expect(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            scores = shared.value
-            longest, used = max(map(len, scores)), defaultdict(float)
-            for batch in batches:
-                for word, n in zip(batch["word"], batch["n"]):
-                    for piece, times in expected_pieces(b" " + word, scores, longest):
-                        used[piece] += n * times
-            yield pd.DataFrame({"piece": used.keys(), "times": used.values()})
-
-        found = (words.where("n > 0").mapInPandas(expect, "piece binary, times double")
-                 .groupBy("piece").agg(F.sum("times").alias("times")).collect())
-        times = dict.fromkeys((p for p in scores if p != END), PRIOR)
-        for row in found:
-            times[bytes(row["piece"])] += row["times"]
-        total = math.log(sum(times.values()) + n_ends + PRIOR)
-        scores = {piece: math.log(n) - total for piece, n in times.items()}
-    return scores | {END: math.log(n_ends + PRIOR) - total}
-
-
-def score_words(words: DataFrame, scores: dict[bytes | str, float]) -> DataFrame:
-    """``words`` with ``score``, the log10 probability of each."""
-    shared = words.sparkSession.sparkContext.broadcast({p: s for p, s in scores.items() if p != END})
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        longest = max(map(len, shared.value))
-        for batch in batches:
-            yield pd.Series([forward(b" " + w, shared.value, longest)[-1] / math.log(10) for w in batch], dtype=float)
+            table = PieceTable(shared.value)
+            used = np.zeros(len(table.pieces))
+            for some, times in _blocks(batches):
+                table.log_chances(some, times, used)
+            yield pd.DataFrame({"piece": np.flatnonzero(used), "times": used[used > 0]})
+
+        times = np.full(len(scores), PRIOR)
+        for row in (words.where("n > 0").mapInPandas(expect, "piece int, times double")
+                    .groupBy("piece").agg(F.sum("times").alias("times")).collect()):
+            times[row["piece"]] += row["times"]
+        total = math.log(times.sum() + n_ends + PRIOR)
+        scores = dict(zip(scores, (np.log(times) - total).tolist()))
+    return scores, math.log(n_ends + PRIOR) - total
+
+
+def score_words(words: DataFrame, scores: dict[bytes, float]) -> DataFrame:
+    """``(word, n, score)`` with the log10 probability of each word."""
+    shared = words.sparkSession.sparkContext.broadcast(scores)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = PieceTable(shared.value)
+        for some, times in _blocks(batches):
+            yield pd.DataFrame({"word": [w[1:] for w in some], "n": times.astype(np.int64),
+                                "score": table.log_chances(some) / math.log(10)})
 
-    return words.withColumn("score", score("word"))
+    return words.mapInPandas(score, "word binary, n long, score double")
 
 
 def score_documents(docs: DataFrame, vocabulary: str, rounds: int = 2, frequent_share: float = 5e-6) -> DataFrame:
@@ -153,11 +140,11 @@ def score_documents(docs: DataFrame, vocabulary: str, rounds: int = 2, frequent_
     n_ends = docs.where("not held_out").count()
     totals = counted.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     train_tokens, distinct = (totals[0] or 0) + n_ends, totals[1] + (n_ends > 0)
-    scores = learn_scores(counted, n_ends, vocabulary, rounds)
+    scores, end_score = learn_scores(counted, n_ends, vocabulary, rounds)
     words = stored(score_words(counted, scores), "scored-words")
     often = words.where(F.col("n") >= max(1.0, frequent_share * train_tokens)).toPandas()
     frequent = spark.sparkContext.broadcast(dict(zip(map(bytes, often["word"]), zip(np.log10(often["n"] + 1.0), often["score"]))))
-    end = (math.log10(n_ends + 1), scores[END] / math.log(10))
+    end = (math.log10(n_ends + 1), end_score / math.log(10))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = frequent.value

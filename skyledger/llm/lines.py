@@ -64,17 +64,29 @@ def _marks(tables: DataFrame) -> DataFrame:
 
 
 def fingerprints(marked: DataFrame, window: int) -> DataFrame:
-    """``(hash, doc, at)``: the least mark of every ``window`` neighbouring
-    lines, at its first place in the document only."""
-    first_places = F.transform(
-        F.filter("equal", lambda x, j: ~F.coalesce(F.get("equal", j - 1)["mark"] == x["mark"], F.lit(False))),
-        lambda x: x["at"])
-    places = marked.select("doc", "marks", F.explode(
-        F.when(F.col("equal").isNull(), F.sequence(F.lit(0), F.size("marks") - 1)).otherwise(first_places)).alias("at"))
+    """``(hash, doc, at, step)`` of two kinds: the least mark of every ``window``
+    neighbouring lines, at its first place in the document only; and, with a
+    ``step`` instead of a hash, how far apart equal marks of a document are."""
+    def previous(j: Column) -> Column:
+        return F.get("equal", j - 1)
+
+    def entry(at: Column, step: Column) -> Column:
+        return F.struct(at.cast("int").alias("at"), step.cast("int").alias("step"))
+
+    nothing = F.lit(None)
+    first_places = F.filter("equal", lambda x, j: ~F.coalesce(previous(j)["mark"] == x["mark"], F.lit(False)))
+    steps = F.array_distinct(F.filter(
+        F.transform("equal", lambda x, j: F.when(previous(j)["mark"] == x["mark"], x["at"] - previous(j)["at"])),
+        lambda step: step.isNotNull()))
+    entries = F.when(F.col("equal").isNull(), F.transform("marks", lambda _, i: entry(i, nothing))).otherwise(
+        F.concat(F.transform(first_places, lambda x: entry(x["at"], nothing)),
+                 F.transform(steps, lambda step: entry(nothing, step))))
+    places = marked.select("doc", "marks", F.inline(entries))
     own = F.get("marks", F.col("at"))
     least_from = [reduce(Column.__and__, [F.coalesce(own <= F.get("marks", F.col("at") + k), F.lit(True))
                                           for k in range(start, start + window) if k]) for start in range(1 - window, 1)]
-    return places.where(own.isNotNull() & reduce(Column.__or__, least_from)).select(own.alias("hash"), "doc", "at")
+    return (places.where(F.col("step").isNotNull() | (own.isNotNull() & reduce(Column.__or__, least_from)))
+            .select(own.alias("hash"), "doc", "at", "step"))
 
 
 def matches(marked: DataFrame, window: int) -> DataFrame:
@@ -86,14 +98,12 @@ def matches(marked: DataFrame, window: int) -> DataFrame:
     matches, and a text that repeats itself gives few shifts.
     """
     found = stored(fingerprints(marked, window), "fingerprints")
-    first = (found.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("docs"))
+    places = found.where("step is null").drop("step")
+    first = (places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("docs"))
              .where("docs > 1").select("hash", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at")))
-    across = found.join(first, "hash").where("doc > other").select("doc", "other", (F.col("at") - F.col("other_at")).alias("shift"))
-    steps = F.transform("equal", lambda x, j: F.when(F.get("equal", j - 1)["mark"] == x["mark"],
-                                                     x["at"] - F.get("equal", j - 1)["at"]))
-    within = (marked.where("equal is not null").select("doc", F.col("doc").alias("other"),
-                                                       F.explode(F.array_distinct(steps)).alias("shift"))
-              .where("shift is not null"))
+    across = (places.join(first, "hash").where("doc > other")
+              .select("doc", "other", (F.col("at") - F.col("other_at")).alias("shift")))
+    within = found.where("step is not null").select("doc", F.col("doc").alias("other"), F.col("step").alias("shift"))
     return across.unionByName(within).distinct()
 
 

@@ -7,9 +7,10 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from skyledger.llm import likelihood
+from skyledger.llm import lattice, likelihood
 
 
 @pytest.fixture(scope="module")
@@ -32,15 +33,33 @@ def test_recursion_adds_up_all_ways():
     for word in (b"a", b"abcab", b"aaaaabc", b"cabcabcaab"):
         chances = [(way, math.exp(sum(scores[p] for p in way))) for way in ways(word, scores)]
         total = sum(p for _, p in chances)
-        assert math.isclose(math.exp(likelihood.forward(word, scores, 3)[-1]), total, rel_tol=1e-9)
+        assert math.isclose(math.exp(lattice.forward(word, scores, 3)[-1]), total, rel_tol=1e-9)
         expected, got = Counter(), Counter()
         for way, chance in chances:
             for piece in way:
                 expected[piece] += chance / total
-        for piece, times in likelihood.expected_pieces(word, scores, 3):
+        for piece, times in lattice.expected_pieces(word, scores, 3):
             got[piece] += times
         assert all(math.isclose(expected[p], got[p], abs_tol=1e-9) for p in pieces)
-    assert likelihood.forward(b"axa", scores, 3)[-1] == -math.inf
+    assert lattice.forward(b"axa", scores, 3)[-1] == -math.inf
+
+
+def test_words_side_by_side_match_single_words():
+    rng = random.Random(9)
+    pieces = {bytes(rng.choices(b"abcd", k=rng.randrange(1, 6))): 0.0 for _ in range(200)} | {b"a": 0, b"b": 0, b"c": 0}
+    scores = {p: math.log(rng.random() / 100) for p in pieces}
+    table = lattice.PieceTable(scores)
+    words = [bytes(rng.choices(b"abcx" if i % 9 == 0 else b"abc", k=rng.choice([1, 7, 12, 60]))) for i in range(300)]
+    times, used = np.arange(300.0), np.zeros(len(scores))
+    possible = [i for i, w in enumerate(words) if b"x" not in w]
+    got = table.log_chances([words[i] for i in possible], times[possible], used)
+    assert np.allclose(got, [lattice.forward(words[i], scores, 5)[-1] for i in possible])
+    expected = Counter()
+    for i in possible:
+        for piece, share in lattice.expected_pieces(words[i], scores, 5):
+            expected[piece] += times[i] * share
+    assert np.allclose(used, [expected[p] for p in scores])
+    assert np.isneginf(table.log_chances([b"axa"]))
 
 
 @pytest.mark.parametrize("frequent_share", [1e-9, 0.01, 2.0])
