@@ -58,8 +58,9 @@ def _marks(tables: DataFrame) -> DataFrame:
         return taken
 
     marked = tables.select("doc", F.transform("lines", lambda _, i: mark(i)).alias("marks"))
+    given = F.array_compact("marks")
     return marked.select("doc", "marks", F.when(
-        F.size(F.array_distinct("marks")) < F.size("marks"),
+        F.size(F.array_distinct(given)) < F.size(given),
         F.sort_array(F.transform("marks", lambda m, i: F.struct(m.alias("mark"), i.alias("at"))))).alias("equal"))
 
 
