@@ -14,8 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 1: the word counts, 0: any word will do.
-MASKS = ("110100111", "1011101001")
+#: 1: the word counts, 0: any word will do.  Wherever three of 12 or 13 words or
+#: two of 9 to 11 are changed, one of the masks fits between the changes.
+MASKS = ("110111", "110001011", "11101001", "101100101", "100011011")
+#: Items of fewer words are not compared under the masks.
+LEAST_WORDS = 9
 #: Seeds of benchmark items that are sent to every task at once; a larger
 #: benchmark is searched for in several blocks.
 SEEDS_PER_BLOCK = 1_000_000
@@ -30,21 +33,21 @@ def word_hashes(rows: DataFrame, id_column: str) -> DataFrame:
     return words.select(id_column, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
 
 
-def _seeds(at: Column) -> Column:
+def _seeds(at: Column, masks: tuple[str, ...]) -> Column:
     """The seeds of the span that starts at word ``at``, one for each mask; null
     where the text ends too soon."""
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         counted = [F.get("hashes", at + i) for i, c in enumerate(mask) if c == "1"]
-        return F.when(at + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(number), *counted))
-    return F.array(*[seed(number, mask) for number, mask in enumerate(MASKS)])
+        return F.when(at + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(mask), *counted))
+    return F.array(*[seed(mask) for mask in masks])
 
 
-def seeds(texts: DataFrame) -> DataFrame:
+def seeds(texts: DataFrame, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """``texts`` with a row for every seed and its place ``at``."""
-    shortest = min(map(len, MASKS))
+    shortest = min(map(len, masks))
     places = texts.select("*", F.explode(F.when(
         F.size("hashes") >= shortest, F.sequence(F.lit(0), F.size("hashes") - shortest))).alias("at"))
-    return places.select("*", F.explode(_seeds(F.col("at"))).alias("seed")).where("seed is not null")
+    return places.select("*", F.explode(_seeds(F.col("at"), masks)).alias("seed")).where("seed is not null")
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap_words: int = 13,
@@ -52,13 +55,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap_words
     """``(doc_id, item_id, at, n_equal, n_compared)``: where ``docs (doc_id,
     text)`` hold text of ``benchmark (item_id, text)``.
 
-    Around each meeting of seeds, ``overlap_words`` words (a shorter item: all
-    of it) are compared at the place that fits both texts; a share of
-    ``min_equal`` of them must be equal, place by place.  One row per document
-    and item, for its best overlap.  Items shorter than the shortest mask
-    and null texts match nothing; repeated rows count once.
+    Around each meeting of seeds, every run of ``overlap_words`` words (a shorter
+    item: all of it) that holds the seed is compared; a share of ``min_equal`` of
+    them must be equal, place by place.  One row per document and item, for its
+    best overlap.  Items of under ``LEAST_WORDS`` words match nothing, nor do
+    null texts; repeated rows count once.
     """
-    items = seeds(word_hashes(benchmark, "item_id").distinct())
+    items = seeds(word_hashes(benchmark, "item_id").distinct().where(F.size("hashes") >= LEAST_WORDS))
     blocks = max(1, -(-items.count() // seeds_per_block))
     places = seeds(word_hashes(docs, "doc_id"))
     found = [_overlaps(places, items.where(F.pmod(F.xxhash64("item_id", "at"), F.lit(blocks)) == block),
@@ -72,19 +75,27 @@ def _overlaps(places: DataFrame, items: DataFrame, overlap_words: int, min_equal
     block = F.broadcast(items.select("item_id", "seed", F.col("at").alias("item_at"),
                                      F.col("hashes").alias("item_hashes")))
     met = places.join(block, "seed")
-    # The overlap starts up to half its length before the seed, but no earlier
-    # than either text and late enough to fit into the item.
+    # The overlap starts at the seed or before it, but no earlier than either
+    # text and late enough to fit into both.
     length = F.least(F.lit(overlap_words), F.size("item_hashes"), F.size("hashes"))
-    back = F.least(F.greatest(F.lit((overlap_words - min(map(len, MASKS))) // 2),
-                              F.col("item_at") + length - F.size("item_hashes"),
-                              F.col("at") + length - F.size("hashes")), "item_at", "at")
-    equal = F.aggregate(
-        F.zip_with(F.slice("hashes", F.col("at") - back + 1, length),
-                   F.slice("item_hashes", F.col("item_at") - back + 1, length),
-                   lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0))),
-        F.lit(0), lambda n, e: n + e)
+    most = F.least(length - min(map(len, MASKS)), "item_at", "at")
+    least = F.least(most, F.greatest(F.lit(0), F.col("item_at") + length - F.size("item_hashes"),
+                                     F.col("at") + length - F.size("hashes")))
+    equal = F.zip_with(F.slice("hashes", F.col("at") - most + 1, length + most - least),
+                       F.slice("item_hashes", F.col("item_at") - most + 1, length + most - least),
+                       lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     # The comparison sits in a generator so that it stays above the join: as a
     # join condition it would copy a text's hashes for each of its seeds.
     compared = met.select("doc_id", "item_id", F.inline(F.array(F.struct(
-        (F.col("at") - back).alias("at"), length.alias("n_compared"), equal.alias("n_equal")))))
-    return compared.where(F.col("n_equal") >= min_equal * F.col("n_compared"))
+        (F.col("at") - most).alias("first"), (most - least).alias("more"), length.alias("n_compared"),
+        equal.alias("equal")))))
+
+    def total(flags: Column) -> Column:
+        return F.aggregate(flags, F.lit(0), lambda n, e: n + e)
+
+    enough = min_equal * F.col("n_compared")
+    best = F.array_max(F.transform(F.sequence(F.lit(0), "more"), lambda i: F.struct(
+        total(F.slice("equal", i + 1, F.col("n_compared"))).alias("n_equal"), (-i).alias("before"))))
+    return (compared.where(total(F.col("equal")) >= enough).withColumn("best", best)
+            .select("doc_id", "item_id", (F.col("first") - F.col("best.before")).alias("at"), "n_compared",
+                    F.col("best.n_equal").alias("n_equal")).where(F.col("n_equal") >= enough))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -40,6 +41,31 @@ def test_changed_words_are_tolerated(spark, seeds_per_block):
     assert all(r.n_equal >= 0.75 * r.n_compared for r in got)
 
 
+@pytest.mark.parametrize("n, changes", [(13, 3), (12, 3), (9, 2)])
+def test_changes_at_any_places_are_tolerated(spark, n, changes):
+    """Every choice of changed words in an overlap, inside a longer item or not."""
+    rng = random.Random(9)
+    item = words(rng, n if n < 13 else 40)
+    docs = []
+    for number, places in enumerate(itertools.combinations(range(n), changes)):
+        start = number % (len(item) - n + 1)
+        passage = ["changed" if i in places else w for i, w in enumerate(item[start:start + n])]
+        docs.append((number, " ".join(words(rng, 20) + passage + words(rng, 20)), "", ""))
+    got = contamination.find_benchmark_passages(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, " ".join(item), "")], ITEMS)).collect()
+    assert {r.doc_id for r in got} == {d[0] for d in docs}
+    assert all(r.n_equal == n - changes and r.n_compared == n for r in got)
+
+
+def test_every_fourth_word_changed(spark):
+    rng = random.Random(10)
+    item = words(rng, 60)
+    docs = [(k, " ".join("changed" if i % 4 == k else w for i, w in enumerate(item)), "", "") for k in range(4)]
+    got = contamination.find_benchmark_passages(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, " ".join(item), "")], ITEMS)).collect()
+    assert {r.doc_id for r in got} == {0, 1, 2, 3}
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text, "", ""), (1, text, "", ""), (2, None, "", ""), (3, "", "", ""),
