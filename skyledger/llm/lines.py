@@ -1,104 +1,91 @@
-"""Removal of passages that repeat earlier text, by winnowing over line hashes.
-
-A *line* here ends at a line break or at punctuation before a space, since a
-copied passage often starts in the middle of a written line.  In every window
-of neighbouring lines the one with the least hash is a fingerprint, so two
-documents that share a long enough run of lines share a fingerprint.  Each
-fingerprint is compared with its first holder only; from there the match grows
-both ways, line by line, and later copies of a long run are deleted.
+"""Removal of passages that repeat earlier text, by winnowing over word hashes.
+
+Of every few neighbouring places in a text, the one where the words from there
+on have the least hash is a fingerprint, so two documents that share a long
+enough run of words share a fingerprint.  A fingerprint covers as many words as
+a passage must have to be deleted.  So it is enough to compare it with its first
+holder; from there the match grows both ways, word by word.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.storage import stored
 
-LINE_END = r"(?<=\n|[.,;:!?] )"
 EDGES = " \t\r\n"
-#: A fingerprint covers at least so many words; a shorter line is taken together
-#: with the lines after it.  Phrases of fewer words are shared by chance.
-FINGERPRINT_WORDS = 12
-#: The low bits of a line's hash hold its number of words, up to this many.
-MOST_WORDS = 255
-
-
-def _lines() -> Column:
-    return F.split(F.coalesce("text", F.lit("")), LINE_END)
-
-
-def _words(line: Column) -> Column:
-    return line.bitwiseAND(MOST_WORDS)
-
-
-def line_tables(docs: DataFrame) -> DataFrame:
-    """``(doc, lines)``: the hash of every line of a document, edges trimmed."""
-    def hashed(line: Column) -> Column:
-        spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-        words = F.when(line == "", 0).otherwise(F.least(spaces + 1, F.lit(MOST_WORDS)))
-        return F.xxhash64(line).bitwiseAND(~MOST_WORDS).bitwiseOR(words.cast("long"))
-
-    trimmed = docs.where("doc_id is not null").select(
-        F.col("doc_id").alias("doc"), F.transform(_lines(), lambda x: F.btrim(x, F.lit(EDGES))).alias("lines"))
-    return trimmed.select("doc", F.transform("lines", hashed).alias("lines"))
+WORD_START = r"(?<=[ \t\r\n])(?=[^ \t\r\n])"
+#: A line ends at a line break or at punctuation before a space, since a copied
+#: passage often starts in the middle of a written line.
+LINE_END = r"\n|[.,;:!?] "
+#: A line of up to so many words is deleted as a whole or not at all; a longer
+#: one is cut where the repeated passage starts or ends.
+WHOLE_LINE_WORDS = 15
+
+
+def word_tables(docs: DataFrame) -> DataFrame:
+    """``(doc, words)``: the hash of every word of a document, without the space
+    around it.  White space before the first word counts as a word."""
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").alias("doc"),
+        F.split(F.rtrim(F.coalesce("text", F.lit("")), F.lit(EDGES)), f"[{EDGES}]+").alias("words"))
+    return texts.select("doc", F.transform("words", lambda w: F.hash(w)).alias("words"))
+
+
+def _spread(column: str, n: int, combine) -> list[Column]:
+    """Two steps that ``combine`` every ``n`` neighbours of an array: first
+    about the root of ``n`` at a time, then those results."""
+    part = isqrt(n)
+    def step(offsets: list[int]) -> Column:
+        return F.transform(column, lambda _, i: combine(*[F.get(column, i + k) for k in offsets]))
+    return [step([*range(part)]), step([*range(0, n - part, part), n - part])]
+
+
+def fingerprints(tables: DataFrame, min_words: int, window: int) -> DataFrame:
+    """``(hash, doc, at, step)`` of two kinds: the least hash of ``min_words``
+    words among every ``window`` neighbouring places, at its first place in the
+    document only; and, with a ``step`` instead of a hash, how far apart equal
+    fingerprints of a document are."""
+    def combined(df: DataFrame, name: str, n: int, combine) -> DataFrame:
+        for step in _spread(name, n, combine):
+            df = df.withColumn(name, step)
+        return df
+
+    long_enough = tables.where(F.size("words") >= min_words)
+    hashed = combined(long_enough.withColumnRenamed("words", "marks"), "marks", min_words, F.xxhash64).select(
+        "doc", F.slice("marks", 1, F.size("marks") - (min_words - 1)).alias("marks"))
+    # A text with fewer places than a window is one window.
+    least = F.transform("marks", lambda _, i: F.array_min(F.array(*[F.get("marks", i + k) for k in range(window)])))
+    windows = hashed.select("doc", "marks", F.slice(least, 1, F.greatest(
+        F.lit(1), F.size("marks") - (window - 1))).alias("least"))
+    # A place is chosen if its hash is the least of a window that holds it.
+    chosen = windows.select("doc", F.sort_array(F.filter(
+        F.transform("marks", lambda m, i: F.when(
+            F.exists(F.array(*[F.get("least", F.when(i >= k, i - k)) for k in range(window)]), lambda x: x == m),
+            F.struct(m.alias("hash"), i.alias("at")))), lambda x: x.isNotNull())).alias("chosen"))
 
+    def previous(j: Column) -> Column:
+        return F.get("chosen", F.when(j > 0, j - 1))
 
-def _marks(tables: DataFrame) -> DataFrame:
-    """``(doc, marks, equal)``: for every line the hash of at least
-    ``FINGERPRINT_WORDS`` words from its start on; null near the text's end.
-    ``equal`` holds the marks with their places, in order, if any two are equal."""
-    def mark(i: Column) -> Column:
-        taken, words = F.when(F.lit(False), F.lit(0).cast("long")), F.lit(0)
-        for n in range(1, FINGERPRINT_WORDS + 1):
-            words = words + _words(F.get("lines", i + (n - 1)))
-            taken = taken.when(words >= FINGERPRINT_WORDS, F.xxhash64(*[F.get("lines", i + k) for k in range(n)]))
-        return taken
-
-    marked = tables.select("doc", F.transform("lines", lambda _, i: mark(i)).alias("marks"))
-    given = F.array_compact("marks")
-    return marked.select("doc", "marks", F.when(
-        F.size(F.array_distinct(given)) < F.size(given),
-        F.sort_array(F.transform("marks", lambda m, i: F.struct(m.alias("mark"), i.alias("at"))))).alias("equal"))
+    entries = F.transform("chosen", lambda x, j: F.struct(
+        F.when(~F.coalesce(previous(j)["hash"] == x["hash"], F.lit(False)), x["hash"]).alias("hash"),
+        x["at"].alias("at"),
+        F.when(previous(j)["hash"] == x["hash"], x["at"] - previous(j)["at"]).alias("step")))
+    return chosen.select("doc", F.inline(entries)).select("hash", "doc", "at", "step")
 
 
-def fingerprints(marked: DataFrame, window: int) -> DataFrame:
-    """``(hash, doc, at, step)`` of two kinds: the least mark of every ``window``
-    neighbouring lines, at its first place in the document only; and, with a
-    ``step`` instead of a hash, how far apart equal marks of a document are."""
-    def previous(j: Column) -> Column:
-        return F.get("equal", j - 1)
-
-    def entry(at: Column, step: Column) -> Column:
-        return F.struct(at.cast("int").alias("at"), step.cast("int").alias("step"))
-
-    nothing = F.lit(None)
-    first_places = F.filter("equal", lambda x, j: ~F.coalesce(previous(j)["mark"] == x["mark"], F.lit(False)))
-    steps = F.array_distinct(F.filter(
-        F.transform("equal", lambda x, j: F.when(previous(j)["mark"] == x["mark"], x["at"] - previous(j)["at"])),
-        lambda step: step.isNotNull()))
-    entries = F.when(F.col("equal").isNull(), F.transform("marks", lambda _, i: entry(i, nothing))).otherwise(
-        F.concat(F.transform(first_places, lambda x: entry(x["at"], nothing)),
-                 F.transform(steps, lambda step: entry(nothing, step))))
-    places = marked.select("doc", "marks", F.inline(entries))
-    own = F.get("marks", F.col("at"))
-    least_from = [reduce(Column.__and__, [F.coalesce(own <= F.get("marks", F.col("at") + k), F.lit(True))
-                                          for k in range(start, start + window) if k]) for start in range(1 - window, 1)]
-    return (places.where(F.col("step").isNotNull() | (own.isNotNull() & reduce(Column.__or__, least_from)))
-            .select(own.alias("hash"), "doc", "at", "step"))
-
-
-def matches(marked: DataFrame, window: int) -> DataFrame:
-    """``(doc, other, shift)``: line ``i`` of ``doc`` equals line ``i - shift``
-    of ``other``, which comes earlier, for some fingerprint line.
+def matches(tables: DataFrame, min_words: int, window: int) -> DataFrame:
+    """``(doc, other, shift)``: word ``i`` of ``doc`` equals word ``i - shift``
+    of ``other``, which comes earlier, for some fingerprint.
 
     A fingerprint is compared with the first document that has it; within a
-    document equal marks are compared with the one before.  So n copies give n
+    document equal ones are compared with the one before.  So n copies give n
     matches, and a text that repeats itself gives few shifts.
     """
-    found = stored(fingerprints(marked, window), "fingerprints")
+    found = stored(fingerprints(tables, min_words, window), "fingerprints")
     places = found.where("step is null").drop("step")
     first = (places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("docs"))
              .where("docs > 1").select("hash", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at")))
@@ -109,40 +96,69 @@ def matches(marked: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_runs(tables: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc, start, end)``: runs of lines, ``end`` excluded, that repeat an
-    earlier run and have at least ``min_words`` words."""
-    others = tables.select(F.col("doc").alias("other"), F.col("lines").alias("other_lines"))
+    """``(doc, start, end)``: runs of at least ``min_words`` words, ``end``
+    excluded, that repeat an earlier run."""
+    others = tables.select(F.col("doc").alias("other"), F.col("words").alias("other_words"))
     aligned = pairs.join(tables, "doc").join(others, "other")
-    differs = F.filter(F.sequence(F.lit(-1), F.size("lines")),
-                       lambda i: F.coalesce(F.get("lines", i) != F.get("other_lines", i - F.col("shift")), F.lit(True)))
-    runs = aligned.select("doc", "lines", differs.alias("breaks")).select("doc", "lines", F.inline(F.filter(
+    differs = F.filter(F.sequence(F.lit(-1), F.size("words")), lambda i: F.coalesce(
+        F.get("words", i) != F.get("other_words", i - F.col("shift")), F.lit(True)))
+    return aligned.select("doc", differs.alias("breaks")).select("doc", F.inline(F.filter(
         F.transform("breaks", lambda b, i: F.struct((b + 1).alias("start"), F.get("breaks", i + 1).alias("end"))),
-        lambda run: run["end"] > run["start"])))
-    words = F.aggregate(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start")),
-                        F.lit(0).cast("long"), lambda n, line: n + _words(line))
-    return runs.where(words >= min_words).select("doc", "start", "end").distinct()
+        lambda run: run["end"] - run["start"] >= min_words))).distinct()
+
+
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """``(_doc, _runs)``: the runs of a document in order, those that touch made one."""
+    order = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = runs.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    joined = (parts.withColumn("part", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("doc", "part").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    return joined.groupBy(F.col("doc").alias("_doc")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_runs"))
+
+
+def _edge(at: Column, forward: bool) -> Column:
+    """Where to cut ``_words`` for a passage that starts (``forward``) or ends at
+    ``at``: there, or at the end or start of a short line around it."""
+    def line_starts(i: Column) -> Column:
+        return (i <= 0) | (i >= F.size("_words")) | F.get("_words", i - 1).rlike(LINE_END)
+
+    reach = F.lit(WHOLE_LINE_WORDS)
+    start = F.array_max(F.filter(F.sequence(F.greatest(F.lit(0), at - reach), at), line_starts))
+    end = F.array_min(F.filter(F.sequence(at, F.least(F.size("_words"), at + reach)), line_starts))
+    return F.when(end - start <= reach, end if forward else start).otherwise(at)
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 25, window: int = 3) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 25, window: int = 8) -> DataFrame:
     """``docs`` without the passages that repeat an earlier one.
 
     Takes ``doc_id`` and ``text`` and returns every row and column, with
-    ``text`` shortened and ``n_removed`` lines counted.  The document with the
-    least id keeps a passage; so does the first place within a text.  Runs of
-    under ``min_words`` words stay.  A run is found if it holds ``window``
-    neighbouring lines that begin a fingerprint.  A copy of a whole document
-    keeps its row, with an empty text.  Null and empty texts and rows without
-    an id stay as they are; repeated rows are one document.
+    ``text`` shortened and ``n_removed`` lines, whole or in part, counted.  The
+    document with the least id keeps a passage; so does the first place within a
+    text.  Runs of under ``min_words`` words stay.  Every run of ``min_words +
+    window - 1`` words is found, most shorter ones too.  Short lines that a
+    passage covers in part stay whole.  A copy of a whole document keeps its
+    row, with an empty text.  Null and empty texts and rows without an id stay
+    as they are; repeated rows are one document.
     """
-    tables = stored(line_tables(docs.select("doc_id", "text")), "lines")
-    runs = repeated_runs(tables, matches(_marks(tables), window), min_words)
-    dropped = runs.groupBy(F.col("doc").alias("_doc")).agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence(F.col("start"), F.col("end") - 1)))).alias("_dropped"))
+    tables = stored(word_tables(docs.select("doc_id", "text")), "words")
+    dropped = _joined_runs(repeated_runs(tables, matches(tables, min_words, window), min_words))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_removed")]
     joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left")
-    split = joined.select(*others, "text", "_dropped", F.when(F.col("_dropped").isNotNull(), _lines()).alias("_lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), ""))
-    return split.select(*others, text.alias("text"), F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_removed"))\
+    split = joined.select(*others, "text", "_runs", F.when(F.col("_runs").isNotNull(), F.split("text", WORD_START)).alias("_words"))
+    cut = split.select(*others, "text", "_words", F.transform("_runs", lambda run: F.struct(
+        _edge(run["start"], True).alias("start"), _edge(run["end"], False).alias("end"))).alias("_runs"))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice("_words", start + 1, F.greatest(F.lit(0), end - start)), "")
+
+    kept = F.concat(
+        F.array_join(F.transform("_runs", lambda run, j: part(
+            F.when(j > 0, F.get("_runs", j - 1)["end"]).otherwise(0), run["start"])), ""),
+        part(F.element_at("_runs", -1)["end"], F.size("_words")))
+    removed = F.aggregate("_runs", F.lit(0), lambda n, run: n + F.when(run["end"] > run["start"], F.size(
+        F.split(F.btrim(part(run["start"], run["end"]), F.lit(EDGES)), f"(?<={LINE_END})"))).otherwise(0))
+    return cut.select(*others, F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept).alias("text"),
+                      F.coalesce(removed, F.lit(0)).alias("n_removed"))\
         .select(*docs.columns, *[c for c in ["n_removed"] if c not in docs.columns])

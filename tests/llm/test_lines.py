@@ -78,3 +78,14 @@ def test_repeated_rows_and_empty_tables(spark):
     assert got.columns == ["doc_id", "text", "words", "n_removed"]
     assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, base), (1, base), (2, "")]
     assert cleaned(spark, []).count() == 0
+
+
+def test_a_passage_goes_though_its_sentences_are_quoted_singly_before(spark):
+    rng = random.Random(7)
+    quotes = [sentence(rng, 15) for _ in range(5)]
+    texts = [(i, sentence(rng, 20) + q + sentence(rng, 20)) for i, q in enumerate(quotes)]
+    texts += [(i, sentence(rng) + "".join(quotes) + sentence(rng)) for i in range(10, 14)]
+    before, after = dict(texts), {r.doc_id: r.text for r in cleaned(spark, texts).collect()}
+    assert all(after[i] == before[i] for i in [*range(5), 10])
+    for i in range(11, 14):
+        assert after[i] == before[i].replace("".join(quotes), "")
