@@ -89,3 +89,16 @@ def test_a_passage_goes_though_its_sentences_are_quoted_singly_before(spark):
     assert all(after[i] == before[i] for i in [*range(5), 10])
     for i in range(11, 14):
         assert after[i] == before[i].replace("".join(quotes), "")
+
+
+def test_passages_of_50_words_in_long_sentences(spark):
+    """They start and end in the middle of sentences of 60 and more words."""
+    rng = random.Random(8)
+    texts, expected = [], {}
+    for i in range(0, 200, 2):
+        passage = sentence(rng, 50).replace(".", "")
+        for doc in (i, i + 1):
+            start, end = sentence(rng, rng.randrange(20, 60)).replace(".", ""), sentence(rng, rng.randrange(20, 60))
+            texts.append((doc, start + passage + end))
+            expected[doc] = start + end if doc > i else start + passage + end
+    assert {r.doc_id: r.text for r in cleaned(spark, texts).collect()} == expected
