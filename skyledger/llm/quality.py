@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are chosen to keep good documents.
 
-Each rule rejects documents whose measure lies above a cutoff.  A labelled
-holdout sets the cutoffs, one per rule and stratum: the strictest for which an
-exact binomial bound shows that at most a given share of good documents is
-rejected.  The allowed error is divided over all rules and strata, so all
-bounds hold together.
+Each rule has a measure and a level that it tolerates.  What counts is how far a
+document exceeds a level at most, over all rules; it is rejected if that lies
+above a cutoff.  A labelled holdout sets the cutoffs, one per stratum: the
+strictest for which an exact binomial bound shows that at most a given share of
+good documents is rejected.  The allowed error is divided over the strata, so
+all bounds hold together.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ RULES = {
     "capitals": ("1000 * n_capitals div nullif(word_chars, 0)", 300),
     "word_length": ("1000 * word_chars div nullif(n_words, 0)", 8000),
 }
+#: The greatest measure as a multiple of its tolerated level; 1 if all are tolerated.
+EXCESS = f"greatest(1D, {', '.join(f'({measure}) / {tolerated}D' for measure, tolerated in RULES.values())})"
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -92,25 +95,21 @@ def allowed_rejections(n: Column, share: float, error: Column) -> Column:
 
 
 def cutoffs(good: DataFrame, max_false_rejection: float, error: float) -> DataFrame:
-    """``(stratum, rule, cutoff)`` from good documents with their measures.
+    """``(stratum, cutoff)`` from good documents with their measures.
 
-    The allowed share is divided over the rules, because a document is lost if
-    any of them rejects it.  A rule has no row in a stratum with too few good
-    documents to bound its error.  Levels are counted before they are ordered,
-    so a large stratum costs one row per level.
+    A stratum with too few good documents to bound its error has no row.  Levels
+    are counted before they are ordered, so a large stratum costs one row per
+    level.
     """
-    levels = good.select("stratum", F.explode(F.map_from_arrays(
-        F.array(*[F.lit(r) for r in RULES]), F.array(*[F.expr(m) for m, _ in RULES.values()])
-    )).alias("rule", "level")).groupBy("stratum", "rule", "level").count()
-    size = levels.groupBy("stratum", "rule").agg(F.sum("count").alias("n"))
-    tests = size.agg(F.count("*").alias("tests"))
-    allowed = size.join(F.broadcast(tests)).select(
-        "stratum", "rule", allowed_rejections(F.col("n"), max_false_rejection / len(RULES),
-                                              error / F.col("tests")).alias("allowed"))
+    levels = good.select("stratum", F.expr(EXCESS).alias("level")).groupBy("stratum", "level").count()
+    size = levels.groupBy("stratum").agg(F.sum("count").alias("n"))
+    strata = size.agg(F.count("*").alias("strata"))
+    allowed = size.join(F.broadcast(strata)).select(
+        "stratum", allowed_rejections(F.col("n"), max_false_rejection, error / F.col("strata")).alias("allowed"))
     above = levels.withColumn("above", F.expr(
-        "sum(count) over (partition by stratum, rule order by level desc) - count"))
-    return (above.join(allowed, ["stratum", "rule"]).where("above <= allowed")
-            .groupBy("stratum", "rule").agg(F.min("level").alias("cutoff")))
+        "sum(count) over (partition by stratum order by level desc) - count"))
+    return (above.join(allowed, "stratum").where("above <= allowed")
+            .groupBy("stratum").agg(F.min("level").alias("cutoff")))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05,
@@ -120,17 +119,16 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: fl
     Takes ``doc_id``, ``text``, ``lang`` (the stratum; null is a stratum of its
     own) and labels ``doc_id, quality`` (1: good; other labels are not used).
     Returns one row per input row: the counts of ``measures``, ``base_failed``
-    (under ten words, or over a fifth of them repeated) and ``kept``.  Where a
-    stratum has too few labels, only the base rules apply.
+    (under ten words, or over a fifth of them repeated), ``kept`` and
+    ``has_cutoff``: false where a stratum has too few labels, so that only the
+    base rules apply.
     """
     judged = stored(measures(docs).withColumn("base_failed", F.expr(
         "n_words < 10 or 100 * n_repeat_words > 20 * n_words")), "measures")
     good = judged.where("not base_failed").join(
         labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    limits = (cutoffs(good, max_false_rejection, error).groupBy("stratum")
-              .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
-    rejected = [F.expr(f"coalesce({measure} > {tolerated} and {measure} > cutoffs['{rule}'], false)")
-                for rule, (measure, tolerated) in RULES.items()]
-    return judged.join(limits, "stratum", "left").select(
+    limits = cutoffs(good, max_false_rejection, error)
+    return judged.join(F.broadcast(limits), "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.when(F.col("base_failed"), False).otherwise(~reduce(Column.__or__, rejected)).alias("kept"))
+        (~F.col("base_failed") & ~F.coalesce(F.expr(EXCESS) > F.col("cutoff"), F.lit(False))).alias("kept"),
+        F.col("cutoff").isNotNull().alias("has_cutoff"))

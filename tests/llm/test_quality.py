@@ -69,17 +69,21 @@ def test_cutoffs_reject_junk_and_keep_good_documents(spark):
     """Invented texts: some good ones hold a few symbols, junk is full of them."""
     rng = random.Random(2)
     docs, labels = [], []
-    for i in range(6000):
+    for i in range(6060):
         junk = i % 10 == 0
         words = [f"w{rng.randrange(10_000)}" + ("%%%" if junk or rng.random() < 0.02 else "") for _ in range(20)]
-        docs.append((i, " ".join(words), "aa" if i < 5800 else "bb", ""))
+        docs.append((i, " ".join(words), "aa" if i < 5800 else "bb" if i < 6000 else "cc", ""))
         labels.append((i, None if i % 3 == 0 else 0 if junk else 1, ""))
-    kept = {r.doc_id: r.kept for r in quality.quality_verdicts(
-        spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)).collect()}
+    got = quality.quality_verdicts(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)).collect()
+    kept = {r.doc_id: r.kept for r in got}
     good = [kept[i] for i in range(5800) if i % 10]
     assert sum(good) > 0.95 * len(good)
     assert not any(kept[i] for i in range(0, 5800, 10))
-    assert all(kept[i] for i in range(5800, 6000)), "too few labels to bound the error: no cutoff"
+    assert not any(kept[i] for i in range(5800, 6000, 10)), "120 good labels are enough for a cutoff"
+    assert sum(kept[i] for i in range(5800, 6000) if i % 10) > 0.95 * 180
+    assert all(kept[i] for i in range(6000, 6060)), "too few labels to bound the error: no cutoff"
+    assert all(r.has_cutoff == (r.doc_id < 6000) for r in got)
 
 
 def test_empty_tables(spark):
