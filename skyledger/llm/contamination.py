@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: 1: the word counts, 0: any word will do.  Wherever three of 12 or 13 words or
 #: two of 9 to 11 are changed, one of the masks fits between the changes.
 MASKS = ("110111", "110001011", "11101001", "101100101", "100011011")
-#: Items of fewer words are not compared under the masks.
+#: Items of fewer words are only found as exact copies.
 LEAST_WORDS = 9
 #: Seeds of benchmark items that are sent to every task at once; a larger
 #: benchmark is searched for in several blocks.
@@ -58,19 +58,35 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap_words
     Around each meeting of seeds, every run of ``overlap_words`` words (a shorter
     item: all of it) that holds the seed is compared; a share of ``min_equal`` of
     them must be equal, place by place.  One row per document and item, for its
-    best overlap.  Items of under ``LEAST_WORDS`` words match nothing, nor do
-    null texts; repeated rows count once.
+    best overlap.  Items of under ``LEAST_WORDS`` words match exact copies only;
+    null texts match nothing; repeated rows count once.
     """
-    items = seeds(word_hashes(benchmark, "item_id").distinct().where(F.size("hashes") >= LEAST_WORDS))
+    given = word_hashes(benchmark, "item_id").distinct()
+    items = seeds(given.where(F.size("hashes") >= LEAST_WORDS))
     blocks = max(1, -(-items.count() // seeds_per_block))
     places = seeds(word_hashes(docs, "doc_id"))
     found = [_overlaps(places, items.where(F.pmod(F.xxhash64("item_id", "at"), F.lit(blocks)) == block),
                        overlap_words, min_equal) for block in range(blocks)]
+    found += _short_copies(word_hashes(docs, "doc_id"), given.where(F.size("hashes").between(1, LEAST_WORDS - 1)))
     best = F.max(F.struct("n_equal", (-F.col("at")).alias("before"), "n_compared")).alias("best")
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.n_equal", "best.n_compared"))
 
 
+def _short_copies(texts: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """Exact copies of ``items``, by one hash of all their words; texts are only
+    searched for the lengths that occur."""
+    whole = items.select("item_id", F.size("hashes").alias("n"), F.xxhash64("hashes").alias("whole"))
+    lengths = [F.lit(row.n) for row in whole.select("n").distinct().collect()]
+    if not lengths:
+        return []
+    runs = texts.select("doc_id", "hashes", F.explode(F.array(*lengths)).alias("n")).where("size(hashes) >= n").select(
+        "doc_id", "n", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("hashes") - F.col("n") + 1),
+                                                lambda at: F.xxhash64(F.slice("hashes", at, F.col("n"))))).alias("at", "whole"))
+    return [runs.join(F.broadcast(whole), ["n", "whole"]).select(
+        "doc_id", "item_id", "at", F.col("n").alias("n_compared"), F.col("n").alias("n_equal"))]
+
+
 def _overlaps(places: DataFrame, items: DataFrame, overlap_words: int, min_equal: float) -> DataFrame:
     block = F.broadcast(items.select("item_id", "seed", F.col("at").alias("item_at"),
                                      F.col("hashes").alias("item_hashes")))

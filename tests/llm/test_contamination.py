@@ -66,6 +66,14 @@ def test_every_fourth_word_changed(spark):
     assert {r.doc_id for r in got} == {0, 1, 2, 3}
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    items = [(1, "Who wrote it?", ""), (2, "a b c d e f g h", ""), (3, "alone", ""), (4, "?", "")]
+    docs = [(1, "They asked: who wrote it", "", ""), (2, "who wrote that, a b c d e f g x", "", ""),
+            (3, "x a b c d e f g h alone", "", ""), (4, "who", "", "")]
+    got = contamination.find_benchmark_passages(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 3, 3), (3, 2, 1, 8, 8), (3, 3, 9, 1, 1)]
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text, "", ""), (1, text, "", ""), (2, None, "", ""), (3, "", "", ""),
