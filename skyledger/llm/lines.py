@@ -1,16 +1,15 @@
-"""Removal of passages that repeat earlier text, by winnowing over word hashes.
-
-Of every few neighbouring places in a text, the one where the words from there
-on have the least hash is a fingerprint, so two documents that share a long
-enough run of words share a fingerprint.  A fingerprint covers as many words as
-a passage must have to be deleted.  So it is enough to compare it with its first
-holder; from there the match grows both ways, word by word.
+"""Removal of passages that repeat earlier text, by winnowing over line hashes.
+
+A text is read as overlapping lines of a fixed number of words.  Of every few
+neighbouring places, the one whose word has the least hash starts a line, so
+equal words are cut into equal lines wherever they stand, and two documents that
+share a long enough run of words share a line.  Each line is hashed once and
+shuffled once.  A line that stood anywhere before is a repeat.  Repeated lines
+that touch make up a passage, which then grows both ways, word by word.
 """
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +17,12 @@ from skyledger.llm.storage import stored
 
 EDGES = " \t\r\n"
 WORD_START = r"(?<=[ \t\r\n])(?=[^ \t\r\n])"
-#: A line ends at a line break or at punctuation before a space, since a copied
-#: passage often starts in the middle of a written line.
+#: A written line ends at a line break or at punctuation before a space, since a
+#: copied passage often starts in the middle of one.
 LINE_END = r"\n|[.,;:!?] "
-#: A line of up to so many words is deleted as a whole or not at all; a longer
-#: one is cut where the repeated passage starts or ends.
-WHOLE_LINE_WORDS = 15
 
 
-def word_tables(docs: DataFrame) -> DataFrame:
+def _word_hashes(docs: DataFrame) -> DataFrame:
     """``(doc, words)``: the hash of every word of a document, without the space
     around it.  White space before the first word counts as a word."""
     texts = docs.where("doc_id is not null").select(
@@ -35,76 +31,81 @@ def word_tables(docs: DataFrame) -> DataFrame:
     return texts.select("doc", F.transform("words", lambda w: F.hash(w)).alias("words"))
 
 
-def _spread(column: str, n: int, combine) -> list[Column]:
-    """Two steps that ``combine`` every ``n`` neighbours of an array: first
-    about the root of ``n`` at a time, then those results."""
-    part = isqrt(n)
-    def step(offsets: list[int]) -> Column:
-        return F.transform(column, lambda _, i: combine(*[F.get(column, i + k) for k in offsets]))
-    return [step([*range(part)]), step([*range(0, n - part, part), n - part])]
-
-
-def fingerprints(tables: DataFrame, min_words: int, window: int) -> DataFrame:
-    """``(hash, doc, at, step)`` of two kinds: the least hash of ``min_words``
-    words among every ``window`` neighbouring places, at its first place in the
-    document only; and, with a ``step`` instead of a hash, how far apart equal
-    fingerprints of a document are."""
-    def combined(df: DataFrame, name: str, n: int, combine) -> DataFrame:
-        for step in _spread(name, n, combine):
-            df = df.withColumn(name, step)
-        return df
-
-    long_enough = tables.where(F.size("words") >= min_words)
-    hashed = combined(long_enough.withColumnRenamed("words", "marks"), "marks", min_words, F.xxhash64).select(
-        "doc", F.slice("marks", 1, F.size("marks") - (min_words - 1)).alias("marks"))
-    # A text with fewer places than a window is one window.
-    least = F.transform("marks", lambda _, i: F.array_min(F.array(*[F.get("marks", i + k) for k in range(window)])))
-    windows = hashed.select("doc", "marks", F.slice(least, 1, F.greatest(
-        F.lit(1), F.size("marks") - (window - 1))).alias("least"))
-    # A place is chosen if its hash is the least of a window that holds it.
-    chosen = windows.select("doc", F.sort_array(F.filter(
-        F.transform("marks", lambda m, i: F.when(
-            F.exists(F.array(*[F.get("least", F.when(i >= k, i - k)) for k in range(window)]), lambda x: x == m),
-            F.struct(m.alias("hash"), i.alias("at")))), lambda x: x.isNotNull())).alias("chosen"))
-
-    def previous(j: Column) -> Column:
-        return F.get("chosen", F.when(j > 0, j - 1))
-
-    entries = F.transform("chosen", lambda x, j: F.struct(
-        F.when(~F.coalesce(previous(j)["hash"] == x["hash"], F.lit(False)), x["hash"]).alias("hash"),
-        x["at"].alias("at"),
-        F.when(previous(j)["hash"] == x["hash"], x["at"] - previous(j)["at"]).alias("step")))
-    return chosen.select("doc", F.inline(entries)).select("hash", "doc", "at", "step")
-
-
-def matches(tables: DataFrame, min_words: int, window: int) -> DataFrame:
-    """``(doc, other, shift)``: word ``i`` of ``doc`` equals word ``i - shift``
-    of ``other``, which comes earlier, for some fingerprint.
-
-    A fingerprint is compared with the first document that has it; within a
-    document equal ones are compared with the one before.  So n copies give n
-    matches, and a text that repeats itself gives few shifts.
-    """
-    found = stored(fingerprints(tables, min_words, window), "fingerprints")
-    places = found.where("step is null").drop("step")
-    first = (places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("docs"))
-             .where("docs > 1").select("hash", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at")))
-    across = (places.join(first, "hash").where("doc > other")
-              .select("doc", "other", (F.col("at") - F.col("other_at")).alias("shift")))
-    within = found.where("step is not null").select("doc", F.col("doc").alias("other"), F.col("step").alias("shift"))
-    return across.unionByName(within).distinct()
-
-
-def repeated_runs(tables: DataFrame, pairs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc, start, end)``: runs of at least ``min_words`` words, ``end``
-    excluded, that repeat an earlier run."""
-    others = tables.select(F.col("doc").alias("other"), F.col("words").alias("other_words"))
-    aligned = pairs.join(tables, "doc").join(others, "other")
-    differs = F.filter(F.sequence(F.lit(-1), F.size("words")), lambda i: F.coalesce(
-        F.get("words", i) != F.get("other_words", i - F.col("shift")), F.lit(True)))
-    return aligned.select("doc", differs.alias("breaks")).select("doc", F.inline(F.filter(
-        F.transform("breaks", lambda b, i: F.struct((b + 1).alias("start"), F.get("breaks", i + 1).alias("end"))),
-        lambda run: run["end"] - run["start"] >= min_words))).distinct()
+def line_hashes(docs: DataFrame, min_words: int, window: int) -> DataFrame:
+    """``(hash, doc, at)``: the lines of ``min_words`` words that start where a
+    word has the least hash of ``window`` neighbouring places, the first on ties."""
+    marked = _word_hashes(docs).where(F.size("words") >= min_words).select("doc", "words", F.slice(
+        F.transform("words", lambda w, i: F.shiftleft(w.cast("long"), 32) + i),
+        1, F.size("words") - (min_words - 1)).alias("least"))
+    # Place and hash in one number: the least number of a window names its place.
+    # Windows grow by doubling.  A text with fewer places than a window is one.
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        marked = marked.withColumn("least", F.transform("least", lambda x, i: F.least(x, F.get("least", i + step))))
+        width += step
+    starts = marked.select("doc", "words", F.transform(
+        F.array_distinct(F.slice("least", 1, F.greatest(F.lit(1), F.size("least") - (window - 1)))),
+        lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("starts"))
+    return starts.select("doc", F.inline(F.transform("starts", lambda at: F.struct(
+        F.xxhash64(*[F.get("words", at + k) for k in range(min_words)]).alias("hash"), at.alias("at"))))
+    ).select("hash", "doc", "at")
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that stood anywhere before, with the place ``(other, other_at)``
+    where each stood first."""
+    order = Window.partitionBy("hash").orderBy("doc", "at")
+    return (lines.withColumn("other", F.first("doc").over(order)).withColumn("other_at", F.first("at").over(order))
+            .where("doc <> other or at <> other_at").drop("hash"))
+
+
+def passages(repeats: DataFrame, min_words: int) -> DataFrame:
+    """``(doc, start, end, edges)``: runs of repeated lines that touch, ``end``
+    excluded.  An edge ``(at, forward, other, other_at)`` names the place where
+    the text before the run's first line, or after its last, stood first."""
+    order = Window.partitionBy("doc").orderBy("at")
+    parts = (repeats.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True)))
+             .withColumn("part", F.count_if("new").over(order)))
+    line = F.struct("at", "other", "other_at")
+    runs = parts.groupBy("doc", "part").agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    end = F.col("last.at") + min_words
+    return runs.select("doc", F.col("first.at").alias("start"), end.alias("end"), F.array(
+        F.struct(F.col("first.at").alias("at"), F.lit(False).alias("forward"), "first.other", "first.other_at"),
+        F.struct(end.alias("at"), F.lit(True).alias("forward"), "last.other",
+                 (F.col("last.other_at") + min_words).alias("other_at"))).alias("edges"))
+
+
+def _next_words(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``(doc, at, forward, next)`` for every distinct place: the hashes of
+    ``reach`` words from there on, or before it, nearest first."""
+    wanted = places.distinct().groupBy("doc").agg(F.collect_list(F.struct("at", "forward")).alias("places"))
+    found = _word_hashes(docs).dropDuplicates(["doc"]).join(wanted, "doc")
+    return found.select("doc", F.inline(F.transform("places", lambda p: F.struct(
+        p["at"].alias("at"), p["forward"].alias("forward"), F.transform(
+            F.sequence(F.lit(0), F.lit(reach - 1)),
+            lambda k: F.get("words", F.when(p["forward"], p["at"] + k).otherwise(p["at"] - 1 - k))).alias("next")))))
+
+
+def grown(docs: DataFrame, runs: DataFrame, min_words: int, reach: int) -> DataFrame:
+    """``(doc, start, end)``: the runs, the equal words next to them, and what
+    else repeats ``min_words`` words within ``reach`` of them, past a changed word."""
+    edges = runs.select("doc", F.inline("edges"))
+    places = edges.select("doc", "at", "forward").unionByName(
+        edges.select(F.col("other").alias("doc"), F.col("other_at").alias("at"), "forward"))
+    words = stored(_next_words(docs, places, reach), "words-around")
+    there = words.select(F.col("doc").alias("other"), F.col("at").alias("other_at"), "forward", F.col("next").alias("there"))
+    differs = F.filter(F.sequence(F.lit(0), F.lit(reach)), lambda k: F.coalesce(
+        F.get("next", k) != F.get("there", k), F.lit(True)))
+    compared = edges.join(words, ["doc", "at", "forward"]).join(there, ["other", "other_at", "forward"]).select(
+        "doc", "at", "forward", differs.alias("breaks"))
+    equal = F.filter(F.transform("breaks", lambda b, j: F.struct(
+        F.when(j > 0, F.get("breaks", j - 1) + 1).otherwise(0).alias("start"), b.alias("end"))),
+        lambda part: ((part["start"] == 0) & (part["end"] > 0)) | (part["end"] - part["start"] >= min_words))
+    found = compared.select("doc", F.inline(F.transform(equal, lambda part: F.when(
+        F.col("forward"), F.struct((F.col("at") + part["start"]).alias("start"), (F.col("at") + part["end"]).alias("end")))
+        .otherwise(F.struct((F.col("at") - part["end"]).alias("start"), (F.col("at") - part["start"]).alias("end"))))))
+    return runs.select("doc", "start", "end").unionByName(found)
 
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
@@ -118,37 +119,40 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_runs"))
 
 
-def _edge(at: Column, forward: bool) -> Column:
+def _edge(at: Column, forward: bool, whole_line_words: int) -> Column:
     """Where to cut ``_words`` for a passage that starts (``forward``) or ends at
-    ``at``: there, or at the end or start of a short line around it."""
+    ``at``: there, or at the end or start of a short written line around it."""
     def line_starts(i: Column) -> Column:
         return (i <= 0) | (i >= F.size("_words")) | F.get("_words", i - 1).rlike(LINE_END)
 
-    reach = F.lit(WHOLE_LINE_WORDS)
+    reach = F.lit(whole_line_words)
     start = F.array_max(F.filter(F.sequence(F.greatest(F.lit(0), at - reach), at), line_starts))
     end = F.array_min(F.filter(F.sequence(at, F.least(F.size("_words"), at + reach)), line_starts))
     return F.when(end - start <= reach, end if forward else start).otherwise(at)
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 25, window: int = 8) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 25, window: int = 8, whole_line_words: int = 15) -> DataFrame:
     """``docs`` without the passages that repeat an earlier one.
 
     Takes ``doc_id`` and ``text`` and returns every row and column, with
     ``text`` shortened and ``n_removed`` lines, whole or in part, counted.  The
     document with the least id keeps a passage; so does the first place within a
     text.  Runs of under ``min_words`` words stay.  Every run of ``min_words +
-    window - 1`` words is found, most shorter ones too.  Short lines that a
-    passage covers in part stay whole.  A copy of a whole document keeps its
-    row, with an empty text.  Null and empty texts and rows without an id stay
-    as they are; repeated rows are one document.
+    window - 1`` words is found, most shorter ones too.  A written line of up to
+    ``whole_line_words`` words that a passage covers in part stays whole.  A copy
+    of a whole document keeps its row, with an empty text.  Null and empty texts
+    and rows without an id stay as they are; repeated rows are one document.
     """
-    tables = stored(word_tables(docs.select("doc_id", "text")), "words")
-    dropped = _joined_runs(repeated_runs(tables, matches(tables, min_words, window), min_words))
+    texts = docs.select("doc_id", "text")
+    repeats = stored(repeated_lines(line_hashes(texts, min_words, window)), "repeated-lines")
+    runs = stored(passages(repeats, min_words), "passages")
+    dropped = _joined_runs(grown(texts, runs, min_words, reach=4 * min_words))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_removed")]
     joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left")
     split = joined.select(*others, "text", "_runs", F.when(F.col("_runs").isNotNull(), F.split("text", WORD_START)).alias("_words"))
     cut = split.select(*others, "text", "_words", F.transform("_runs", lambda run: F.struct(
-        _edge(run["start"], True).alias("start"), _edge(run["end"], False).alias("end"))).alias("_runs"))
+        _edge(run["start"], True, whole_line_words).alias("start"),
+        _edge(run["end"], False, whole_line_words).alias("end"))).alias("_runs"))
 
     def part(start: Column, end: Column) -> Column:
         return F.array_join(F.slice("_words", start + 1, F.greatest(F.lit(0), end - start)), "")
