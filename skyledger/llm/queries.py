@@ -36,7 +36,7 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the passages of 25 or more words that repeat earlier text."""
-    return lines.remove_repeats(read_table(spark, base, "documents"), min_words=25, window=8)
+    return lines.remove_repeats(read_table(spark, base, "documents"), min_words=25, line_words=16, window=16)
 
 
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
