@@ -57,3 +57,29 @@ def popularity_distribution(traffic: DataFrame) -> DataFrame:
 def upsert_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new``, plus rows of ``old`` whose key ``new`` does not hold."""
     return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+
+def popularity_fit(counts: DataFrame) -> DataFrame:
+    """Whether the movements of all airports follow a power law or a log-normal
+    distribution: both fitted by greatest likelihood, the likelier one first.
+
+    One row per model with its own parameters.  Equal counts everywhere fit
+    neither, so parameters, likelihood and rank are null; no airports, no rows.
+    """
+    x = F.ln("movements")
+    sums = counts.agg(F.count("movements").alias("airports"), F.min("movements").alias("least"), F.max("movements").alias("most"),
+                      F.sum(x).alias("logs"), F.mean(x).alias("log_mean"), F.stddev_pop(x).alias("log_stddev")).where("airports > 0")
+    n, spread = F.col("airports"), F.col("logs") - F.col("airports") * F.ln("least")
+    varied = sums.where("least < most").withColumn("exponent", 1 + n / spread)
+    power_law = n * F.ln((F.col("exponent") - 1) / F.col("least")) - F.col("exponent") * spread
+    log_normal = -F.col("logs") - n * (F.ln("log_stddev") + F.ln(2 * F.pi()) / 2 + F.lit(0.5))
+    no_number = F.lit(None).cast("double")
+    fitted = varied.select("airports", F.inline(F.array(
+        F.struct(F.lit("power_law").alias("model"), "exponent", no_number.alias("log_mean"), no_number.alias("log_stddev"),
+                 power_law.alias("log_likelihood")),
+        F.struct(F.lit("log_normal").alias("model"), no_number.alias("exponent"), "log_mean", "log_stddev",
+                 log_normal.alias("log_likelihood")))))
+    ranked = top_k(fitted, [F.col("log_likelihood").desc(), F.col("model")], 2)
+    equal = sums.where("least = most").select("airports", F.explode(F.array(F.lit("power_law"), F.lit("log_normal"))).alias("model"))
+    return (ranked.unionByName(equal, allowMissingColumns=True)
+            .select("model", "rank", "airports", "exponent", "log_mean", "log_stddev", "log_likelihood"))

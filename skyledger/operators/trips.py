@@ -9,8 +9,6 @@ date plus two days.  A leg's delay is its arrival delay, not truncated.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,23 +146,11 @@ def trips_from_best_legs(best_legs: DataFrame, rule: str = "calendar",
                     (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS))
 
 
-def changed_leg_dates(changed: DataFrame, gap: int = GAP_DAYS) -> list:
-    """Dates whose stored best legs a micro-batch needs: each changed date and
-    the dates ``gap`` days either side.  One row per distinct date in the
-    micro-batch reaches the driver, never the legs."""
-    days = [r[0] for r in changed.select(LEG_DATE).distinct().collect()]
-    return sorted({d + timedelta(days=k) for d in days for k in (-gap, 0, gap)})
-
-
-def merge_best_legs(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Stored best legs of the changed dates folded with the changed rows:
-    the least first-leg and second-leg delay per route and day."""
-    if stored is None:
-        return changed
-    same_days = stored.join(changed.select(LEG_DATE).distinct(), LEG_DATE, "left_semi")
-    return (same_days.unionByName(changed).groupBy(*LEG_KEYS, LEG_DATE)
-            .agg(F.min("best_first_delay").alias("best_first_delay"),
-                 F.min("best_second_delay").alias("best_second_delay")))
+def merge_best_legs(legs: DataFrame) -> DataFrame:
+    """The least first-leg and second-leg delay per route and day of several tables
+    of best legs, and the last ``sent_date`` and ``_batch``."""
+    return legs.groupBy(*LEG_KEYS, LEG_DATE).agg(*[f(c).alias(c) for c, f in [
+        ("best_first_delay", F.min), ("best_second_delay", F.min), ("sent_date", F.max), ("_batch", F.max)]])
 
 
 def trips_between(first_side: DataFrame, second_side: DataFrame,

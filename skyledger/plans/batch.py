@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.operators import connections, delays, traffic, trips
+from skyledger.operators import connections, delays, itineraries, traffic, trips
 from skyledger.operators.ranking import top_k_per_group
 
 
@@ -40,6 +40,10 @@ def airport_popularity_distribution(spark: SparkSession, base: str) -> DataFrame
     return traffic.popularity_distribution(airport_traffic(spark, base))
 
 
+def airport_popularity_fit(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.popularity_fit(airport_traffic(spark, base))
+
+
 # --- delay statistics ----------------------------------------------------------
 
 def carrier_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
@@ -200,3 +204,7 @@ def trip_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
     weekday = trips.least_per_triple(trips.trips_from_best_legs(legs, "weekday"))
     calendar = trips.least_per_triple(trips.trips_from_best_legs(legs, "calendar"))
     return trips.compare_rules(weekday, calendar)
+
+
+def earliest_arrival_for_requests(spark: SparkSession, base: str) -> DataFrame:
+    return itineraries.earliest_arrival_for_requests(flights(spark, base), read_table(spark, base, "trip_requests"))

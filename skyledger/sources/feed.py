@@ -119,21 +119,27 @@ def csv_field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, QUOTED_SECTION, ""), ",", -1))
 
 
-def parse_flight_csv(feed: DataFrame) -> DataFrame:
-    """Flight records from feed messages read as quote-aware CSV.
+def typed_csv_lines(lines: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+    """Kept lines of a ``value`` column as typed flights, read as quote-aware CSV.
 
     A comma inside double quotes belongs to its field, quotes are removed and a
     doubled quote inside them is one quote character.  Otherwise the rules of
-    ``parse_flight_lines`` apply.
+    ``typed_lines`` apply.
     """
     line = strip_line_end("value")
     parsed = F.from_csv(line, _STRING_FIELDS.simpleString(),
                         {"escape": '"', "quote": '"', "mode": "PERMISSIVE"})
-    staged = feed.select("msg_offset", line.alias("_line"), parsed.alias("_f"))
+    staged = lines.select(*keep, line.alias("_line"), parsed.alias("_f"))
     fields = [F.coalesce(F.col(f"_f.f{i}"), F.lit("")) for i in range(N_FIELDS)]
     header = F.lower(fields[0]) == HEADER_FIRST_FIELD
     ok = (csv_field_count(F.col("_line")) == N_FIELDS) & ~header & _fields_valid(fields)
-    return staged.where(ok).select("msg_offset", *_typed(fields)).dropDuplicates(["msg_offset"])
+    return staged.where(ok).select(*keep, *_typed(fields))
+
+
+def parse_flight_csv(feed: DataFrame) -> DataFrame:
+    """Flight records from feed messages read as quote-aware CSV, one per distinct
+    kept msg_offset."""
+    return typed_csv_lines(feed).dropDuplicates(["msg_offset"])
 
 
 def strict_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

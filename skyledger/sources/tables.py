@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "v="
 
@@ -44,27 +45,14 @@ def lookup_key_rows(spark: SparkSession, table_path: str, key_column: str, key:
     return part.orderBy(*order).limit(k)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the
-    partitions it holds (dynamic partition overwrite)."""
-    writers = df.sparkSession.sparkContext.defaultParallelism
-    (df.repartition(writers, *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+def write_store(df: DataFrame, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Replace a table in any store that Spark can write, named by its format and
+    options (``path`` for files).  Needs no folders, and writing again is harmless."""
+    df.write.format(fmt).options(**(options or {})).mode("overwrite").save()
 
 
-def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame | None:
-    """The rows of the given partition values of a table partitioned by
-    ``column``, reading only those folders; None if none of them exists."""
-    root = path.rstrip("/")
-    wanted = [f"{root}/{column}={v}" for v in values]
-    existing = []
-    for folder in wanted:
-        fs, p = _fs(spark, folder)
-        if fs.exists(p):
-            existing.append(folder)
-    if not existing:
-        return None
-    return spark.read.option("basePath", root).parquet(*existing)
+def read_store(spark: SparkSession, schema: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    return spark.read.schema(schema).format(fmt).options(**(options or {})).load()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -150,3 +138,52 @@ class SnapshotSeries:
         """The newest version; an empty table if the stream stopped before any."""
         path = self.newest()
         return self.spark.createDataFrame([], schema) if path is None else self.spark.read.parquet(path)
+
+
+def newest_rows(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge for a ``ChangeLog``: of each key, the rows of the last micro-batch that
+    has any."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("_newest", F.max("_batch").over(Window.partitionBy(*keys)))
+                .where("_batch = _newest").drop("_newest"))
+    return merge
+
+
+class ChangeLog(SnapshotSeries):
+    """A stored table to which every micro-batch adds only the rows that it changed.
+
+    ``merge`` turns all rows added so far into the table; their column ``_batch``
+    numbers the micro-batch.  Every ``every``-th version holds the merged table, so
+    readers take that one and what was added since.  A micro-batch reads earlier
+    versions only and writes its own, so repeating one that broke off is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame], every: int = 16):
+        super().__init__(spark, base, checkpoint)
+        self.merge, self.every = merge, every
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as it was before a micro-batch; None if nothing was added."""
+        whole = max(0, (batch_id - 1) // self.every * self.every)
+        paths = [snapshot_path(self.base, v) for v in snapshot_versions(self.spark, self.base)
+                 if self.first + whole <= v < self.first + batch_id]
+        return self.merge(self.spark.read.parquet(*paths)) if paths else None
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Add the rows that a micro-batch changed; returns where they are."""
+        df = df.withColumn("_batch", F.lit(batch_id).cast("long"))
+        earlier = self.before(batch_id) if batch_id % self.every == 0 else None
+        if earlier is not None:
+            df = self.merge(earlier.unionByName(df))
+        path = write_snapshot(df, self.base, self.first + batch_id)
+        self.written = sorted({*self.written, self.first + batch_id})
+        # What the last two whole versions have taken in is no longer read.
+        while self.written[0] < self.first + (batch_id // self.every - 1) * self.every:
+            fs, old = _fs(self.spark, snapshot_path(self.base, self.written.pop(0)))
+            fs.delete(old, True)
+        return path
+
+    def read(self, schema: str) -> DataFrame:
+        versions = [v for v in snapshot_versions(self.spark, self.base) if v >= self.first]
+        table = self.before(versions[-1] - self.first + 1) if versions else None
+        return self.spark.createDataFrame([], schema) if table is None else table.drop("_batch")

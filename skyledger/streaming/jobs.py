@@ -3,9 +3,9 @@
 Each job takes the feed ``source`` (a folder of feed files, or a topic with
 ``fmt='kafka'``), an output folder ``out`` and a ``checkpoint`` folder.
 Restarting a job with the same checkpoint resumes where it stopped without
-recounting.  Results are written as versioned snapshots named by micro-batch
-id, so a replayed micro-batch rewrites its own version with the same content
-and readers always take the newest complete version.
+recounting.  Results are written as versions named by micro-batch id, whole
+snapshots of small tables or the changed rows of large ones, so a replayed
+micro-batch rewrites its own version with the same content.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import build_session
-from skyledger.functions.flights import flight_date
+from skyledger.functions.flights import flight_date, truncated
 from skyledger.operators import delays, scores, traffic, trips
 from skyledger.schema import PARSED_FLIGHT_SCHEMA
-from skyledger.sources import tables
+from skyledger.sources import feed, tables
 from skyledger.streaming.runner import await_queries, state_partitions, with_trigger
 from skyledger.streaming.source import flights_stream, quarantine_stream, read_feed_stream
 
@@ -121,29 +121,59 @@ def stream_airport_traffic_table(spark: SparkSession, source: str, out: str, che
     return results.read(COUNTS).select("airport", "movements")
 
 
-def _ranking_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 keys: list[str], member: str, measure: str, k: int, overall: bool,
-                 fmt, options, max_files, trigger, timeout, idle_seconds, partitions,
-                 summary: str | None = None) -> DataFrame:
-    stats = delays.delay_stats(flights_stream(_messages(spark, source, fmt, options, max_files)),
-                               [*keys, member], measure)
+def _stats_schema(keys: list[str], member: str) -> str:
+    return "".join(f"{key} string, " for key in [*keys, member]) + \
+        "rank int, flights long, total_delay long, mean_delay double"
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        ranked = (delays.best_overall(batch, member, "mean", k) if overall
-                  else delays.best_members(batch, keys, member, "mean", k))
-        path = rankings.write(ranked, batch_id)
-        if summary:
-            stored = batch.sparkSession.read.parquet(path)
-            summaries.write(scores.ranking_summary(stored, keys[0], member, summary), batch_id)
 
+def _overall_ranking_job(spark: SparkSession, source: str, out: str, checkpoint: str, member: str, measure: str, k: int,
+                         fmt, options, max_files, trigger, timeout, idle_seconds, partitions) -> DataFrame:
+    stats = delays.delay_stats(flights_stream(_messages(spark, source, fmt, options, max_files)), [member], measure)
     rankings = tables.SnapshotSeries(spark, f"{out}/ranking", checkpoint)
-    summaries = tables.SnapshotSeries(spark, f"{out}/summary", checkpoint)
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        rankings.write(delays.best_overall(batch, member, "mean", k), batch_id)
+
     _run(stats, checkpoint, "complete", rank, trigger, timeout, idle_seconds, partitions)
-    columns = ([] if overall else keys) + ["rank", member, "flights", "total_delay",
-                                           "mean_delay"]
-    schema = "".join(f"{key} string, " for key in [*keys, member]) + \
-        "rank int, flights long, total_delay long, mean_delay double"
-    return rankings.read(schema).select(*columns)
+    return rankings.read(_stats_schema([], member)).select("rank", member, "flights", "total_delay", "mean_delay")
+
+
+def ranking_job(flights: DataFrame, out: str, checkpoint: str, keys: list[str], member: str, measure: str, k: int,
+                trigger: str | None = None, timeout: float | None = None, idle_seconds: float | None = None,
+                partitions: int | None = None, summary: str | None = None,
+                publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Live ranking of the ``k`` best members of each key over a stream of flights.
+
+    A micro-batch stores the totals of the members it changed, and ranks their keys
+    again; no other key is read or written.  ``publish`` gets the whole ranking after
+    every micro-batch.
+    """
+    spark = flights.sparkSession
+    columns = [*keys, "rank", member, "flights", "total_delay", "mean_delay"]
+    totals = tables.ChangeLog(spark, f"{out}/totals", checkpoint, tables.newest_rows(*keys, member))
+    rankings = tables.ChangeLog(spark, f"{out}/ranking", checkpoint, tables.newest_rows(*keys))
+    summaries = tables.ChangeLog(spark, f"{out}/summary", checkpoint, tables.newest_rows(*keys))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        added = spark.read.parquet(totals.write(batch, batch_id)).where(F.col("_batch") == batch_id)
+        members = totals.before(batch_id + 1).join(added.select(*keys).distinct(), keys, "left_semi")
+        path = rankings.write(delays.best_members(members, keys, member, "mean", k), batch_id)
+        if summary:
+            ranked = spark.read.parquet(path).where(F.col("_batch") == batch_id)
+            summaries.write(scores.ranking_summary(ranked, keys[0], member, summary), batch_id)
+        if publish:
+            publish(rankings.before(batch_id + 1).select(*columns))
+
+    _run(delays.delay_stats(flights, [*keys, member], measure), checkpoint, "update", rank, trigger, timeout,
+         idle_seconds, partitions)
+    return rankings.read(_stats_schema(keys, member)).select(*columns)
+
+
+def _ranking_job(spark: SparkSession, source: str, out: str, checkpoint: str, keys: list[str], member: str, measure: str,
+                 k: int, fmt, options, max_files, trigger, timeout, idle_seconds, partitions,
+                 summary: str | None = None) -> DataFrame:
+    flights = flights_stream(_messages(spark, source, fmt, options, max_files))
+    return ranking_job(flights, out, checkpoint, keys, member, measure, k, trigger, timeout, idle_seconds, partitions, summary)
 
 
 def stream_top_carriers(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -153,8 +183,8 @@ def stream_top_carriers(spark: SparkSession, source: str, out: str, checkpoint:
                         idle_seconds: float | None = None,
         partitions: int | None = None) -> DataFrame:
     """The k carriers with the least mean arrival delay, re-ranked every micro-batch."""
-    return _ranking_job(spark, source, out, checkpoint, [], "carrier", "arr_delay", k, True,
-                        fmt, options, max_files, trigger, timeout, idle_seconds, partitions)
+    return _overall_ranking_job(spark, source, out, checkpoint, "carrier", "arr_delay", k, fmt, options, max_files,
+                                trigger, timeout, idle_seconds, partitions)
 
 
 def stream_top_carriers_by_airport(spark: SparkSession, source: str, out: str,
@@ -166,7 +196,7 @@ def stream_top_carriers_by_airport(spark: SparkSession, source: str, out: str,
     """Per origin, the k carriers with the least mean departure delay, plus the
     ``carrier=value`` summary string per origin in ``out/summary``."""
     return _ranking_job(spark, source, out, checkpoint, ["origin"], "carrier", "dep_delay", k,
-                        False, fmt, options, max_files, trigger, timeout, idle_seconds, partitions,
+                        fmt, options, max_files, trigger, timeout, idle_seconds, partitions,
                         summary="carriers")
 
 
@@ -179,7 +209,7 @@ def stream_top_destinations_by_airport(spark: SparkSession, source: str, out: st
         partitions: int | None = None) -> DataFrame:
     """Per origin, the k destinations with the least mean departure delay."""
     return _ranking_job(spark, source, out, checkpoint, ["origin"], "dest", "dep_delay", k,
-                        False, fmt, options, max_files, trigger, timeout, idle_seconds, partitions)
+                        fmt, options, max_files, trigger, timeout, idle_seconds, partitions)
 
 
 def stream_top_carriers_by_route(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -190,58 +220,105 @@ def stream_top_carriers_by_route(spark: SparkSession, source: str, out: str, che
         partitions: int | None = None) -> DataFrame:
     """Per directed route, the k carriers with the least mean arrival delay."""
     return _ranking_job(spark, source, out, checkpoint, ["origin", "dest"], "carrier",
-                        "arr_delay", k, False, fmt, options, max_files, trigger, timeout,
+                        "arr_delay", k, fmt, options, max_files, trigger, timeout,
                         idle_seconds, partitions)
 
 
+def _kept_legs(retention_days: int | None) -> Callable[[DataFrame], DataFrame]:
+    """Merge stored best legs and drop the days that no timely flight can pair with."""
+    def merge(legs: DataFrame) -> DataFrame:
+        merged = trips.merge_best_legs(legs)
+        if retention_days is None:
+            return merged
+        latest = merged.agg(F.max("sent_date").alias("_latest"))
+        return merged.join(F.broadcast(latest)).where(  # one row
+            F.col(trips.LEG_DATE) >= F.date_sub("_latest", retention_days + trips.GAP_DAYS)).drop("_latest")
+    return merge
+
+
 def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: str,
                       fmt: str = "parquet", options=None, max_files: int | None = None,
                       trigger: str | None = None, timeout: float | None = None,
                       idle_seconds: float | None = None,
-        partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, retention_days: int | None = None) -> DataFrame:
     """Running best two-leg trip per (origin, via, dest), second leg two days later.
 
-    State is the per-route, per-day least first-leg and second-leg delay;
-    update mode emits only the days that improved.  The best legs are stored
-    partitioned by flight date, and each micro-batch reads and replaces only
-    the changed dates, reading their neighbours two days either side to pair
-    changed legs.  Per-day minima only ever fall, so the stored best trips
-    merged with the new candidates stay exact whatever the arrival order, and a
-    replayed micro-batch writes the same minima again.  A minimum is unchanged
-    by a replayed message, so no de-duplication state is needed.
+    A micro-batch is reduced to the least first-leg and second-leg delay per route
+    and day, and adds those that are new or better to the stored best legs.  Only
+    they are paired, with stored legs two days before and after, and compete with
+    the stored best trips.  The least delay does not depend on the order or the
+    number of copies of messages.
+
+    With ``retention_days``, flights older than so many days when they are sent are
+    ignored, and stored legs go once no later message can pair with them.  The feed
+    must then be read in the order of ``sent_at``.  Trips found stay.
     """
-    flights = flights_stream(_messages(spark, source, fmt, options, max_files), dedupe=False)
-    legs = trips.best_legs_per_day(flights)
+    flights = feed.typed_lines(_messages(spark, source, fmt, options, max_files), keep=("sent_at",)).withColumn(
+        "sent_date", F.to_date("sent_at"))
+    if retention_days is not None:
+        flights = flights.where(flight_date() >= F.date_sub("sent_date", retention_days))
     results = tables.SnapshotSeries(spark, f"{out}/best_trips", checkpoint)
-    legs_out = f"{out}/best_legs-{results.first}"
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        changed = (changed.withColumn(trips.LEG_DATE, flight_date())
-                   .where(F.col(trips.LEG_DATE).isNotNull()))
-        stored = tables.read_partitions(session, legs_out, trips.LEG_DATE,
-                                        trips.changed_leg_dates(changed))
+    legs = tables.ChangeLog(spark, f"{out}/best_legs", checkpoint, _kept_legs(retention_days))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("sent_date").alias("sent_date"))
+        best = (trips.best_legs_per_day(batch).withColumn(trips.LEG_DATE, flight_date())
+                .where(F.col(trips.LEG_DATE).isNotNull()).join(F.broadcast(latest)))  # one row
+        stored = legs.before(batch_id)
         if stored is not None:
-            stored = stored.checkpoint()  # these folders are replaced below
-        merged = trips.merge_best_legs(changed, stored).checkpoint()
-        tables.replace_partitions(merged, legs_out, [trips.LEG_DATE])
-        neighbours = merged if stored is None else stored.unionByName(merged)
-        candidates = trips.trips_between(merged, neighbours).unionByName(
-            trips.trips_between(neighbours, merged))
+            known = stored.select(*trips.LEG_KEYS, F.col("best_first_delay").alias("_a"), F.col("best_second_delay").alias("_b"))
+            best = best.join(known, trips.LEG_KEYS, "left").where(
+                "coalesce(best_first_delay < _a, best_first_delay is not null and _a is null)"
+                " or coalesce(best_second_delay < _b, best_second_delay is not null and _b is null)").drop("_a", "_b")
+        written = spark.read.parquet(legs.write(best, batch_id)).where(F.col("_batch") == batch_id)
+        every = legs.before(batch_id + 1)
+        candidates = trips.trips_between(written, every).unionByName(trips.trips_between(every, written))
         previous_trips = results.newest(before_batch=batch_id)
         if previous_trips is not None:
-            candidates = candidates.unionByName(session.read.parquet(previous_trips))
+            candidates = candidates.unionByName(spark.read.parquet(previous_trips))
         results.write(trips.least_per_triple(candidates), batch_id)
 
-    _run(legs, checkpoint, "update", merge, trigger, timeout, idle_seconds, partitions)
+    _run(flights, checkpoint, "append", merge, trigger, timeout, idle_seconds, partitions)
     return results.read(TRIPS).select("origin", "via", "dest", "total_delay", "year",
                                             "month", "day_of_month")
 
 
+BOARD = "dest string, sent_date date, sent_hour int, landed long, late long, cancelled long, mean_delay double"
+
+
+def stream_arrival_board(spark: SparkSession, source: str, out: str, checkpoint: str, late_minutes: int = 15,
+                         lateness: str = "10 minutes", fmt: str = "parquet", options=None, max_files: int | None = None,
+                         trigger: str | None = None, timeout: float | None = None, idle_seconds: float | None = None,
+                         partitions: int | None = None) -> DataFrame:
+    """Each airport's landed, late and cancelled arrivals by the hour of their messages.
+
+    Messages count if they are sent on the day of the flight or the next.  The feed is
+    read in the order of ``sent_at``, give or take ``lateness``: an hour that ended
+    longer ago leaves the state store, as do the messages known from then.  The
+    current hour shows what has come so far.
+    """
+    messages = _messages(spark, source, fmt, options, max_files)
+    flights = feed.typed_lines(messages, keep=(*feed.MESSAGE_ID, "sent_at"))
+    landed = ~F.col("cancelled").eqNullSafe(F.lit(1)) & F.col("arr_delay").isNotNull()
+    current = (flights.where(F.datediff(F.to_date("sent_at"), flight_date()).between(0, 1))
+               .where((F.col("cancelled") == 1) | landed).withWatermark("sent_at", lateness)
+               .dropDuplicates([*feed.MESSAGE_ID, "sent_at"]))
+    hours = current.groupBy("dest", F.window("sent_at", "1 hour").alias("hour")).agg(
+        F.count_if(landed).alias("landed"), F.count_if(landed & (F.col("arr_delay") >= late_minutes)).alias("late"),
+        F.count_if(F.col("cancelled") == 1).alias("cancelled"), F.sum(F.when(landed, truncated("arr_delay"))).alias("total"))
+    board = hours.select("dest", F.to_date("hour.start").alias("sent_date"), F.hour("hour.start").alias("sent_hour"),
+                         "landed", "late", "cancelled",
+                         F.when(F.col("landed") > 0, F.col("total") / F.col("landed")).alias("mean_delay"))
+    results = tables.ChangeLog(spark, out, checkpoint, tables.newest_rows("dest", "sent_date", "sent_hour"))
+    _run(board, checkpoint, "update", results.write, trigger, timeout, idle_seconds, partitions)
+    return results.read(BOARD)
+
+
 JOBS = {job.__name__: job for job in (
     stream_parsed_flights, stream_airport_traffic, stream_top_airports_leaderboard,
     stream_airport_traffic_table, stream_top_carriers, stream_top_carriers_by_airport,
-    stream_top_destinations_by_airport, stream_top_carriers_by_route, stream_best_trips)}
+    stream_top_destinations_by_airport, stream_top_carriers_by_route, stream_best_trips,
+    stream_arrival_board)}
 
 
 def main(argv: list[str] | None = None) -> int:
