@@ -154,13 +154,15 @@ class ChangeLog(SnapshotSeries):
 
     ``merge`` turns all rows added so far into the table; their column ``_batch``
     numbers the micro-batch.  Every ``every``-th version holds the merged table, so
-    readers take that one and what was added since.  A micro-batch reads earlier
+    readers take that one and what was added since; ``expire`` may then drop rows of
+    earlier micro-batches for good.  A micro-batch reads earlier
     versions only and writes its own, so repeating one that broke off is harmless.
     """
 
-    def __init__(self, spark: SparkSession, base: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame], every: int = 16):
+    def __init__(self, spark: SparkSession, base: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame], every: int = 16,
+                 expire: Callable[[DataFrame], DataFrame] | None = None):
         super().__init__(spark, base, checkpoint)
-        self.merge, self.every = merge, every
+        self.merge, self.every, self.expire = merge, every, expire
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The table as it was before a micro-batch; None if nothing was added."""
@@ -174,7 +176,7 @@ class ChangeLog(SnapshotSeries):
         df = df.withColumn("_batch", F.lit(batch_id).cast("long"))
         earlier = self.before(batch_id) if batch_id % self.every == 0 else None
         if earlier is not None:
-            df = self.merge(earlier.unionByName(df))
+            df = self.merge((self.expire(earlier) if self.expire else earlier).unionByName(df))
         path = write_snapshot(df, self.base, self.first + batch_id)
         self.written = sorted({*self.written, self.first + batch_id})
         # What the last two whole versions have taken in is no longer read.

@@ -224,16 +224,13 @@ def stream_top_carriers_by_route(spark: SparkSession, source: str, out: str, che
                         idle_seconds, partitions)
 
 
-def _kept_legs(retention_days: int | None) -> Callable[[DataFrame], DataFrame]:
-    """Merge stored best legs and drop the days that no timely flight can pair with."""
-    def merge(legs: DataFrame) -> DataFrame:
-        merged = trips.merge_best_legs(legs)
-        if retention_days is None:
-            return merged
-        latest = merged.agg(F.max("sent_date").alias("_latest"))
-        return merged.join(F.broadcast(latest)).where(  # one row
+def _recent_legs(retention_days: int) -> Callable[[DataFrame], DataFrame]:
+    """Drop the days of stored best legs that no later timely flight can pair with."""
+    def expire(legs: DataFrame) -> DataFrame:
+        latest = legs.agg(F.max("sent_date").alias("_latest"))
+        return legs.join(F.broadcast(latest)).where(  # one row
             F.col(trips.LEG_DATE) >= F.date_sub("_latest", retention_days + trips.GAP_DAYS)).drop("_latest")
-    return merge
+    return expire
 
 
 def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -258,7 +255,8 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
     if retention_days is not None:
         flights = flights.where(flight_date() >= F.date_sub("sent_date", retention_days))
     results = tables.SnapshotSeries(spark, f"{out}/best_trips", checkpoint)
-    legs = tables.ChangeLog(spark, f"{out}/best_legs", checkpoint, _kept_legs(retention_days))
+    legs = tables.ChangeLog(spark, f"{out}/best_legs", checkpoint, trips.merge_best_legs,
+                            expire=None if retention_days is None else _recent_legs(retention_days))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = batch.agg(F.max("sent_date").alias("sent_date"))

@@ -3,18 +3,20 @@ restart, with replayed messages and late messages."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from skyledger.config import read_table
 from skyledger.operators import traffic, trips
-from skyledger.schema import FEED_SCHEMA, FLIGHT_COLUMNS
-from skyledger.sources import feed
-from skyledger.streaming import jobs
+from skyledger.schema import CSV_HEADER, FEED_SCHEMA, FLIGHT_COLUMNS
+from skyledger.sources import feed, tables
+from skyledger.streaming import jobs, replay
 from skyledger.streaming.runner import await_queries
 from skyledger.streaming.source import reader_options
 from tests.compare import same_rows
@@ -121,3 +123,114 @@ def test_a_deadline_before_any_output_gives_an_empty_table(spark):
     os.makedirs(source)
     result = jobs.stream_top_carriers(spark, source, out, checkpoint, trigger="1 second", timeout=3)
     assert result.count() == 0 and "mean_delay" in result.columns
+
+
+DAYS = "msg_offset long, msg_partition int, msg_key string, value string, sent_at timestamp"
+
+
+def _flight_message(offset, day, origin, dest, dep, delay, sent, carrier="KA"):
+    """A made-up flight of January 2008, sent on day ``sent`` of the year."""
+    values = {"year": 2008, "month": 1, "day_of_month": day, "day_of_week": 1, "dep_time": dep, "carrier": carrier,
+              "origin": origin, "dest": dest, "arr_delay": delay, "dep_delay": delay, "cancelled": 0}
+    when = datetime.datetime(2008, 1, 1, tzinfo=datetime.UTC) + datetime.timedelta(days=sent - 1, hours=5)
+    return offset, 0, None, ",".join(str(values.get(c, 100)) for c in FLIGHT_COLUMNS), when
+
+
+def _run_batches(spark, job, batches, folders=None, **options):
+    source, out, checkpoint = folders or _folders()
+    result = None
+    for rows in batches:
+        spark.createDataFrame(rows, DAYS).coalesce(1).write.mode("append").parquet(source)
+        result = job(spark, source, out, checkpoint, **options)
+    return result
+
+
+def test_expired_legs_pair_with_nothing_and_trips_stay(spark):
+    batches = [[_flight_message(1, 1, "AAA", "BBB", 900, 5, 1)], [_flight_message(2, 3, "BBB", "CCC", 1500, 4, 3)],
+               # Too old when it is sent, though its partner of the third is better than before.
+               [_flight_message(3, 3, "BBB", "CCC", 1500, 1, 20), _flight_message(4, 20, "AAA", "BBB", 900, 2, 20)],
+               [_flight_message(5, 22, "BBB", "CCC", 1500, 9, 22)]]
+    short = _run_batches(spark, jobs.stream_best_trips, batches, retention_days=3).collect()
+    assert [(r.total_delay, r.day_of_month) for r in short] == [(9.0, 1)]
+    for days in (None, 30):
+        whole = _run_batches(spark, jobs.stream_best_trips, batches, retention_days=days).collect()
+        assert [(r.total_delay, r.day_of_month) for r in whole] == [(6.0, 1)]
+
+
+def test_stored_legs_expire(spark, monkeypatch):
+    change_log = tables.ChangeLog
+    monkeypatch.setattr(jobs.tables, "ChangeLog", lambda *args, **kw: change_log(*args, **{**kw, "every": 2}))
+    for retention, kept in ((2, {7, 9, 11, 13}), (None, set(range(1, 14, 2)))):
+        folders = _folders()
+        _run_batches(spark, jobs.stream_best_trips, [[_flight_message(d, d, "AAA", "BBB", 900, 5, d)] for d in range(1, 14, 2)],
+                     folders, retention_days=retention)
+        last = sorted(p for p in os.listdir(f"{folders[1]}/best_legs") if p.startswith("v="))[-1]
+        assert {r.day_of_month for r in spark.read.parquet(f"{folders[1]}/best_legs/{last}").collect()} == kept
+
+
+def test_a_micro_batch_that_broke_off_is_repeated(spark, monkeypatch):
+    folders = _folders()
+    first = [_flight_message(1, 1, "AAA", "BBB", 900, 5, 1)]
+    second = [_flight_message(2, 3, "BBB", "CCC", 1500, 4, 3)]
+    _run_batches(spark, jobs.stream_best_trips, [first], folders)
+    write = tables.SnapshotSeries.write
+    monkeypatch.setattr(tables.SnapshotSeries, "write", lambda *_: 1 / 0)
+    with pytest.raises(Exception):
+        _run_batches(spark, jobs.stream_best_trips, [second], folders)  # its legs are stored, its trips are not
+    monkeypatch.setattr(tables.SnapshotSeries, "write", write)
+    result = jobs.stream_best_trips(spark, *folders).collect()
+    assert [(r.origin, r.via, r.dest, r.total_delay) for r in result] == [("AAA", "BBB", "CCC", 9.0)]
+
+
+def test_only_changed_keys_are_ranked_again(spark):
+    folders = _folders()
+    result = _run_batches(spark, jobs.stream_top_carriers_by_airport, [
+        [_flight_message(1, 1, "AAA", "BBB", 900, 5, 1), _flight_message(2, 1, "BBB", "CCC", 900, 5, 1)],
+        [_flight_message(3, 1, "BBB", "CCC", 900, 1, 1, "X1")]], folders)
+    last = sorted(os.listdir(f"{folders[1]}/ranking"))[-1]
+    assert {r.origin for r in spark.read.parquet(f"{folders[1]}/ranking/{last}").collect()} == {"BBB"}
+    assert {(r.origin, r["rank"], r.carrier) for r in result.collect()} == {("AAA", 1, "KA"), ("BBB", 1, "X1"), ("BBB", 2, "KA")}
+
+
+def test_finished_hours_leave_the_state(spark):
+    source, out, checkpoint = _folders()
+    for day in range(1, 8):
+        rows = [_flight_message(100 * day + i, day, "AAA", f"D{i:02}", 900, 20, day) for i in range(20)]
+        spark.createDataFrame(rows + rows[:5], DAYS).coalesce(1).write.mode("append").parquet(source)
+    held = []
+
+    class Listener(StreamingQueryListener):
+        def onQueryStarted(self, event): ...
+        def onQueryTerminated(self, event): ...
+        def onQueryProgress(self, event):
+            held.append([s.numRowsTotal for s in event.progress.stateOperators])
+
+    listener = Listener()
+    spark.streams.addListener(listener)
+    board = jobs.stream_arrival_board(spark, source, out, checkpoint, max_files=1).collect()
+    time.sleep(2)
+    spark.streams.removeListener(listener)
+    assert len(board) == 140 and all((r.landed, r.late, r.mean_delay, r.sent_hour) == (1, 1, 20.0, 5) for r in board)
+    assert len(held) >= 7 and max(n for rows in held for n in rows) <= 40  # never more than two hours' rows
+
+
+def test_replayed_files_are_ranked_once(spark):
+    source, out, checkpoint = _folders()
+    files, store = f"{source}-files", f"{out}-store"
+    os.makedirs(files)
+    names = CSV_HEADER + "\n"
+    line = 'KIND,1,3,4,100,100,100,100,"K, A",7,1,1,1,5,6,AAA,BBB,100,0\n'.replace("KIND", "2008")
+    for name, n in (("a", 3), ("b", 2)):
+        with open(f"{files}/{name}.csv", "w") as f:
+            f.write(names + line * n)
+    replay.publish_flight_files(spark, files, source)
+    store_options = {"path": store, "sep": "|", "header": "true"}
+    replay.rank_messages(spark, source, out, checkpoint, "csv", store_options, max_per_trigger=1)
+    # Everything is delivered again, under other file names, with one more flight.
+    delivered = spark.read.text(source)
+    extra = spark.createDataFrame([("99\t0\t" + line.strip(),)], "value string")
+    delivered.unionByName(extra).write.mode("append").text(source)
+    replay.rank_messages(spark, source, out, checkpoint, "csv", store_options)
+    schema = "origin string, rank int, carrier string, flights long, total_delay long, mean_delay double"
+    rows = tables.read_store(spark, schema, "csv", store_options).collect()
+    assert [tuple(r) for r in rows] == [("AAA", 1, "K, A", 6, 36, 6.0)]
