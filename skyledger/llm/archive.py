@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame
 RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, "
            "source_digest string, block_digest string, block string, record binary")
 
+# No tag reaches past the next "<", so a tag that is never closed costs no more than itself.
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b[^<>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|main|aside"
-                   r"|blockquote|pre|form|dl|dt|dd|title)|br|hr)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.S | re.I)
+                   r"|blockquote|pre|form|dl|dt|dd|title)|br|hr)\b[^<>]*>", re.I)
+TAG = re.compile(r"</?[A-Za-z!?][^<>]*>")
+TITLE = re.compile(r"<title\b[^<>]*>", re.I)
+TITLE_END = re.compile(r"</title\b", re.I)
+LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s<>]+))", re.S | re.I)
 SPACES = re.compile(r"[^\S\n]+")
 BREAKS = re.compile(r" ?\n[ \n]*")
 
@@ -44,6 +46,12 @@ def page_text(page: str) -> str:
     return BREAKS.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
 
 
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page)
+    end = TITLE_END.search(page, start.end()) if start else None
+    return page_text(page[start.end():end.start()]) if end else None
+
+
 def split_message(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers in order and body of an HTTP message; all body if it
     has no header part."""
@@ -65,7 +73,7 @@ def decoded(body: bytes, headers: list[tuple[str, str]]) -> str:
 
 def _record(kind: str, source: dict, record_id: str, content_type: str, block: str, **more: str) -> dict:
     content = block.encode("utf-8", "replace")
-    fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Refers-To": f"<{source['record_id']}>",
+    fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Refers-To": source["record_id"] and f"<{source['record_id']}>",
               "WARC-Target-URI": source["target_uri"], "WARC-Date": source["date"], **more,
               "WARC-Block-Digest": digest(content), "Content-Type": content_type, "Content-Length": str(len(content))}
     head = "".join(f"{name}: {re.sub(r'[\r\n]+', ' ', value)}\r\n" for name, value in fields.items() if value)
@@ -82,10 +90,9 @@ def derived_pair(source: dict) -> list[dict]:
     base = source["record_id"] or digest(source["message"] or b"")
     metadata_id, text_id = (uuid.uuid5(uuid.NAMESPACE_URL, f"{base}#{kind}").urn for kind in ("metadata", "conversion"))
     source = {**source, "payload_digest": source["payload_digest"] or digest(body)}
-    title = TITLE.search(page)
     metadata = {
         "status": status, "headers": headers, "payload_digest": source["payload_digest"], "conversion": text_id,
-        "title": page_text(title[1]) if title else None,
+        "title": page_title(page),
         "links": [html.unescape(next(filter(None, found), "")) for found in LINK.findall(page)],
     }
     return [_record("metadata", source, metadata_id, "application/json", json.dumps(metadata, ensure_ascii=False)),

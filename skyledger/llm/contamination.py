@@ -10,6 +10,8 @@ word, so a passage with a few words exchanged is still found.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 #: 1: the word counts, 0: any word will do.  Wherever three of 12 or 13 words or
 #: two of 9 to 11 are changed, one of the masks fits between the changes.
 MASKS = ("110111", "110001011", "11101001", "101100101", "100011011")
-#: Items of fewer words are only found as exact copies.
+#: Items of fewer words are hashed whole, once for each choice of changed words.
 LEAST_WORDS = 9
+#: Long items are searched for in pieces that overlap by more than an overlap.
+PIECE_WORDS = 200
 #: Seeds of benchmark items that are sent to every task at once; a larger
 #: benchmark is searched for in several blocks.
-SEEDS_PER_BLOCK = 1_000_000
+SEEDS_PER_BLOCK = 300_000
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -58,39 +62,56 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap_words
     Around each meeting of seeds, every run of ``overlap_words`` words (a shorter
     item: all of it) that holds the seed is compared; a share of ``min_equal`` of
     them must be equal, place by place.  One row per document and item, for its
-    best overlap.  Items of under ``LEAST_WORDS`` words match exact copies only;
-    null texts match nothing; repeated rows count once.
+    best overlap.  Null texts and those without a word match nothing; repeated rows
+    count once; items may be of any length.
     """
     given = word_hashes(benchmark, "item_id").distinct()
-    items = seeds(given.where(F.size("hashes") >= LEAST_WORDS))
+    items = _with_surroundings(seeds(_pieces(given.where(F.size("hashes") >= LEAST_WORDS), overlap_words)), overlap_words)
     blocks = max(1, -(-items.count() // seeds_per_block))
     places = seeds(word_hashes(docs, "doc_id"))
-    found = [_overlaps(places, items.where(F.pmod(F.xxhash64("item_id", "at"), F.lit(blocks)) == block),
+    found = [_overlaps(places, items.where(F.pmod(F.xxhash64("item_id", "seed"), F.lit(blocks)) == block),
                        overlap_words, min_equal) for block in range(blocks)]
-    found += _short_copies(word_hashes(docs, "doc_id"), given.where(F.size("hashes").between(1, LEAST_WORDS - 1)))
+    found += _short_items(word_hashes(docs, "doc_id"), given.where(F.size("hashes").between(1, LEAST_WORDS - 1)), min_equal)
     best = F.max(F.struct("n_equal", (-F.col("at")).alias("before"), "n_compared")).alias("best")
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.n_equal", "best.n_compared"))
 
 
-def _short_copies(texts: DataFrame, items: DataFrame) -> list[DataFrame]:
-    """Exact copies of ``items``, by one hash of all their words; texts are only
-    searched for the lengths that occur."""
-    whole = items.select("item_id", F.size("hashes").alias("n"), F.xxhash64("hashes").alias("whole"))
-    lengths = [F.lit(row.n) for row in whole.select("n").distinct().collect()]
-    if not lengths:
-        return []
-    runs = texts.select("doc_id", "hashes", F.explode(F.array(*lengths)).alias("n")).where("size(hashes) >= n").select(
-        "doc_id", "n", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("hashes") - F.col("n") + 1),
-                                                lambda at: F.xxhash64(F.slice("hashes", at, F.col("n"))))).alias("at", "whole"))
-    return [runs.join(F.broadcast(whole), ["n", "whole"]).select(
-        "doc_id", "item_id", "at", F.col("n").alias("n_compared"), F.col("n").alias("n_equal"))]
+def _pieces(items: DataFrame, overlap_words: int) -> DataFrame:
+    """Items cut into pieces, any ``overlap_words`` neighbouring words whole in one."""
+    more = F.lit(2 * overlap_words)
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("hashes") - more - 1), F.lit(PIECE_WORDS))
+    return items.select("item_id", F.explode(F.transform(
+        starts, lambda start: F.slice("hashes", start + 1, more + PIECE_WORDS))).alias("hashes"))
+
+
+def _with_surroundings(items: DataFrame, overlap_words: int) -> DataFrame:
+    """``(item_id, seed, item_at, item_hashes)``: each seed with only those words that
+    an overlap around it can hold."""
+    before = F.least(F.col("at"), F.lit(overlap_words - min(map(len, MASKS))))
+    return items.select("item_id", "seed", before.alias("item_at"), F.slice(
+        "hashes", F.col("at") - before + 1, before + overlap_words).alias("item_hashes"))
+
+
+def _short_items(texts: DataFrame, items: DataFrame, min_equal: float) -> list[DataFrame]:
+    """Places of ``items`` of few words.  Texts are only searched for the lengths
+    that occur, with one hash for every choice of words that may differ."""
+    def wholes(rows: DataFrame, n: int) -> DataFrame:
+        choices = [kept for k in range(ceil(min_equal * n), n + 1) for kept in combinations(range(n), k)]
+        places = rows.where(F.size("hashes") >= n).select("*", F.explode(F.sequence(F.lit(0), F.size("hashes") - n)).alias("at"))
+        return places.select("*", F.lit(n).alias("n_compared"), F.inline(F.array(*[F.struct(
+            F.lit(len(kept)).alias("n_equal"), F.xxhash64(F.lit(f"{n} {kept}"), *[F.get("hashes", F.col("at") + i) for i in kept]).alias("whole"))
+            for kept in choices if kept])))
+
+    found = []
+    for row in items.select(F.size("hashes").alias("n")).distinct().collect():  # at most LEAST_WORDS - 1 lengths
+        short = wholes(items.where(F.size("hashes") == row.n), row.n).select("item_id", "whole")
+        found.append(wholes(texts, row.n).join(short, "whole").select("doc_id", "item_id", "at", "n_compared", "n_equal"))
+    return found
 
 
 def _overlaps(places: DataFrame, items: DataFrame, overlap_words: int, min_equal: float) -> DataFrame:
-    block = F.broadcast(items.select("item_id", "seed", F.col("at").alias("item_at"),
-                                     F.col("hashes").alias("item_hashes")))
-    met = places.join(block, "seed")
+    met = places.join(F.broadcast(items), "seed")
     # The overlap starts at the seed or before it, but no earlier than either
     # text and late enough to fit into both.
     length = F.least(F.lit(overlap_words), F.size("item_hashes"), F.size("hashes"))

@@ -88,7 +88,10 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def _collisions(fps: np.ndarray, code: int, code_bits: int, flips: np.ndarray,
                 flip_codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of fingerprints that share a variant with this code, each
-    linked to the first holder of the variant, after a check of the distance."""
+    linked to the variant's nearest holder, after a check of the distance.
+
+    With an odd radius, two holders that are both half of it away may be too far
+    apart; those that are not also meet at a variant nearer to both."""
     syndromes = _code(fps, code_bits) ^ code
     groups = [(np.flatnonzero(syndromes == s), flips[flip_codes == s]) for s in np.unique(syndromes)]
     rounds = -(-sum(len(i) * len(m) for i, m in groups) // VARIANTS_AT_ONCE)
@@ -100,7 +103,7 @@ def _collisions(fps: np.ndarray, code: int, code_bits: int, flips: np.ndarray,
             for at in range(0, len(index), step):
                 part = index[at:at + step]
                 made = (fps[part][:, None] ^ masks[None, :]).ravel()
-                owner = np.repeat(part, len(masks))
+                owner = np.repeat(part, len(masks)) + np.tile(np.bitwise_count(masks).astype(np.int64) * len(fps), len(part))
                 if rounds > 1:
                     # Equal variants meet in one round, so memory stays bounded.
                     mine = (made * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(rounds) == now
@@ -111,7 +114,8 @@ def _collisions(fps: np.ndarray, code: int, code_bits: int, flips: np.ndarray,
         order = np.argsort(made)
         made, owner = made[order], owner[order]
         starts = np.flatnonzero(np.r_[True, made[1:] != made[:-1]])
-        first = np.repeat(np.minimum.reduceat(owner, starts), np.diff(np.r_[starts, len(made)]))
+        first = np.repeat(np.minimum.reduceat(owner, starts) % len(fps), np.diff(np.r_[starts, len(made)]))
+        owner %= len(fps)
         apart = owner != first
         found.append(np.unique(first[apart] * len(fps) + owner[apart]))
     pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
@@ -124,7 +128,7 @@ def fingerprint_links(distinct_fps: DataFrame, radius: int) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the fingerprints ``fp`` which a
     chain of steps of at most ``radius`` bits connects.
 
-    Holders of one variant are linked to its first holder, not to each other,
+    Holders of one variant are linked to its nearest holder, not to each other,
     and links that close a circle within a code are left out, so a group of n
     near copies yields about n links per code and never n * n.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from skyledger.llm import archive
 
@@ -48,3 +49,16 @@ def test_odd_messages(spark):
     assert texts[:3] == ["", "", "no header"] and len(texts[3]) == 10 ** 6 + 2
     assert all("Injected" not in parsed(r.record)[0] for r in records)
     assert archive.derive_records(spark.createDataFrame([], RESPONSES)).count() == 0
+
+
+def test_tags_that_are_never_closed_cost_little():
+    for part in ("<a ", "<!", "<script", "<title>", "<a href", "</", "<p"):
+        started = time.process_time()
+        page = part * (10 ** 6 // len(part))
+        archive.derived_pair({"record_id": "urn:1", "target_uri": "u", "date": "d", "payload_digest": None, "message": page.encode()})
+        assert time.process_time() - started < 2, part
+
+
+def test_a_response_without_an_id_is_not_referred_to():
+    source = {"record_id": None, "target_uri": "u", "date": "d", "payload_digest": None, "message": b"text"}
+    assert all("WARC-Refers-To" not in parsed(r["record"])[0] for r in archive.derived_pair(source))

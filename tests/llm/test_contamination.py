@@ -66,12 +66,12 @@ def test_every_fourth_word_changed(spark):
     assert {r.doc_id for r in got} == {0, 1, 2, 3}
 
 
-def test_short_items_are_found_as_exact_copies(spark):
+def test_short_items_are_found_with_a_quarter_changed(spark):
     items = [(1, "Who wrote it?", ""), (2, "a b c d e f g h", ""), (3, "alone", ""), (4, "?", "")]
     docs = [(1, "They asked: who wrote it", "", ""), (2, "who wrote that, a b c d e f g x", "", ""),
             (3, "x a b c d e f g h alone", "", ""), (4, "who", "", "")]
     got = contamination.find_benchmark_passages(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
-    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 3, 3), (3, 2, 1, 8, 8), (3, 3, 9, 1, 1)]
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 3, 3), (2, 2, 3, 7, 8), (3, 2, 1, 8, 8), (3, 3, 9, 1, 1)]
 
 
 def test_nulls_repeats_and_empty_tables(spark):
@@ -83,3 +83,16 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (None, 7)} and len(got) == 2
     assert contamination.find_benchmark_passages(docs.limit(0), items).count() == 0
     assert contamination.find_benchmark_passages(docs, items.limit(0)).count() == 0
+
+
+def test_items_of_any_length(spark):
+    """Made-up items: a very long one, quoted anywhere, and short ones with a changed word."""
+    rng = random.Random(11)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(50_000)]
+    short = [f"s{i}" for i in range(6)]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(short))], "item_id long, text string")
+    texts = [(i, " ".join(["own", "text"] * 5 + words[at:at + 13] + ["own", "text"] * 5))
+             for i, at in enumerate([0, 190, 199, 213, 30_007, 49_987])]
+    texts += [(10, " ".join(["own", *short[:3], "changed", *short[4:]])), (11, " ".join(["own", *short[:2], "a", "b", *short[4:]]))]
+    found = contamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == {*[(i, 1, 13) for i in range(6)], (10, 2, 5)}

@@ -87,3 +87,11 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (7, 7), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 90, 90: 90}
+
+
+def test_an_odd_radius_links_holders_through_the_nearest(spark):
+    """Of four holders of a variant, the first is too far from the others."""
+    fps = spark.createDataFrame([(0b0011,), (0b1100,), (0b10100,), (1 << 40,)], "fp long")
+    links = simhash.fingerprint_links(fps, 3)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    assert roots == {0b1100: 0b1100, 0b10100: 0b1100} or roots == {0b10100: 0b1100, 0b1100: 0b1100, 0b0011: 0b0011}
