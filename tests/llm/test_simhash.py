@@ -91,7 +91,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_an_odd_radius_links_holders_through_the_nearest(spark):
     """Of four holders of a variant, the first is too far from the others."""
-    fps = spark.createDataFrame([(0b0011,), (0b1100,), (0b10100,), (1 << 40,)], "fp long")
+    fps = spark.createDataFrame([(0b0011,), (0b1100,), (0b10100,), (0x7F << 40,)], "fp long")
     links = simhash.fingerprint_links(fps, 3)
     roots = {r.node: r.root for r in connected_components(links).collect()}
-    assert roots == {0b1100: 0b1100, 0b10100: 0b1100} or roots == {0b10100: 0b1100, 0b1100: 0b1100, 0b0011: 0b0011}
+    assert roots == {0b1100: 0b1100, 0b10100: 0b1100}
