@@ -161,7 +161,9 @@ def held_out(modulus: int, remainder: int):
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict every document's language after learning from three quarters.
 
-    Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``.
+    Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for every row.  Null,
+    empty and letterless texts are ``und``; so are all if no language is known.
+    Repeated rows stay repeated and an empty table gives an empty result.
     """
     marked = docs.select("doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "text", "lang")
     filters = learn_filters(marked.where("not held_out").select("text", "lang"))
