@@ -29,6 +29,13 @@ def delay_stats(flights: DataFrame, keys: Sequence[str], measure: str,
     return with_mean(partial)
 
 
+def delay_partials(flights: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key, ``<measure>_flights`` and ``<measure>_total`` of several delay measures,
+    counted as ``delay_stats`` does, from one scan."""
+    return flights.where(operated()).groupBy(*keys).agg(*[
+        f(truncated(m)).alias(f"{m}_{name}") for m in measures for name, f in (("flights", F.count), ("total", F.sum))])
+
+
 def with_mean(stats: DataFrame) -> DataFrame:
     return stats.withColumn("mean_delay", F.col("total_delay") / F.col("flights"))
 

@@ -156,13 +156,17 @@ def publish_delay_scores(spark: SparkSession, flights: DataFrame, out: str) -> D
     partitioned by key (the airport, or ``origin->dest`` for routes); returns
     the published rows (dialect, key, member, flights, mean_delay, rank)."""
     parts = []
+    # The flights are read once; each table sums up these partial results.
+    partials = delays.delay_partials(flights, ["origin", "dest", "carrier"], ["dep_delay", "arr_delay"]).checkpoint()
     specs = {
         "carrier_by_airport": (["origin"], "carrier", "dep_delay"),
         "destination_by_airport": (["origin"], "dest", "dep_delay"),
         "carrier_by_route": (["origin", "dest"], "carrier", "arr_delay"),
     }
     for target, (keys, member, measure) in specs.items():
-        stats = delays.delay_stats(flights, [*keys, member], measure)
+        stats = delays.merge_delay_stats(partials.where(F.col(f"{measure}_flights") > 0).select(
+            "origin", "dest", "carrier", F.col(f"{measure}_flights").alias("flights"),
+            F.col(f"{measure}_total").alias("total_delay")), [*keys, member])
         ranked = scores.rank_all(stats, keys, member, "mean_delay")
         key = F.col("origin") if len(keys) == 1 else scores.route_key("origin", "dest")
         parts.append(ranked.select(F.lit(target).alias("dialect"), key.alias("key"),
