@@ -151,34 +151,70 @@ def published_score_lookups(spark: SparkSession, base: str) -> DataFrame:
     return scores.answer_lookups(read_table(spark, base, "score_lookups"), loaded, ["score"])
 
 
+# The three score tables: key columns, ranked member and delay measure.
+SCORE_TABLES = {
+    "carrier_by_airport": (["origin"], "carrier", "dep_delay"),
+    "destination_by_airport": (["origin"], "dest", "dep_delay"),
+    "carrier_by_route": (["origin", "dest"], "carrier", "arr_delay"),
+}
+
+
+def delay_scores(flights: DataFrame) -> dict[str, DataFrame]:
+    """Delay statistics per key and member of each score table.  The flights are read
+    once; each table sums up partial results per route and carrier."""
+    partials = delays.delay_partials(flights, ["origin", "dest", "carrier"], ["dep_delay", "arr_delay"]).checkpoint()
+    return {target: delays.merge_delay_stats(partials.where(F.col(f"{measure}_flights") > 0).select(
+        "origin", "dest", "carrier", F.col(f"{measure}_flights").alias("flights"),
+        F.col(f"{measure}_total").alias("total_delay")), [*keys, member])
+        for target, (keys, member, measure) in SCORE_TABLES.items()}
+
+
+def _table_key(keys: list[str]):
+    return F.col("origin") if len(keys) == 1 else scores.route_key("origin", "dest")
+
+
 def publish_delay_scores(spark: SparkSession, flights: DataFrame, out: str) -> DataFrame:
     """Publish the three mean-delay score tables, every member ranked per key,
     partitioned by key (the airport, or ``origin->dest`` for routes); returns
     the published rows (dialect, key, member, flights, mean_delay, rank)."""
     parts = []
-    # The flights are read once; each table sums up these partial results.
-    partials = delays.delay_partials(flights, ["origin", "dest", "carrier"], ["dep_delay", "arr_delay"]).checkpoint()
-    specs = {
-        "carrier_by_airport": (["origin"], "carrier", "dep_delay"),
-        "destination_by_airport": (["origin"], "dest", "dep_delay"),
-        "carrier_by_route": (["origin", "dest"], "carrier", "arr_delay"),
-    }
-    for target, (keys, member, measure) in specs.items():
-        stats = delays.merge_delay_stats(partials.where(F.col(f"{measure}_flights") > 0).select(
-            "origin", "dest", "carrier", F.col(f"{measure}_flights").alias("flights"),
-            F.col(f"{measure}_total").alias("total_delay")), [*keys, member])
+    for target, stats in delay_scores(flights).items():
+        keys, member, _ = SCORE_TABLES[target]
         ranked = scores.rank_all(stats, keys, member, "mean_delay")
-        key = F.col("origin") if len(keys) == 1 else scores.route_key("origin", "dest")
-        parts.append(ranked.select(F.lit(target).alias("dialect"), key.alias("key"),
+        parts.append(ranked.select(F.lit(target).alias("dialect"), _table_key(keys).alias("key"),
                                    F.col(member).alias("member"), "flights", "mean_delay",
                                    "rank"))
     table = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint()
-    for target in specs:
+    for target in SCORE_TABLES:
         tables.publish_partitioned(table.where(F.col("dialect") == target), f"{out}/{target}",
                                    ["key"], [F.col("mean_delay").asc(), F.col("member").asc()])
     return table
 
 
+def reconcile_scores(lines: DataFrame, flights: DataFrame) -> DataFrame:
+    """Scores of packed export lines beside those computed from the flights.
+
+    A whole exported number is compared with the total delay, another with the mean;
+    they are the same within a millionth, as exports hold about seven digits.
+    """
+    exported = scores.latest_scores(scores.read_packed_scores(lines)).select(
+        "dialect", "key", "member", F.col("score").alias("exported"))
+    parts = [stats.select(F.lit(target).alias("dialect"), _table_key(SCORE_TABLES[target][0]).alias("key"),
+                          F.col(SCORE_TABLES[target][1]).alias("member"), "total_delay", "mean_delay")
+             for target, stats in delay_scores(flights).items()]
+    known = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    score = F.col("exported")
+    computed = F.when(score.isNull() | (score == F.floor(score)), F.col("total_delay").cast("double")).otherwise(F.col("mean_delay"))
+    both = exported.join(known, ["dialect", "key", "member"], "full_outer").select(
+        "dialect", "key", "member", "exported", computed.alias("computed"))
+    return both.withColumn("outcome", F.when(F.col("computed").isNull(), "only exported").when(score.isNull(), "only computed")
+                           .when(F.abs(score - F.col("computed")) <= F.abs("computed") * 1e-6, "same").otherwise("different"))
+
+
+def score_exports_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile_scores(read_table(spark, base, "score_exports"), batch.flights(spark, base))
+
+
 def score_lookups_on_ontime(spark: SparkSession, base: str) -> DataFrame:
     """Publish the three score tables, then answer all best-k lookups in one join
     against the same ranked rows."""
