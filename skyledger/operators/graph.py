@@ -60,28 +60,32 @@ def hop_distances(flights: DataFrame) -> DataFrame:
     return reached.select("from_airport", "to_airport", F.col("hops").cast("int").alias("hops"))
 
 
-def connected_components(flights: DataFrame) -> DataFrame:
-    """Each airport labelled with the least airport code of its connected part,
-    ignoring direction: labels spread over routes until none changes."""
-    counts = route_counts(flights)
-    nodes = airports(counts)
-    routes = between_airports(counts).select("src", "dst")
-    undirected = (routes.unionByName(routes.select(F.col("dst").alias("src"),
-                                                   F.col("src").alias("dst")))
+def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component)``: each of ``nodes (node)`` with the least node it can reach
+    over ``links (src, dst)`` in either direction.  Labels spread until none changes."""
+    undirected = (links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .distinct().checkpoint())
-    labels = nodes.select("airport", F.col("airport").alias("component")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
     while True:
-        offered = (labels.join(undirected, labels["airport"] == undirected["src"])
-                   .select(F.col("dst").alias("airport"), "component"))
-        updated = (labels.unionByName(offered).groupBy("airport")
+        offered = (labels.join(undirected, labels["node"] == undirected["src"])
+                   .select(F.col("dst").alias("node"), "component"))
+        updated = (labels.unionByName(offered).groupBy("node")
                    .agg(F.min("component").alias("component")).checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "airport")
+        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "node")
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = updated
         if changed == 0:
             return labels
 
 
+def connected_components(flights: DataFrame) -> DataFrame:
+    """Each airport labelled with the least airport code of its connected part,
+    ignoring direction."""
+    counts = route_counts(flights)
+    return (least_reachable(airports(counts).withColumnRenamed("airport", "node"), between_airports(counts).select("src", "dst"))
+            .withColumnRenamed("node", "airport"))
+
+
 def pagerank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12,
              max_iterations: int = 500) -> DataFrame:
     """PageRank over the flight-weighted directed route network.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
-from skyledger.operators import connections, delays, itineraries, traffic, trips
+from skyledger.operators import advice, comparison, connections, delays, itineraries, traffic, trips
 from skyledger.operators.ranking import top_k_per_group
 
 
@@ -155,6 +155,10 @@ def route_on_time_share(spark: SparkSession, base: str) -> DataFrame:
     return delays.on_time_share(flights(spark, base), ["origin", "dest"])
 
 
+def carriers_on_equal_routes(spark: SparkSession, base: str) -> DataFrame:
+    return comparison.delays_on_equal_routes(flights(spark, base))
+
+
 # --- two-leg trips ----------------------------------------------------------------
 
 def first_legs(spark: SparkSession, base: str) -> DataFrame:
@@ -208,3 +212,7 @@ def trip_rule_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 def earliest_arrival_for_requests(spark: SparkSession, base: str) -> DataFrame:
     return itineraries.earliest_arrival_for_requests(flights(spark, base), read_table(spark, base, "trip_requests"))
+
+
+def trip_advice_for_requests(spark: SparkSession, base: str) -> DataFrame:
+    return advice.trip_advice(flights(spark, base), read_table(spark, base, "trip_requests"))

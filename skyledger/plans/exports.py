@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import new_work_dir, read_table
-from skyledger.operators import delays, scores, traffic
+from skyledger.operators import delays, scores, summaries, traffic
 from skyledger.operators.ranking import rank_with_running_total
 from skyledger.plans import batch
 from skyledger.schema import PARSED_FLIGHT_SCHEMA
@@ -162,14 +162,18 @@ SCORE_TABLES = {
 def delay_scores(flights: DataFrame) -> dict[str, DataFrame]:
     """Delay statistics per key and member of each score table.  The flights are read
     once; each table sums up partial results per route and carrier."""
-    partials = delays.delay_partials(flights, ["origin", "dest", "carrier"], ["dep_delay", "arr_delay"]).checkpoint()
+    return merged_scores(delays.delay_partials(flights, ["origin", "dest", "carrier"], ["dep_delay", "arr_delay"]).checkpoint())
+
+
+def merged_scores(partials: DataFrame) -> dict[str, DataFrame]:
+    """The same from ``delay_partials`` per route and carrier, of any number of loads."""
     return {target: delays.merge_delay_stats(partials.where(F.col(f"{measure}_flights") > 0).select(
         "origin", "dest", "carrier", F.col(f"{measure}_flights").alias("flights"),
         F.col(f"{measure}_total").alias("total_delay")), [*keys, member])
         for target, (keys, member, measure) in SCORE_TABLES.items()}
 
 
-def _table_key(keys: list[str]):
+def table_key(keys: list[str]):
     return F.col("origin") if len(keys) == 1 else scores.route_key("origin", "dest")
 
 
@@ -181,7 +185,7 @@ def publish_delay_scores(spark: SparkSession, flights: DataFrame, out: str) -> D
     for target, stats in delay_scores(flights).items():
         keys, member, _ = SCORE_TABLES[target]
         ranked = scores.rank_all(stats, keys, member, "mean_delay")
-        parts.append(ranked.select(F.lit(target).alias("dialect"), _table_key(keys).alias("key"),
+        parts.append(ranked.select(F.lit(target).alias("dialect"), table_key(keys).alias("key"),
                                    F.col(member).alias("member"), "flights", "mean_delay",
                                    "rank"))
     table = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint()
@@ -199,7 +203,7 @@ def reconcile_scores(lines: DataFrame, flights: DataFrame) -> DataFrame:
     """
     exported = scores.latest_scores(scores.read_packed_scores(lines)).select(
         "dialect", "key", "member", F.col("score").alias("exported"))
-    parts = [stats.select(F.lit(target).alias("dialect"), _table_key(SCORE_TABLES[target][0]).alias("key"),
+    parts = [stats.select(F.lit(target).alias("dialect"), table_key(SCORE_TABLES[target][0]).alias("key"),
                           F.col(SCORE_TABLES[target][1]).alias("member"), "total_delay", "mean_delay")
              for target, stats in delay_scores(flights).items()]
     known = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -224,6 +228,14 @@ def score_lookups_on_ontime(spark: SparkSession, base: str) -> DataFrame:
                                  ["flights", "mean_delay"])
 
 
+def airport_rolling_year(spark: SparkSession, base: str) -> DataFrame:
+    """Store a summary per airport and month, then answer each month's last twelve
+    months from the stored summaries."""
+    path = new_work_dir(spark, "monthly_summaries")
+    summaries.store_months(batch.flights(spark, base), path)
+    return summaries.rolling_months(summaries.stored_months(spark, path))
+
+
 def upsert_airport_traffic(spark: SparkSession, base: str) -> DataFrame:
     """Write 2007 counts as snapshot 1 and the upsert of 2008 counts as
     snapshot 2, reading only snapshot 1 while writing snapshot 2."""

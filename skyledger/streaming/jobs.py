@@ -29,7 +29,7 @@ def _messages(spark: SparkSession, source: str, fmt: str, options, max_files: in
     return read_feed_stream(spark, source, fmt, options, max_files)
 
 
-def _run(stream: DataFrame, checkpoint: str, mode: str,
+def run_batches(stream: DataFrame, checkpoint: str, mode: str,
          on_batch: Callable[[DataFrame, int], None], trigger: str | None,
          timeout: float | None, idle_seconds: float | None, partitions: int | None) -> None:
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -76,7 +76,7 @@ def stream_airport_traffic(spark: SparkSession, source: str, out: str, checkpoin
     """Running movements per airport; the full count table after each micro-batch."""
     counts = _airport_counts(_messages(spark, source, fmt, options, max_files))
     results = tables.SnapshotSeries(spark, out, checkpoint)
-    _run(counts, checkpoint, "complete", results.write, trigger, timeout, idle_seconds, partitions)
+    run_batches(counts, checkpoint, "complete", results.write, trigger, timeout, idle_seconds, partitions)
     return results.read(COUNTS).select("airport", "movements")
 
 
@@ -96,7 +96,7 @@ def stream_top_airports_leaderboard(spark: SparkSession, source: str, out: str,
             batch.sparkSession.read.parquet(path).orderBy("rank").show(k, truncate=False)
 
     results = tables.SnapshotSeries(spark, out, checkpoint)
-    _run(counts, checkpoint, "complete", leaderboard, trigger, timeout, idle_seconds, partitions)
+    run_batches(counts, checkpoint, "complete", leaderboard, trigger, timeout, idle_seconds, partitions)
     return results.read(LEADERBOARD).select("rank", "airport", "movements")
 
 
@@ -117,7 +117,7 @@ def stream_airport_traffic_table(spark: SparkSession, source: str, out: str, che
         results.write(table, batch_id)
 
     results = tables.SnapshotSeries(spark, out, checkpoint)
-    _run(counts, checkpoint, "update", upsert, trigger, timeout, idle_seconds, partitions)
+    run_batches(counts, checkpoint, "update", upsert, trigger, timeout, idle_seconds, partitions)
     return results.read(COUNTS).select("airport", "movements")
 
 
@@ -134,7 +134,7 @@ def _overall_ranking_job(spark: SparkSession, source: str, out: str, checkpoint:
     def rank(batch: DataFrame, batch_id: int) -> None:
         rankings.write(delays.best_overall(batch, member, "mean", k), batch_id)
 
-    _run(stats, checkpoint, "complete", rank, trigger, timeout, idle_seconds, partitions)
+    run_batches(stats, checkpoint, "complete", rank, trigger, timeout, idle_seconds, partitions)
     return rankings.read(_stats_schema([], member)).select("rank", member, "flights", "total_delay", "mean_delay")
 
 
@@ -164,7 +164,7 @@ def ranking_job(flights: DataFrame, out: str, checkpoint: str, keys: list[str],
         if publish:
             publish(rankings.before(batch_id + 1).select(*columns))
 
-    _run(delays.delay_stats(flights, [*keys, member], measure), checkpoint, "update", rank, trigger, timeout,
+    run_batches(delays.delay_stats(flights, [*keys, member], measure), checkpoint, "update", rank, trigger, timeout,
          idle_seconds, partitions)
     return rankings.read(_stats_schema(keys, member)).select(*columns)
 
@@ -276,7 +276,7 @@ def stream_best_trips(spark: SparkSession, source: str, out: str, checkpoint: st
             candidates = candidates.unionByName(spark.read.parquet(previous_trips))
         results.write(trips.least_per_triple(candidates), batch_id)
 
-    _run(flights, checkpoint, "append", merge, trigger, timeout, idle_seconds, partitions)
+    run_batches(flights, checkpoint, "append", merge, trigger, timeout, idle_seconds, partitions)
     return results.read(TRIPS).select("origin", "via", "dest", "total_delay", "year",
                                             "month", "day_of_month")
 
@@ -308,7 +308,7 @@ def stream_arrival_board(spark: SparkSession, source: str, out: str, checkpoint:
                          "landed", "late", "cancelled",
                          F.when(F.col("landed") > 0, F.col("total") / F.col("landed")).alias("mean_delay"))
     results = tables.ChangeLog(spark, out, checkpoint, tables.newest_rows("dest", "sent_date", "sent_hour"))
-    _run(board, checkpoint, "update", results.write, trigger, timeout, idle_seconds, partitions)
+    run_batches(board, checkpoint, "update", results.write, trigger, timeout, idle_seconds, partitions)
     return results.read(BOARD)
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from skyledger.config import read_table
-from skyledger.operators import traffic, trips
+from skyledger.operators import delays, traffic, trips
 from skyledger.schema import CSV_HEADER, FEED_SCHEMA, FLIGHT_COLUMNS
 from skyledger.sources import feed, tables
-from skyledger.streaming import jobs, replay
+from skyledger.streaming import history, jobs, replay
 from skyledger.streaming.runner import await_queries
 from skyledger.streaming.source import reader_options
 from tests.compare import same_rows
@@ -234,3 +234,40 @@ def test_replayed_files_are_ranked_once(spark):
     schema = "origin string, rank int, carrier string, flights long, total_delay long, mean_delay double"
     rows = tables.read_store(spark, schema, "csv", store_options).collect()
     assert [tuple(r) for r in rows] == [("AAA", 1, "K, A", 6, 36, 6.0)]
+
+
+def _from_history(past):
+    return lambda spark, source, out, ckpt, **kwargs: history.stream_ranking_from_history(
+        spark, source, out, ckpt, past, **kwargs)
+
+
+def test_ranking_from_history_counts_past_and_live_flights_once(spark, halves, sf001):
+    past = read_table(spark, sf001, "ontime")
+    stats = delays.delay_stats(past, ["origin", "carrier"], "dep_delay")
+    loads = []
+
+    def job(spark, source, out, ckpt, **kwargs):
+        # A restart is given other flights as its history, and must not read them.
+        loads.append(past if not loads else past.limit(7))
+        return history.stream_ranking_from_history(spark, source, out, ckpt, loads[-1], **kwargs)
+
+    result = _two_phases(spark, halves, job)
+    live = delays.delay_stats(feed.parse_flight_lines(halves[0]), ["origin", "carrier"], "dep_delay")
+    both = delays.merge_delay_stats(stats.unionByName(live), ["origin", "carrier"])
+    assert _same(result.drop("past_rank"), delays.best_members(both, ["origin"], "carrier"))
+    places = {(r.origin, r.carrier): r.rank for r in delays.best_members(stats, ["origin"], "carrier", k=1000).collect()}
+    rows = result.collect()
+    assert all(r.past_rank == places.get((r.origin, r.carrier)) for r in rows)
+    assert any(r.past_rank is not None and r.past_rank != r.rank for r in rows)
+
+
+def test_ranking_from_history_without_messages_or_past(spark, halves, sf001):
+    past = read_table(spark, sf001, "ontime")
+    nothing = (None, halves[0].limit(0), halves[0].limit(0))
+    result = _two_phases(spark, nothing, _from_history(past))
+    expected = delays.best_members(delays.delay_stats(past, ["origin", "carrier"], "dep_delay"), ["origin"], "carrier")
+    assert _same(result, expected.withColumn("past_rank", F.col("rank")))
+    alone = _two_phases(spark, halves, _from_history(past.limit(0)))
+    assert alone.where("past_rank is not null").isEmpty()
+    assert _same(alone.drop("past_rank"), delays.best_members(
+        delays.delay_stats(feed.parse_flight_lines(halves[0]), ["origin", "carrier"], "dep_delay"), ["origin"], "carrier"))
