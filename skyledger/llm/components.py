@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.storage import stored
 
+PARTS = 64
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    """``links`` with the least node among each ``a`` and its partners ``b``."""
-    least = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    return links.join(least, "a")
+    """``links`` with the least node among each ``a`` and its partners ``b``.  The
+    links of a node are split by partner, so a group's root, which has a link to
+    every member, is spread over ``PARTS`` tasks; each part gets the node's least."""
+    parts = links.withColumn("part", F.pmod(F.hash("b"), F.lit(PARTS)))
+    least = parts.groupBy("a", "part").agg(F.min("b").alias("least")).select(
+        "a", "part", F.least("a", F.min("least").over(Window.partitionBy("a"))).alias("least"))
+    return parts.join(least, ["a", "part"]).drop("part")
 
 
 def _attach_larger(links: DataFrame) -> DataFrame:
