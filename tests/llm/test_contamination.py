@@ -96,3 +96,14 @@ def test_items_of_any_length(spark):
     texts += [(10, " ".join(["own", *short[:3], "changed", *short[4:]])), (11, " ".join(["own", *short[:2], "a", "b", *short[4:]]))]
     found = contamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
     assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == {*[(i, 1, 13) for i in range(6)], (10, 2, 5)}
+
+
+def test_a_large_benchmark_takes_one_pass_and_is_not_sent_whole(spark):
+    """However many seeds the benchmark has, documents are read once and no task gets them all."""
+    rng = random.Random(12)
+    items = spark.createDataFrame([(i, " ".join(words(rng, 20)), "") for i in range(50)], ITEMS)
+    docs = spark.createDataFrame([(1, " ".join(words(rng, 50)), "", "")], DOCS)
+    plans = [contamination.find_benchmark_passages(docs, items, seeds_per_block=n)._jdf.queryExecution().optimizedPlan().toString()
+             for n in (1000, 10)]
+    assert plans[0].count("Join") == plans[1].count("Join") == 1
+    assert not any("strategy=broadcast" in plan for plan in plans)
