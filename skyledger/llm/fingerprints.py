@@ -15,12 +15,15 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BITS = 64
 EDGES = " \t\r\n"
 #: Two counters of 32 bits fit into a long, so 32 sums hold the votes on 64 bits.
 HALF = BITS // 2
 PAIR = (1 << HALF) + 1
+#: Types whose values come out of a grouping exactly as they went in.
+PLAIN = (T.StringType, T.IntegralType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def text_fingerprints(texts: DataFrame) -> DataFrame:
@@ -31,21 +34,25 @@ def text_fingerprints(texts: DataFrame) -> DataFrame:
     empty or blank text has fingerprint 0.  Repeated rows stay repeated and an
     empty table stays empty.  An input column named ``fingerprint`` is replaced.
     """
-    kept = [c for c in texts.columns if c not in ("text", "fingerprint")]
-    words = texts.select(F.monotonically_increasing_id().alias("_row"), F.struct(F.lit(0).alias("_"), *[
-        F.col(f"`{c}`") for c in kept]).alias("_kept"), F.split(
-            F.btrim(F.coalesce("text", F.lit("")), F.lit(EDGES)), f"[{EDGES}]+").alias("_words"))
-    terms = words.select("_row", "_kept", F.inline(F.arrays_zip(
+    kept = [f for f in texts.schema if f.name not in ("text", "fingerprint")]
+    # Grouping by plain columns beside the row's number keeps them without sorting the terms.
+    plain = {f.name: f"_k{i}" for i, f in enumerate(kept) if isinstance(f.dataType, PLAIN)}
+    words = texts.select(
+        F.monotonically_increasing_id().alias("_row"), *[F.col(f"`{c}`").alias(k) for c, k in plain.items()],
+        *([F.struct(*[F.col(f"`{f.name}`") for f in kept if f.name not in plain]).alias("_kept")] if len(plain) < len(kept) else []),
+        F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(EDGES)), f"[{EDGES}]+").alias("_words"))
+    carried = words.columns[:-1]
+    terms = words.select(*carried, F.inline(F.arrays_zip(
         F.col("_words").alias("word"), F.slice("_words", 2, F.size("_words")).alias("next"))))
-    hashed = terms.select("_row", "_kept", F.xxhash64("word", "next").alias("h"), F.length("word").cast("long").alias("w"))
-    votes = hashed.groupBy("_row").agg(
-        F.any_value("_kept").alias("_kept"), F.sum("w").alias("total"),
+    hashed = terms.select(*carried, F.xxhash64("word", "next").alias("h"), F.length("word").cast("long").alias("w"))
+    votes = hashed.groupBy("_row", *plain.values()).agg(
+        F.sum("w").alias("total"), *[F.any_value(c).alias(c) for c in carried if c == "_kept"],
         *[F.sum(F.shiftrightunsigned("h", j).bitwiseAND(F.lit(PAIR)) * F.col("w")).alias(f"v{j}") for j in range(HALF)])
     bits = F.lit(0).cast("long")
     for j in range(HALF):
         for bit, ones in ((j, F.col(f"v{j}").bitwiseAND(F.lit((1 << HALF) - 1))), (j + HALF, F.shiftrightunsigned(f"v{j}", HALF))):
             bits = bits.bitwiseOR(F.shiftleft((ones * 2 > F.col("total")).cast("long"), bit))
-    return votes.select(*[F.col(f"_kept.`{c}`") for c in kept], bits.alias("fingerprint"))
+    return votes.select(*[F.col(plain.get(f.name, f"_kept.`{f.name}`")).alias(f.name) for f in kept], bits.alias("fingerprint"))
 
 
 def bits_apart(a: str | Column, b: str | Column) -> Column:

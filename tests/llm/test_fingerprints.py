@@ -33,6 +33,15 @@ def test_fingerprints_are_weighted_votes(spark):
     assert fingerprints.text_fingerprints(rows.limit(0)).count() == 0
 
 
+def test_other_columns_are_kept_without_sorting_the_terms(spark):
+    rows = spark.createDataFrame([(1, "a b", {"k": 1}, None), (1, "a b", {"k": 2}, "x")],
+                                 "id long, text string, tags map<string,int>, digest string")
+    got = fingerprints.text_fingerprints(rows).drop("fingerprint").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, {"k": 1}, None), (1, {"k": 2}, "x")]
+    plan = fingerprints.text_fingerprints(rows.drop("tags"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_search_finds_all_within_the_radius(spark):
     rng = random.Random(2)
     values = [rng.getrandbits(64) for _ in range(40)]
