@@ -9,7 +9,9 @@ date plus two days.  A leg's delay is its arrival delay, not truncated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import grid_join
@@ -153,16 +155,68 @@ def merge_best_legs(legs: DataFrame) -> DataFrame:
         ("best_first_delay", F.min), ("best_second_delay", F.min), ("sent_date", F.max), ("_batch", F.max)]])
 
 
-def trips_between(first_side: DataFrame, second_side: DataFrame,
-                  gap: int = GAP_DAYS) -> DataFrame:
-    """Calendar-rule candidates pairing first-leg minima of one best-legs table
-    with second-leg minima of another (used to re-evaluate changed legs only)."""
-    a = _best_first(first_side).withColumn("_day", F.date_add(flight_date(), gap))
-    b = (_best_second(second_side).withColumn("_day", flight_date())
-         .drop(*DATE_COLUMNS, "day_of_week"))
-    return (a.join(b, ["via", "_day"], "inner")
-            .select("origin", "via", F.col("_dest").alias("dest"),
-                    (F.col("_a") + F.col("_b")).alias("total_delay"), *DATE_COLUMNS))
+def new_or_better(best: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a table of best legs that ``stored`` lacks, or holds with a longer
+    delay."""
+    known = stored.select(*LEG_KEYS, F.col("best_first_delay").alias("_a"), F.col("best_second_delay").alias("_b"))
+    return best.join(known, LEG_KEYS, "left").where(
+        "coalesce(best_first_delay < _a, best_first_delay is not null and _a is null)"
+        " or coalesce(best_second_delay < _b, best_second_delay is not null and _b is null)").drop("_a", "_b")
+
+
+def _least_sums(legs: pa.Table) -> pa.Table:
+    """The least trip between every two airports over one layover airport, from the
+    ``delay`` of its legs by ``airport`` and ``day``, the day on which trips go on.
+
+    Days in which no leg has ``changed`` are left out.  The others are taken in order,
+    so the earliest wins a tie.
+    """
+    day, delay, lands, changed = (legs[name].to_numpy() for name in ("day", "delay", "lands", "changed"))
+    airports = legs["airport"].combine_chunks().dictionary_encode("encode")
+    code, days = airports.indices.to_numpy(), np.unique(day[changed])
+    paired = np.isin(day, days)
+
+    def by_day(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ends, column = np.unique(code[side], return_inverse=True)
+        delays = np.full((len(days), len(ends)), np.inf)
+        np.minimum.at(delays, (np.searchsorted(days, day[side]), column), delay[side])
+        return ends, delays
+
+    (origins, into), (dests, out) = by_day(paired & lands), by_day(paired & ~lands)
+    least = np.full((len(origins), len(dests)), np.inf)
+    on = np.zeros(least.shape, np.int32)
+    for today, a, b in zip(days, into, out):
+        total = a[:, None] + b
+        better = total < least
+        np.copyto(least, total, where=better)
+        np.copyto(on, today, where=better)
+    i, j = np.nonzero(least < np.inf)
+    return pa.table({"origin": airports.dictionary.take(pa.array(origins[i])), "via": legs["via"].take(pa.array(np.zeros_like(i))),
+                     "dest": airports.dictionary.take(pa.array(dests[j])), "total_delay": least[i, j], "day": on[i, j]})
+
+
+def changed_trips(best_legs: DataFrame, changed: Column, gap: int = GAP_DAYS) -> DataFrame:
+    """Calendar-rule candidates from per-day minima, for the days of a layover airport
+    in which one is ``changed``.
+
+    The trips of a day grow with the product of the routes into and out of an airport.
+    So they are compared day by day where they are made, and each year of an airport
+    gives only its least trip between every two others.
+    """
+    date = flight_date()
+    ends = best_legs.select(changed.alias("changed"), F.inline(F.array(
+        F.struct(F.col("dest").alias("via"), F.col("origin").alias("airport"), F.date_add(date, gap).alias("date"),
+                 F.col("best_first_delay").alias("delay"), F.lit(True).alias("lands")),
+        F.struct(F.col("origin").alias("via"), F.col("dest").alias("airport"), date.alias("date"),
+                 F.col("best_second_delay").alias("delay"), F.lit(False).alias("lands")))))
+    # Few bytes take long to compare, so their tasks are not made fewer.
+    tasks = int(best_legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (ends.where("via is not null and date is not null and delay is not null")
+             .select("via", F.year("date").alias("year"), "airport", F.unix_date("date").alias("day"), "delay", "lands", "changed")
+             .repartition(tasks, "via", "year").groupBy("via", "year").applyInArrow(_least_sums, "origin string, via string, dest string, total_delay double, day int"))
+    left = F.date_sub(F.date_from_unix_date("day"), gap)
+    return found.select("origin", "via", "dest", "total_delay", F.year(left).alias("year"), F.month(left).alias("month"),
+                        F.dayofmonth(left).alias("day_of_month"))
 
 
 def best_trips(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS) -> DataFrame:

@@ -168,6 +168,27 @@ def test_stored_legs_expire(spark, monkeypatch):
         assert {r.day_of_month for r in spark.read.parquet(f"{folders[1]}/best_legs/{last}").collect()} == kept
 
 
+LEGS = ("origin string, dest string, year int, month int, day_of_month int, day_of_week int, "
+        "best_first_delay double, best_second_delay double")
+
+
+def test_trips_of_many_days_are_compared_where_they_are_made(spark):
+    # Every airport sends a morning flight to the hub each day, and gets one in the afternoon.
+    legs = [(f"A{a}", "HUB", 2008, 1, day, 1, float((7 * a + day) % 11), None) for a in range(5) for day in range(1, 29)]
+    legs += [("HUB", f"A{a}", 2008, 1, day, 1, None, float((5 * a + 3 * day) % 13)) for a in range(5) for day in range(1, 29)]
+    table = spark.createDataFrame(legs, LEGS)
+    for changed in (range(1, 29), range(9, 12)):
+        best = {}
+        for a, _, _, _, day, _, first, _ in (leg for leg in legs if leg[1] == "HUB"):
+            for _, b, _, _, on, _, _, second in (leg for leg in legs if leg[0] == "HUB"):
+                if on == day + 2 and (day in changed or on in changed):
+                    best[a, b] = min((first + second, day), best.get((a, b), (99.0, 0)))
+        found = trips.changed_trips(table, F.col("day_of_month").isin(*changed)).collect()
+        assert len(found) == 25
+        assert {(r.origin, r.dest): (r.total_delay, r.day_of_month) for r in found} == best
+        assert {(r.via, r.year, r.month) for r in found} == {("HUB", 2008, 1)}
+
+
 def test_a_micro_batch_that_broke_off_is_repeated(spark, monkeypatch):
     folders = _folders()
     first = [_flight_message(1, 1, "AAA", "BBB", 900, 5, 1)]
