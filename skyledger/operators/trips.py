@@ -157,9 +157,10 @@ def merge_best_legs(legs: DataFrame) -> DataFrame:
 
 def new_or_better(best: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a table of best legs that ``stored`` lacks, or holds with a longer
-    delay."""
+    delay.  The tables are merged, since stored legs may be too many to be sent whole
+    to every task."""
     known = stored.select(*LEG_KEYS, F.col("best_first_delay").alias("_a"), F.col("best_second_delay").alias("_b"))
-    return best.join(known, LEG_KEYS, "left").where(
+    return best.join(known.hint("merge"), LEG_KEYS, "left").where(
         "coalesce(best_first_delay < _a, best_first_delay is not null and _a is null)"
         " or coalesce(best_second_delay < _b, best_second_delay is not null and _b is null)").drop("_a", "_b")
 

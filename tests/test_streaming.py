@@ -189,6 +189,15 @@ def test_trips_of_many_days_are_compared_where_they_are_made(spark):
         assert {(r.via, r.year, r.month) for r in found} == {("HUB", 2008, 1)}
 
 
+def test_stored_legs_are_not_sent_to_every_task(spark):
+    stored = spark.createDataFrame([("A", "B", 2008, 1, 1, 2, 5.0, None), ("A", "C", 2008, 1, 1, 2, 5.0, 1.0)], LEGS)
+    best = spark.createDataFrame([("A", "B", 2008, 1, 1, 2, 5.0, 7.0), ("A", "C", 2008, 1, 1, 2, 5.0, 2.0),
+                                  ("A", "D", 2008, 1, 1, 2, None, 2.0)], LEGS)
+    changed = trips.new_or_better(best, stored)
+    assert {r.dest for r in changed.collect()} == {"B", "D"}
+    assert "Broadcast" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_micro_batch_that_broke_off_is_repeated(spark, monkeypatch):
     folders = _folders()
     first = [_flight_message(1, 1, "AAA", "BBB", 900, 5, 1)]
