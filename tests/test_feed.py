@@ -9,6 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from skyledger.config import read_table
+from skyledger.functions.text import unquote_fields
 from skyledger.plans.exports import validate_feed
 from skyledger.schema import CSV_HEADER, FEED_SCHEMA, FLIGHT_COLUMNS
 from skyledger.sources import feed, messages
@@ -96,6 +97,24 @@ def test_message_quoting_matches_python_csv(spark):
     assert parsed[0] == "NA"
 
 
+def test_each_field_loses_one_pair_of_quotes(spark):
+    # Made-up fields; only whole pairs around a field go.
+    fields = ['"a"', '""', '"', '"""', 'b"', '"c', '"d"e"', "", ' "f"', '"g"\u2028', '"h\ni"', '"j"']
+    want = [f[1:-1] if len(f) >= 2 and f[0] == f[-1] == '"' else f for f in fields]
+    lines = spark.createDataFrame([(",".join(fields),), (",".join(fields[::-1]),)], "line string")
+    assert [r[0].split(",") for r in lines.select(unquote_fields(F.col("line"))).collect()] == [want, want[::-1]]
+
+
+def test_dates_are_read_without_a_second_look(spark):
+    """Made-up lines; looking at each number again took half of the time to read them."""
+    lines = spark.createDataFrame([(1, GOOD.replace("2008,3,4,2", '"+2008",03,4,2') + "\r\n\n"),
+                                   (2, GOOD.replace("2008", "99999999999")), (3, GOOD.replace(",3,4,", ",3.0,4,"))],
+                                  "msg_offset long, value string")
+    dates = feed.typed_lines(lines).select("msg_offset", "year", "month", "day_of_month", "day_of_week")
+    assert [tuple(r) for r in dates.orderBy("msg_offset").collect()] == [(1, 2008, 3, 4, 2), (2, None, 3, 4, 2)]
+    assert dates._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path):
     import pytest
     from pyspark.errors import PySparkException
