@@ -58,6 +58,12 @@ def test_quarantine_reasons_cover_the_rest(spark):
                    12: "bad_field", 13: "bad_field"}
 
 
+def test_no_reason_is_looked_for_in_good_lines(spark):
+    plan = feed.quarantine(_feed(spark))._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line)
+    assert "RLIKE" in condition[:condition.index("regexp_replace")]
+
+
 def test_csv_reader_keeps_quoted_commas(spark):
     got = {r["msg_offset"]: r for r in feed.parse_flight_csv(_feed(spark)).collect()}
     assert sorted(got) == [2, 3, 4, 8, 9, 10]
