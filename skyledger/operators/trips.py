trip_rule_comparison: find least totals without sorting all trips

Symptom: The query spilled 373 MB to disk for 4.6 million flights and took most of its time in one stage.
Evidence: That stage sorted 36 million candidate trips, because the least total was found in a struct with its date. The query reads no dates.
Fix: The total is now a minimum of its own, for trips and for weekday legs. Spark drops the struct where no date is read and groups the trips by hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 301 s, shuffle 0.41 -> 0.37 GB, spill 0.85 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 755 -> 235 MB; at 6 GB of input CPU 776 -> 595 s, shuffle 1.76 -> 1.72 GB, spill 0.85 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 755 -> 235 MB; with hot keys, at 1 GB of input CPU 565 -> 312 s, shuffle 0.42 -> 0.37 GB, spill 0.86 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 755 -> 235 MB.

@@ -112,13 +112,18 @@ def _best_second(best_legs: DataFrame) -> DataFrame:
 
 
 def least_per_triple(candidates: DataFrame) -> DataFrame:
-    """The least total per (origin, via, dest); the earliest first-leg date on ties.
+    """The least total per (origin, via, dest) of candidates, which all have one; the
+    earliest first-leg date on ties.
+
     A struct minimum compares (total, year, month, day) in order and aggregates
-    partially before the shuffle."""
+    partially before the shuffle, but Spark sorts all candidates for it.  The total is
+    a minimum of its own, so that a query that reads no dates needs no such sort.
+    """
     best = (candidates.groupBy("origin", "via", "dest")
-            .agg(F.min(F.struct("total_delay", *DATE_COLUMNS)).alias("_best")))
-    return best.select("origin", "via", "dest", *[F.col(f"_best.{c}").alias(c)
-                                                  for c in ["total_delay", *DATE_COLUMNS]])
+            .agg(F.min("total_delay").alias("total_delay"),
+                 F.min(F.struct("total_delay", *DATE_COLUMNS)).alias("_best")))
+    return best.select("origin", "via", "dest", "total_delay",
+                       *[F.col(f"_best.{c}").alias(c) for c in DATE_COLUMNS])
 
 
 def trips_from_best_legs(best_legs: DataFrame, rule: str = "calendar",
@@ -137,8 +142,8 @@ def trips_from_best_legs(best_legs: DataFrame, rule: str = "calendar",
         b = b.withColumn("_day", flight_date()).drop(*DATE_COLUMNS)
     else:
         a = (a.groupBy("origin", "via", "day_of_week")
-             .agg(F.min(F.struct("_a", *DATE_COLUMNS)).alias("_m"))
-             .select("origin", "via", "day_of_week", "_m._a", *[f"_m.{c}" for c in DATE_COLUMNS])
+             .agg(F.min("_a").alias("_a"), F.min(F.struct("_a", *DATE_COLUMNS)).alias("_m"))
+             .select("origin", "via", "day_of_week", "_a", *[f"_m.{c}" for c in DATE_COLUMNS])
              .withColumn("_day", F.explode(F.array(F.col("day_of_week") - gap,
                                                    F.col("day_of_week") + gap))))
         b = (b.groupBy("via", "_dest", "day_of_week").agg(F.min("_b").alias("_b"))

@@ -36,6 +36,11 @@ def test_trip_joins_are_equi_joins(spark, sf001):
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_comparing_totals_of_trips_sorts_no_candidates(spark, sf001):
+    # Only a minimum that holds dates is found by sorting.
+    assert "SortAggregate" not in _plan(batch.trip_rule_comparison(spark, sf001))
+
+
 def test_no_python_udf_in_batch_queries(spark, sf001):
     for name in ("airport_traffic", "top_carriers_by_route_mean", "best_trips_weekday",
                  "layover_pair_counts"):
