best_trips_calendar: compare the days of a year where trips are paired

Symptom: The query spilled 336 MB to disk for 4.6 million flights.
Evidence: One stage joined the best legs of every day to 36 million trips and sorted them all to find the least total with its date.
Fix: Trips are now paired as stream_best_trips does it: the legs of an airport and year are compared day by day, and only the least trips leave the task. A sum too large for a double still counts as a trip.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 290 s, shuffle 0.39 -> 0.34 GB, spill 0.85 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 755 -> 235 MB; at 6 GB of input CPU 764 -> 572 s, shuffle 1.72 -> 1.67 GB, spill 0.85 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 755 -> 235 MB; with hot keys, at 1 GB of input CPU 538 -> 296 s, shuffle 0.40 -> 0.34 GB, spill 0.86 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 755 -> 235 MB.

@@ -127,15 +127,19 @@ def least_per_triple(candidates: DataFrame) -> DataFrame:
 
 
 def trips_from_best_legs(best_legs: DataFrame, rule: str = "calendar",
-                         gap: int = GAP_DAYS) -> DataFrame:
+                         gap: int = GAP_DAYS, yearly: bool = False) -> DataFrame:
     """Candidate (origin, via, dest, total, first-leg date) rows from per-day minima.
 
-    calendar: first-leg minima per day joined to second-leg minima two days on.
+    calendar: first-leg minima per day joined to second-leg minima two days on.  With
+    ``yearly``, the days of a year are compared where they are paired and give only
+    its least trips; else Spark sorts those of every day to find their dates.
     weekday: the second leg's date does not matter, so second legs reduce to one
     minimum per (route, weekday) and first legs to one per (route, weekday)
     keeping the earliest date of the least delay; the join is then tiny.
     """
     _check_rule(rule)
+    if rule == "calendar" and yearly:
+        return changed_trips(best_legs, F.lit(True), gap)
     a, b = _best_first(best_legs), _best_second(best_legs)
     if rule == "calendar":
         a = a.withColumn("_day", F.date_add(flight_date(), gap))
@@ -175,7 +179,7 @@ def _least_sums(legs: pa.Table) -> pa.Table:
     ``delay`` of its legs by ``airport`` and ``day``, the day on which trips go on.
 
     Days in which no leg has ``changed`` are left out.  The others are taken in order,
-    so the earliest wins a tie.
+    so the earliest wins a tie.  A leg that is not flown is NaN, which no total is.
     """
     day, delay, lands, changed = (legs[name].to_numpy() for name in ("day", "delay", "lands", "changed"))
     airports = legs["airport"].combine_chunks().dictionary_encode("encode")
@@ -184,19 +188,19 @@ def _least_sums(legs: pa.Table) -> pa.Table:
 
     def by_day(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ends, column = np.unique(code[side], return_inverse=True)
-        delays = np.full((len(days), len(ends)), np.inf)
-        np.minimum.at(delays, (np.searchsorted(days, day[side]), column), delay[side])
+        delays = np.full((len(days), len(ends)), np.nan)
+        np.fmin.at(delays, (np.searchsorted(days, day[side]), column), delay[side])
         return ends, delays
 
     (origins, into), (dests, out) = by_day(paired & lands), by_day(paired & ~lands)
-    least = np.full((len(origins), len(dests)), np.inf)
+    least = np.full((len(origins), len(dests)), np.nan)
     on = np.zeros(least.shape, np.int32)
     for today, a, b in zip(days, into, out):
         total = a[:, None] + b
-        better = total < least
+        better = (total < least) | (np.isnan(least) & ~np.isnan(total))
         np.copyto(least, total, where=better)
         np.copyto(on, today, where=better)
-    i, j = np.nonzero(least < np.inf)
+    i, j = np.nonzero(~np.isnan(least))
     return pa.table({"origin": airports.dictionary.take(pa.array(origins[i])), "via": legs["via"].take(pa.array(np.zeros_like(i))),
                      "dest": airports.dictionary.take(pa.array(dests[j])), "total_delay": least[i, j], "day": on[i, j]})
 
@@ -230,9 +234,9 @@ def best_trips(flights: DataFrame, rule: str = "calendar", gap: int = GAP_DAYS)
     trips with a missing delay never win; the earliest first-leg date breaks ties.
 
     The per-day minima are checkpointed once (routes x days rows) and serve
-    both sides of the join, so the flight table is scanned once."""
+    both legs of a trip, so the flight table is scanned once."""
     legs = best_legs_per_day(flights).checkpoint()
-    return least_per_triple(trips_from_best_legs(legs, rule, gap))
+    return least_per_triple(trips_from_best_legs(legs, rule, gap, yearly=True))
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:

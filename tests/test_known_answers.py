@@ -87,20 +87,24 @@ def test_best_trips_per_rule(flights):
 
 
 def test_best_trips_of_odd_legs(spark):
-    # Made-up legs: repeated, with missing airports or delays, equal totals and an impossible date.
+    # Made-up legs: repeated, with missing airports or delays, equal totals, an impossible
+    # date and delays whose sum is too large for a double.
     legs = spark.createDataFrame([
         ("AAA", "HUB", 2008, 2, 28, 4, 5.0, None), ("AAA", "HUB", 2008, 2, 28, 4, 5.0, None),
         ("AAA", "HUB", 2008, 2, 27, 3, 5.0, None), ("AAA", "HUB", 2008, 2, 30, 6, -9.0, None),
         (None, "HUB", 2008, 2, 28, 4, 1.0, None), ("AAA", None, 2008, 2, 28, 4, 0.0, None),
         ("HUB", "BBB", 2008, 3, 1, 6, None, 2.0), ("HUB", "BBB", 2008, 2, 29, 5, None, 2.0),
         ("HUB", None, 2008, 3, 1, 6, None, 3.0), (None, "BBB", 2008, 3, 1, 6, None, 0.0),
-        ("HUB", "CCC", 2008, 3, 1, 6, None, None), ("HUB", "DDD", 2007, 1, 4, 4, None, 1.0)],
+        ("HUB", "CCC", 2008, 3, 1, 6, None, None), ("HUB", "DDD", 2007, 1, 4, 4, None, 1.0),
+        ("AAA", "FAR", 2008, 2, 28, 4, 1e308, None), ("FAR", "BBB", 2008, 3, 1, 6, None, 1e308)],
         "origin string, dest string, year int, month int, day_of_month int, day_of_week int, "
         "best_first_delay double, best_second_delay double")
     both = {("AAA", "HUB", "BBB", 7.0, 2008, 2, 27), ("AAA", "HUB", None, 8.0, 2008, 2, 28),
-            (None, "HUB", "BBB", 3.0, 2008, 2, 28), (None, "HUB", None, 4.0, 2008, 2, 28)}
-    for rule, more in (("calendar", set()), ("weekday", {("AAA", "HUB", "DDD", -8.0, 2008, 2, 30)})):
-        found = trips.least_per_triple(trips.trips_from_best_legs(legs, rule)).select(trips.TRIP_COLUMNS)
+            (None, "HUB", "BBB", 3.0, 2008, 2, 28), (None, "HUB", None, 4.0, 2008, 2, 28),
+            ("AAA", "FAR", "BBB", float("inf"), 2008, 2, 28)}
+    weekday = {("AAA", "HUB", "DDD", -8.0, 2008, 2, 30)}
+    for rule, yearly, more in (("calendar", False, set()), ("calendar", True, set()), ("weekday", True, weekday)):
+        found = trips.least_per_triple(trips.trips_from_best_legs(legs, rule, yearly=yearly)).select(trips.TRIP_COLUMNS)
         assert len(rows := found.collect()) == len(both | more)
         assert {tuple(r) for r in rows} == both | more
 

@@ -41,6 +41,10 @@ def test_comparing_totals_of_trips_sorts_no_candidates(spark, sf001):
     assert "SortAggregate" not in _plan(batch.trip_rule_comparison(spark, sf001))
 
 
+def test_best_calendar_trips_do_not_join_every_pair_of_legs(spark, sf001):
+    assert "Join" not in _plan(batch.best_trips_calendar(spark, sf001))
+
+
 def test_no_python_udf_in_batch_queries(spark, sf001):
     for name in ("airport_traffic", "top_carriers_by_route_mean", "best_trips_weekday",
                  "layover_pair_counts"):
